@@ -39,7 +39,7 @@ def day_index(ts: Column | str) -> Column:
 def day_name(ts: Column | str) -> Column:
     """Full English day name of a timestamp, locale independent."""
     names = F.array(*[F.lit(n) for n in DAY_NAMES])
-    return F.element_at(names, day_index(ts) + 1)
+    return F.when(_col(ts).isNotNull(), F.element_at(names, day_index(ts) + 1))
 
 
 def is_weekend(ts: Column | str) -> Column:
@@ -50,7 +50,7 @@ def is_weekend(ts: Column | str) -> Column:
 def month_abbreviation(month_num: Column) -> Column:
     """English three-letter month name of a month number 1-12."""
     names = F.array(*[F.lit(n) for n in MONTH_ABBREVIATIONS])
-    return F.element_at(names, month_num)
+    return F.when(month_num.isNotNull(), F.element_at(names, month_num))
 
 
 def temperature_band_order(temp: Column | str) -> Column:
