@@ -29,6 +29,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("wattsight-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
