@@ -66,14 +66,26 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def energy_summary(energy: DataFrame) -> DataFrame:
-    """Mean, peak and lowest power (2 dp) and the first peak's timestamp."""
-    peak_key = F.when(_power().isNotNull(), F.struct(_power(), -F.col("record_id")))
-    return energy.groupBy("facility_id").agg(
-        round_half_even(F.avg(_power()), 2).alias("average_consumption"),
-        round_half_even(F.max(_power()), 2).alias("peak_consumption"),
-        round_half_even(F.min(_power()), 2).alias("lowest_consumption"),
-        F.max_by("timestamp", peak_key).alias("peak_timestamp"),
-    )
+    """Mean, peak and lowest power (2 dp) and the first peak's timestamp.
+
+    The peak's time is found in a second, selective pass: readings equal to
+    their facility's maximum are matched on (facility, power) and the lowest
+    record id wins.  Both passes are hash aggregates; a single ``max_by`` over
+    a (power, -id) struct would force a sort of every input split instead.
+    """
+    extremes = energy.groupBy("facility_id").agg(
+        F.avg(_power()).alias("_avg"), F.max(_power()).alias("_max"),
+        F.min(_power()).alias("_min"))
+    peaks = (energy.select("facility_id", F.col(POWER).alias("_max"), "record_id", "timestamp")
+             .join(extremes.select("facility_id", "_max"), ["facility_id", "_max"], "inner")
+             .groupBy("facility_id")
+             .agg(F.min_by("timestamp", F.col("record_id")).alias("peak_timestamp")))
+    return extremes.join(peaks, "facility_id", "left").select(
+        "facility_id",
+        round_half_even(F.col("_avg"), 2).alias("average_consumption"),
+        round_half_even(F.col("_max"), 2).alias("peak_consumption"),
+        round_half_even(F.col("_min"), 2).alias("lowest_consumption"),
+        "peak_timestamp")
 
 
 def hourly_profile(energy: DataFrame) -> DataFrame:
