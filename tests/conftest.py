@@ -43,7 +43,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables_dir():
-    return data_dir("sf0.01")
+    """sf0.01 by default; TEST_SCALE picks another folder, such as the one
+    with NULLs, repeated rows and repeated keys."""
+    return data_dir(os.environ.get("TEST_SCALE", "sf0.01"))
 
 
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
