@@ -104,3 +104,32 @@ def conform_sensor_rows(raw: DataFrame, assets: DataFrame, start_id: int = 1) ->
         "torque", F.col("tool_wear").cast("double").alias("tool_wear"),
         (F.col("machine_failure") == 1).alias("machine_failure"),
         failure_type_from_flags().alias("failure_type"))
+
+
+# The standard equipment every facility starts with, in asset id order.
+STANDARD_ASSET_TYPES = ["HVAC Unit", "Chiller", "Lighting Panel", "Water Pump",
+                        "Backup Generator"]
+STANDARD_INSTALL_DATE = "2017-01-01"
+
+
+def seed_assets(facilities: DataFrame, existing_assets: DataFrame | None = None,
+                types: list[str] | None = None) -> DataFrame:
+    """One asset per standard type for every facility, ids in (facility, type) order.
+
+    New ids continue after the highest existing asset id; facilities that
+    already have assets get none.  Installed 2017-01-01, status 'active'.
+    """
+    types = types or STANDARD_ASSET_TYPES
+    todo = facilities.select("facility_id").distinct()
+    start = 1
+    if existing_assets is not None:
+        todo = todo.join(existing_assets.select("facility_id"), "facility_id", "left_anti")
+        top = existing_assets.agg(F.max("asset_id")).first()[0]
+        start = (top or 0) + 1
+    kinds = F.array(*[F.lit(t) for t in types])
+    exploded = todo.select("facility_id", F.posexplode(kinds).alias("_slot", "asset_type"))
+    numbered = assign_dense_ids(exploded, [F.col("facility_id"), F.col("_slot")], "asset_id",
+                                start=start)
+    return numbered.select("asset_id", "facility_id", "asset_type",
+                           F.lit(STANDARD_INSTALL_DATE).cast("date").alias("install_date"),
+                           F.lit("active").alias("status"))

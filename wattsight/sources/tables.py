@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wattsight.schemas import TABLES
+from wattsight.schemas import SENSOR_RAW, TABLES
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,3 +26,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+# Header names of the sensor CSV export and the column each one becomes.
+SENSOR_CSV_HEADERS = [
+    ("UDI", "udi"), ("Product ID", "product_id"), ("Type", "type"),
+    ("Air temperature [K]", "air_temperature"),
+    ("Process temperature [K]", "process_temperature"),
+    ("Rotational speed [rpm]", "rotational_speed"), ("Torque [Nm]", "torque"),
+    ("Tool wear [min]", "tool_wear"), ("Machine failure", "machine_failure"),
+    ("TWF", "twf"), ("HDF", "hdf"), ("PWF", "pwf"), ("OSF", "osf"), ("RNF", "rnf"),
+]
+
+
+def read_sensor_csv(spark: SparkSession, path: str, facility_id: int) -> DataFrame:
+    """Sensor CSV exports with a header row, read with an explicit schema.
+
+    Columns are matched by header name (``enforceSchema`` off), renamed to
+    snake case and stamped with the facility the files came from, giving the
+    ``sensor_raw`` layout.
+    """
+    csv_schema = StructType([StructField(header, SENSOR_RAW[name].dataType, True)
+                             for header, name in SENSOR_CSV_HEADERS])
+    raw = (spark.read.schema(csv_schema).option("header", True)
+           .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
+    renamed = raw.select(*[F.col(f"`{header}`").alias(name) for header, name in SENSOR_CSV_HEADERS])
+    return renamed.select(*[F.lit(facility_id).cast("long").alias(c) if c == "facility_id"
+                            else F.col(c) for c in SENSOR_RAW.fieldNames()])
