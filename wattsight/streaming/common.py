@@ -69,3 +69,16 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def id_baseline(spark: SparkSession, stored: DataFrame, path: str) -> int:
+    """The highest stored id when the stream first started.
+
+    It is written next to the stream's checkpoint on the first run and read
+    back on every restart, so ids continue from the same point even when the
+    stream appends into the table it was started from.
+    """
+    if not path_exists(spark, path):
+        stored.agg(F.coalesce(F.max("record_id"), F.lit(0)).cast("long").alias("max_id")) \
+            .write.mode("overwrite").parquet(path)
+    return int(spark.read.parquet(path).first()["max_id"])

@@ -11,6 +11,7 @@ history and partial hourly aggregates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
@@ -22,8 +23,10 @@ from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import READING_REQUESTS
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.tables import read_table, table_path
-from wattsight.streaming.common import (ids_before, read_batches, read_request_stream,
-                                        record_ledger, run_until_caught_up, write_batch)
+from wattsight.sources.tables import path_exists
+from wattsight.streaming.common import (id_baseline, ids_before, read_batches,
+                                        read_request_stream, record_ledger,
+                                        run_until_caught_up, write_batch)
 
 REDELIVERY_WINDOW = "1 hour"
 LATE_AFTER_WINDOW = "2 hours"
@@ -93,11 +96,25 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or reading_stream_dir(spark, tables_dir)
     target = target_dir or f"{out}/energy_usage"
     stored = read_table(spark, tables_dir, "energy_usage")
-    base = stored.agg(F.coalesce(F.max("record_id"), F.lit(0)).alias("m")).first()["m"]
-    stats = facility_power_stats(stored).select("facility_id", "power_mean", "power_sd")
+    base = id_baseline(spark, stored, f"{out}/baseline/max_id")
+    # Statistics of the history as stored when the stream first started, kept
+    # with the stream so that a restart does not count readings it appended.
+    stats_path = f"{out}/baseline/stats"
+    if not path_exists(spark, stats_path):
+        facility_power_stats(stored).select("facility_id", "power_mean", "power_sd") \
+            .write.mode("overwrite").parquet(stats_path)
+    stats = spark.read.parquet(stats_path)
     ledger = f"{out}/ledger"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several writes; keep it instead of re-reading the source.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = changes.validate_reading_requests(batch)
         write_batch(rejected, f"{out}/rejected", batch_id)
         start = base + ids_before(spark, ledger, batch_id) + 1

@@ -8,6 +8,7 @@ rejected ones go to a quarantine folder with the first reason they fail.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,8 +18,9 @@ from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import MAINTENANCE_RECORDS, RECORD_REQUESTS
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.tables import read_table, table_path
-from wattsight.streaming.common import (ids_before, read_batches, read_request_stream,
-                                        record_ledger, run_until_caught_up, write_batch)
+from wattsight.streaming.common import (id_baseline, ids_before, read_batches,
+                                        read_request_stream, record_ledger,
+                                        run_until_caught_up, write_batch)
 
 ACCEPTED = StructType(
     [RECORD_REQUESTS["request_id"]] + list(MAINTENANCE_RECORDS.fields)
@@ -39,11 +41,19 @@ def run_record_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or record_stream_dir(spark, tables_dir)
     target = target_dir or f"{out}/maintenance_records"
     stored = read_table(spark, tables_dir, "maintenance_records")
-    base = stored.agg(F.coalesce(F.max("record_id"), F.lit(0)).alias("m")).first()["m"]
+    base = id_baseline(spark, stored, f"{out}/baseline/max_id")
     assets = read_table(spark, tables_dir, "assets").select("asset_id")
     ledger = f"{out}/ledger"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several writes; keep it instead of re-reading the source.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = changes.validate_record_requests(batch, assets)
         write_batch(rejected, f"{out}/rejected", batch_id)
         start = base + ids_before(spark, ledger, batch_id) + 1
