@@ -28,15 +28,21 @@ def _power() -> Column:
 
 
 def facility_power_stats(energy: DataFrame) -> DataFrame:
-    """Per facility: reading count, mean and sample deviation of non-NULL power.
+    """Per facility: reading count, mean and sample deviation of non-NULL power,
+    and the power/temperature correlation (3 dp) with its pair count.
 
     ``power_sd`` is NULL with fewer than two values; a zero deviation is kept
-    as 0 and every division by it below is a ``try_divide``.
+    as 0 and every division by it below is a ``try_divide``.  Catalyst prunes
+    the columns a caller does not use.
     """
+    both = _power().isNotNull() & F.col("outdoor_temp").isNotNull()
     return energy.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(_power()).alias("power_mean"),
         F.stddev_samp(_power()).alias("power_sd"),
+        round_half_even(_pearson(_power(), F.col("outdoor_temp")), 3)
+        .alias("correlation_coefficient"),
+        F.count_if(both).alias("pair_count"),
     )
 
 
@@ -88,30 +94,53 @@ def energy_summary(energy: DataFrame) -> DataFrame:
         "peak_timestamp")
 
 
-def hourly_profile(energy: DataFrame) -> DataFrame:
+def calendar_cube(energy: DataFrame) -> DataFrame:
+    """Per facility, hour of day and day of week: rows, non-NULL power values
+    and their sum.  At most 168 rows per facility, from which the hourly,
+    daily and weekday/weekend means are all derived without another scan."""
+    return energy.groupBy("facility_id", hour_of("timestamp").alias("hour"),
+                          day_index("timestamp").alias("day_index")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count(_power()).alias("values"),
+        F.sum(_power()).alias("total"))
+
+
+def _mean(total: Column, values: Column) -> Column:
+    return F.try_divide(total, F.when(values > 0, values.cast("double")))
+
+
+def hourly_profile(energy: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Mean power (2 dp) per facility and hour of day that has readings."""
-    return (energy.groupBy("facility_id", hour_of("timestamp").alias("hour"))
-            .agg(round_half_even(F.avg(_power()), 2).alias("avg_consumption")))
+    cube = calendar_cube(energy) if cube is None else cube
+    return (cube.groupBy("facility_id", "hour")
+            .agg(round_half_even(_mean(F.sum("total"), F.sum("values")), 2)
+                 .alias("avg_consumption")))
 
 
-def weekend_profile(energy: DataFrame) -> DataFrame:
+def weekend_profile(energy: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Mean power (2 dp) on weekdays and on weekends, groups present only."""
-    return (energy.groupBy("facility_id", is_weekend("timestamp").alias("is_weekend"))
-            .agg(round_half_even(F.avg(_power()), 2).alias("avg_consumption")))
+    cube = calendar_cube(energy) if cube is None else cube
+    return (cube.groupBy("facility_id", (F.col("day_index") >= 5).alias("is_weekend"))
+            .agg(round_half_even(_mean(F.sum("total"), F.sum("values")), 2)
+                 .alias("avg_consumption")))
 
 
-def day_of_week_profile(energy: DataFrame) -> DataFrame:
+def day_of_week_profile(energy: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Seven rows per facility, Monday (0) first; NULL for a day without data.
 
-    One aggregate computes the seven conditional means side by side and
-    ``inline`` unfolds them, so no day list has to be joined in.
+    The seven day means are computed side by side and unfolded with
+    ``inline``, so no list of days has to be joined in.
     """
-    idx = day_index("timestamp")
-    means = [F.avg(F.when(idx == i, _power())).alias(f"d{i}") for i in range(7)]
-    per_facility = energy.groupBy("facility_id").agg(*means)
+    cube = calendar_cube(energy) if cube is None else cube
+    d = F.col("day_index")
+    sums = []
+    for i in range(7):
+        sums.append(F.sum(F.when(d == i, F.col("total"))).alias(f"t{i}"))
+        sums.append(F.sum(F.when(d == i, F.col("values"))).alias(f"v{i}"))
+    per_facility = cube.groupBy("facility_id").agg(*sums)
     days = F.array(*[
         F.struct(F.lit(i).alias("day_index"), F.lit(name).alias("day_of_week"),
-                 round_half_even(F.col(f"d{i}"), 2).alias("avg_consumption"))
+                 round_half_even(_mean(F.col(f"t{i}"), F.col(f"v{i}")), 2)
+                 .alias("avg_consumption"))
         for i, name in enumerate(DAY_NAMES)])
     return per_facility.select("facility_id", F.inline(days))
 
@@ -135,14 +164,10 @@ def _pearson(y: Column, x: Column) -> Column:
     return F.try_divide(sxy, F.when((sxx > 0) & (syy > 0), F.sqrt(sxx * syy)))
 
 
-def temperature_correlation(energy: DataFrame) -> DataFrame:
+def temperature_correlation(energy: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Pearson r (3 dp) of power and outdoor temperature, with its pair count."""
-    both = _power().isNotNull() & F.col("outdoor_temp").isNotNull()
-    return energy.groupBy("facility_id").agg(
-        round_half_even(_pearson(_power(), F.col("outdoor_temp")), 3)
-        .alias("correlation_coefficient"),
-        F.count_if(both).alias("pair_count"),
-    )
+    stats = facility_power_stats(energy) if stats is None else stats
+    return stats.select("facility_id", "correlation_coefficient", "pair_count")
 
 
 def temperature_band_profile(energy: DataFrame) -> DataFrame:
@@ -161,17 +186,19 @@ def _anomaly_type(z: Column) -> Column:
     return F.when(z > 0, F.lit("spike")).otherwise(F.lit("drop"))
 
 
-def zscore_anomalies(energy: DataFrame, threshold: float = 2.0) -> DataFrame:
+def zscore_anomalies(energy: DataFrame, threshold: float = 2.0,
+                     stats: DataFrame | None = None) -> DataFrame:
     """Readings with |z| strictly above the threshold, typed spike or drop."""
     z = F.col("z_score")
-    return (with_zscores(energy).where(F.abs(z) > F.lit(threshold))
+    return (with_zscores(energy, stats).where(F.abs(z) > F.lit(threshold))
             .select("record_id", "facility_id", "timestamp", POWER, "z_score",
                     _anomaly_type(z).alias("type")))
 
 
-def _anomaly_and_idle_counts(energy: DataFrame, threshold: float) -> DataFrame:
+def anomaly_and_idle_counts(energy: DataFrame, threshold: float = 2.0,
+                            stats: DataFrame | None = None) -> DataFrame:
     """Per facility: readings, anomalies (|z| > threshold) and idle-waste rows."""
-    scored = with_zscores(energy)
+    scored = with_zscores(energy, stats)
     idle = (F.col("occupancy") == 0) & (_power() > F.col("power_mean"))
     return scored.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -185,32 +212,40 @@ def _share(count: Column, total: Column, digits: int) -> Column:
     return round_half_even(F.try_divide(count * F.lit(100.0), total.cast("double")), digits)
 
 
-def anomaly_totals(energy: DataFrame, threshold: float = 2.0) -> DataFrame:
+def anomaly_totals(energy: DataFrame, threshold: float = 2.0,
+                   counts: DataFrame | None = None) -> DataFrame:
     """Uncapped anomaly count, the threshold and the share of all readings."""
-    counts = _anomaly_and_idle_counts(energy, threshold)
+    counts = anomaly_and_idle_counts(energy, threshold) if counts is None else counts
     return counts.select(
         "facility_id", "total_anomalies",
         F.lit(float(threshold)).alias("threshold_used"),
         _share(F.col("total_anomalies"), F.col("readings"), 2).alias("anomaly_pct"))
 
 
-def idle_waste(energy: DataFrame) -> DataFrame:
+def idle_waste(energy: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Unoccupied readings above the facility mean: count and share (1 dp)."""
-    counts = _anomaly_and_idle_counts(energy, 2.0)
+    counts = anomaly_and_idle_counts(energy, 2.0) if counts is None else counts
     return counts.select(
         "facility_id", "idle_count",
         _share(F.col("idle_count"), F.col("readings"), 1).alias("idle_pct"))
 
 
-def weekday_weekend_means(energy: DataFrame) -> DataFrame:
+def weekday_weekend_means(energy: DataFrame, cube: DataFrame | None = None) -> DataFrame:
     """Per facility: rounded weekday and weekend means and whether each exists."""
-    wk = is_weekend("timestamp")
-    return energy.groupBy("facility_id").agg(
-        F.count_if(~wk).alias("weekday_rows"),
-        F.count_if(wk).alias("weekend_rows"),
-        round_half_even(F.avg(F.when(~wk, _power())), 2).alias("weekday_avg"),
-        round_half_even(F.avg(F.when(wk, _power())), 2).alias("weekend_avg"),
-    )
+    cube = calendar_cube(energy) if cube is None else cube
+    wk = F.col("day_index") >= 5
+    per = cube.groupBy("facility_id").agg(
+        F.sum(F.when(~wk, F.col("rows"))).alias("weekday_rows"),
+        F.sum(F.when(wk, F.col("rows"))).alias("weekend_rows"),
+        _mean(F.sum(F.when(~wk, F.col("total"))), F.sum(F.when(~wk, F.col("values"))))
+        .alias("_wd"),
+        _mean(F.sum(F.when(wk, F.col("total"))), F.sum(F.when(wk, F.col("values"))))
+        .alias("_we"))
+    return per.select("facility_id",
+                      F.coalesce(F.col("weekday_rows"), F.lit(0)).alias("weekday_rows"),
+                      F.coalesce(F.col("weekend_rows"), F.lit(0)).alias("weekend_rows"),
+                      round_half_even(F.col("_wd"), 2).alias("weekday_avg"),
+                      round_half_even(F.col("_we"), 2).alias("weekend_avg"))
 
 
 def load_gauges(energy: DataFrame) -> DataFrame:
@@ -234,13 +269,13 @@ def load_gauges(energy: DataFrame) -> DataFrame:
 
 
 def top_anomalies(energy: DataFrame, threshold: float = 2.0,
-                  limit_per_type: int = 15) -> DataFrame:
+                  limit_per_type: int = 15, stats: DataFrame | None = None) -> DataFrame:
     """The strongest spikes and drops per facility, listed in time order.
 
     ``row_number() <= k`` over (facility, type) is planned as a window group
     limit, which keeps only k rows per key on the map side before the shuffle.
     """
-    anomalies = zscore_anomalies(energy, threshold)
+    anomalies = zscore_anomalies(energy, threshold, stats)
     strongest = Window.partitionBy("facility_id", "type").orderBy(
         F.abs(F.col("z_score")).desc(), F.col("record_id").asc())
     top = (anomalies.withColumn("_rank", F.row_number().over(strongest))
@@ -379,25 +414,32 @@ def facility_energy_scorecard(facilities: DataFrame, energy: DataFrame,
                               threshold: float = 2.0) -> DataFrame:
     """One row per registered facility with its headline energy figures.
 
-    Two passes over the readings: one aggregate for the means, peak and
-    correlation, and one over the readings joined to their facility mean and
-    deviation for the anomaly and idle counts.
+    Two passes over the readings: one aggregate for the means, deviation,
+    peak and correlation, and one over the readings joined to that aggregate
+    for the anomaly and idle counts.
     """
     wk = is_weekend("timestamp")
+    both = _power().isNotNull() & F.col("outdoor_temp").isNotNull()
     figures = energy.groupBy("facility_id").agg(
-        round_half_even(F.avg(_power()), 2).alias("average_consumption"),
-        round_half_even(F.max(_power()), 2).alias("peak_consumption"),
+        F.avg(_power()).alias("power_mean"),
+        F.stddev_samp(_power()).alias("power_sd"),
+        F.max(_power()).alias("_peak"),
         round_half_even(F.avg(F.when(~wk, _power())), 2).alias("weekday_avg"),
         round_half_even(F.avg(F.when(wk, _power())), 2).alias("weekend_avg"),
         round_half_even(_pearson(_power(), F.col("outdoor_temp")), 3)
         .alias("correlation_coefficient"),
-    )
-    counts = _anomaly_and_idle_counts(energy, threshold).select(
+        F.count_if(both).alias("pair_count"),
+    ).withColumns({
+        "average_consumption": round_half_even(F.col("power_mean"), 2),
+        "peak_consumption": round_half_even(F.col("_peak"), 2),
+    })
+    counts = anomaly_and_idle_counts(energy, threshold, figures).select(
         "facility_id", "readings",
         _share(F.col("total_anomalies"), F.col("readings"), 2).alias("anomaly_pct"),
         _share(F.col("idle_count"), F.col("readings"), 1).alias("idle_pct"))
     return (facilities.select("facility_id", "facility_name", "facility_type")
-            .join(figures, "facility_id", "left")
+            .join(figures.drop("power_mean", "power_sd", "_peak", "pair_count"),
+                  "facility_id", "left")
             .join(counts, "facility_id", "left")
             .select("facility_id", "facility_name", "facility_type",
                     F.coalesce(F.col("readings"), F.lit(0).cast("long")).alias("readings"),
