@@ -92,9 +92,13 @@ def delete_statuses(requests: DataFrame, energy: DataFrame,
     'invalid'.  Of several requests for the same existing row only the first
     (by received_at, request_id) deletes it; the later ones find nothing.
     """
-    energy_keys = energy.select("record_id", "facility_id",
-                                F.lit(True).alias("_energy_hit"))
-    record_keys = records.select("record_id", F.lit(True).alias("_record_hit"))
+    # Only stored keys that some request names are kept: a semi join against
+    # the requested ids filters the large tables map-side before any shuffle.
+    asked = requests.select("record_id").distinct()
+    energy_keys = energy.select("record_id", "facility_id").join(
+        asked, "record_id", "left_semi").withColumn("_energy_hit", F.lit(True))
+    record_keys = records.select("record_id").join(
+        asked, "record_id", "left_semi").withColumn("_record_hit", F.lit(True))
     is_energy = F.col("domain") == "energy"
     is_maintenance = F.col("domain") == "maintenance"
     joined = (requests
