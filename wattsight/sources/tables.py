@@ -28,6 +28,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table written by Spark at ``path`` finished: its commit left a
+    ``_SUCCESS`` marker.  A write cut short by a lost driver leaves none, so
+    the writer runs again instead of trusting a partial folder."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 # Header names of the sensor CSV export and the column each one becomes.
 SENSOR_CSV_HEADERS = [
     ("UDI", "udi"), ("Product ID", "product_id"), ("Type", "type"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsight.sources.tables import path_exists
+from wattsight.sources.tables import is_complete, path_exists
 
 
 def read_request_stream(spark: SparkSession, path: str, schema: StructType,
@@ -78,7 +78,7 @@ def id_baseline(spark: SparkSession, stored: DataFrame, path: str) -> int:
     back on every restart, so ids continue from the same point even when the
     stream appends into the table it was started from.
     """
-    if not path_exists(spark, path):
+    if not is_complete(spark, path):
         stored.agg(F.coalesce(F.max("record_id"), F.lit(0)).cast("long").alias("max_id")) \
             .write.mode("overwrite").parquet(path)
     return int(spark.read.parquet(path).first()["max_id"])

@@ -23,7 +23,7 @@ from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import READING_REQUESTS
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.tables import read_table, table_path
-from wattsight.sources.tables import path_exists
+from wattsight.sources.tables import is_complete
 from wattsight.streaming.common import (id_baseline, ids_before, read_batches,
                                         read_request_stream, record_ledger,
                                         run_until_caught_up, write_batch)
@@ -100,7 +100,7 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     # Statistics of the history as stored when the stream first started, kept
     # with the stream so that a restart does not count readings it appended.
     stats_path = f"{out}/baseline/stats"
-    if not path_exists(spark, stats_path):
+    if not is_complete(spark, stats_path):
         facility_power_stats(stored).select("facility_id", "power_mean", "power_sd") \
             .write.mode("overwrite").parquet(stats_path)
     stats = spark.read.parquet(stats_path)
