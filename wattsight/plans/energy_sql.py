@@ -1,4 +1,4 @@
-"""Reference SQL of the energy reports, for DuckDB over the stored tables.
+"""What the energy reports return, stated as DuckDB SQL over the stored tables.
 
 Each constant states what the job of the same name returns, written
 independently of the Spark plan, and the tests compare the two.  Tables are

@@ -1,4 +1,4 @@
-"""Reference SQL of the load, export and delete jobs."""
+"""What the load, export and delete jobs return, as DuckDB SQL."""
 
 ENERGY_WORKBOOK_LOAD_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY source_file, row_num) AS BIGINT) AS record_id,

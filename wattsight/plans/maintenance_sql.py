@@ -1,4 +1,4 @@
-"""Reference SQL of the maintenance reports that need no failure model."""
+"""What the maintenance reports that need no failure model return, as DuckDB SQL."""
 
 from wattsight.functions.rounding import half_even_sql as _r
 

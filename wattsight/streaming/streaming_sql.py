@@ -1,4 +1,4 @@
-"""Reference SQL of the streaming ingest outputs, for DuckDB.
+"""What the streaming ingest outputs hold, as DuckDB SQL.
 
 New record ids are only promised to be unique, above the stored ids and in
 arrival order, so the SQL of the two ingest outputs leaves ``record_id`` out.
