@@ -23,9 +23,12 @@ _LOCAL = "_local"
 
 
 def _partitions(df: DataFrame, num_blocks: int | None) -> int:
+    """Block count: as given, else at least one block per input split, so a
+    block is never larger than about one input split however big the data."""
     if num_blocks:
         return num_blocks
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, df.rdd.getNumPartitions())
 
 
 def _blocked(df: DataFrame, order: list[Column], num_blocks: int | None) -> DataFrame:

@@ -1,14 +1,17 @@
 """Refreshing a dashboard's report tables after the stored data changed.
 
-All reports of a domain are recomputed from one persisted read of the input,
-and each is written to its own folder; the input is released afterwards.
+Every report of a domain is recomputed and written to its own folder.  The
+energy reports read the stored readings, each scanning only the columns it
+needs; the maintenance reports read one scored record set, normally the table
+``failure_scoring`` wrote, so the model runs once for all of them.  Neither
+input is cached: at fact-table size a cache would only spill, while a written
+table is already the shared, lineage-free input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattsight.operators import energy as eops
@@ -43,22 +46,15 @@ MAINTENANCE_REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 def refresh_energy_reports(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
     """Recompute every energy dashboard report into ``out_dir/<report>``."""
-    energy = read_table(spark, tables_dir, "energy_usage").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, report in ENERGY_REPORTS.items():
-            write_table(report(energy), f"{out_dir}/{name}")
-    finally:
-        energy.unpersist()
+    energy = read_table(spark, tables_dir, "energy_usage")
+    for name, report in ENERGY_REPORTS.items():
+        write_table(report(energy), f"{out_dir}/{name}")
     return list(ENERGY_REPORTS)
 
 
 def refresh_maintenance_reports(scored: DataFrame, assets: DataFrame,
                                 out_dir: str) -> list[str]:
     """Recompute every maintenance report from one scored record set."""
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, report in MAINTENANCE_REPORTS.items():
-            write_table(report(scored, assets), f"{out_dir}/{name}")
-    finally:
-        scored.unpersist()
+    for name, report in MAINTENANCE_REPORTS.items():
+        write_table(report(scored, assets), f"{out_dir}/{name}")
     return list(MAINTENANCE_REPORTS)
