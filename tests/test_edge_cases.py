@@ -319,3 +319,17 @@ def test_running_totals_match_a_direct_sum(spark):
     for r in out:
         want = sum(w for g, v, w in rows if g == r["g"] and v <= r["v"])
         assert r["cum"] == want
+
+
+def test_salted_join_matches_a_plain_join(spark):
+    from wattsight.operators.joins import join_small
+
+    big = spark.createDataFrame([(i, 1 if i % 3 else i % 5) for i in range(300)],
+                                "record_id long, k long")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(4)], "k long, v string")
+    for how in ("inner", "left", "left_semi"):
+        want = sorted(big.join(small, ["k"], how).collect())
+        broadcast = sorted(join_small(big, small, ["k"], how).collect())
+        salted = sorted(join_small(big, small, ["k"], how, salt_from=["record_id"],
+                                   broadcast_bytes=0).collect())
+        assert want == broadcast == salted

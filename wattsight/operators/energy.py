@@ -3,9 +3,9 @@
 Facility statistics are always an aggregate joined back to the readings,
 never a window partitioned by facility: one facility may hold a large share of
 all rows, and a window would pull all of them into one task.  The aggregate is
-computed with map-side partial aggregation and is one row per facility, so
-adaptive execution broadcasts it when it is small and otherwise falls back to
-a sort-merge join whose hot partitions the skew-join rule splits.
+computed with map-side partial aggregation and is one row per facility; it is
+materialised and counted, then broadcast when small and otherwise joined with
+salted keys (see ``operators.joins``), so a hot facility is never one task.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from wattsight.functions.calendar import (DAY_NAMES, day_index, day_name, hour_o
                                           temperature_band_order, timestamp_text)
 from wattsight.functions.rounding import round_half_even
 from wattsight.functions.sampling import seeded_key
+from wattsight.operators.joins import join_small
 
 POWER = "power_consumption"
 
@@ -49,8 +50,8 @@ def facility_power_stats(energy: DataFrame) -> DataFrame:
 def with_zscores(energy: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Readings with ``z_score`` = (power - facility mean) / facility sample sd."""
     stats = facility_power_stats(energy) if stats is None else stats
-    joined = energy.join(stats.select("facility_id", "power_mean", "power_sd"),
-                         "facility_id", "inner")
+    joined = join_small(energy, stats.select("facility_id", "power_mean", "power_sd"),
+                        ["facility_id"], "inner", salt_from=["record_id"])
     return joined.withColumn(
         "z_score", F.try_divide(_power() - F.col("power_mean"),
                                 F.when(F.col("power_sd") != 0, F.col("power_sd"))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.calendar import day_name, hour_of, is_weekend
 from wattsight.functions.failures import failure_type_from_flags
+from wattsight.operators.joins import join_small
 from wattsight.operators.ordinals import assign_dense_ids
 
 
@@ -85,18 +86,18 @@ def conform_sensor_rows(raw: DataFrame, assets: DataFrame, start_id: int = 1) ->
     kept, _ = split_unassigned(raw, assets)
     numbered = assign_dense_ids(kept, [F.col(c).asc_nulls_first() for c in SENSOR_ORDER],
                                 "record_id", start=start_id)
-    first = numbered.groupBy("facility_id").agg(F.min("record_id").alias("_first"))
+    per_facility = Window.partitionBy("facility_id")
     ranked_assets = assets.select(
         "facility_id", "asset_id",
-        (F.row_number().over(Window.partitionBy("facility_id").orderBy("asset_id")) - 1)
-        .alias("_slot"),
-        F.count(F.lit(1)).over(Window.partitionBy("facility_id")).alias("_n"))
-    slots = ranked_assets.select("facility_id", "_n").distinct()
-    positioned = (numbered.join(first, "facility_id", "inner")
-                  .join(slots, "facility_id", "inner")
-                  .withColumn("_slot", F.pmod(F.col("record_id") - F.col("_first"), F.col("_n"))))
-    joined = positioned.join(ranked_assets.select("facility_id", "_slot", "asset_id"),
-                             ["facility_id", "_slot"], "inner")
+        (F.row_number().over(per_facility.orderBy("asset_id")) - 1).alias("_slot"),
+        F.count(F.lit(1)).over(per_facility).alias("_n"))
+    first = numbered.groupBy("facility_id").agg(F.min("record_id").alias("_first")).join(
+        ranked_assets.select("facility_id", "_n").distinct(), "facility_id", "inner")
+    positioned = join_small(numbered, first, ["facility_id"], "inner",
+                            salt_from=["record_id"]).withColumn(
+        "_slot", F.pmod(F.col("record_id") - F.col("_first"), F.col("_n")))
+    joined = join_small(positioned, ranked_assets.select("facility_id", "_slot", "asset_id"),
+                        ["facility_id", "_slot"], "inner", salt_from=["record_id"])
     return joined.select(
         "record_id", "asset_id", "product_id", F.col("type").alias("product_type"),
         "air_temperature", "process_temperature",

@@ -5,7 +5,9 @@
 aggregated per asset first and only the per-asset rows are joined to
 ``assets``: the aggregate is combined map-side, so an asset holding a large
 share of all records never lands in one task, and the join that follows is
-between two tables of asset size.
+between two tables of asset size.  Where single records need their asset's
+facility, ``operators.joins.join_small`` broadcasts ``assets`` after counting
+it, or salts the join when it is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.failures import health_band, health_score
 from wattsight.functions.rounding import round_half_even, round_half_up
+from wattsight.operators.joins import join_small
 from wattsight.operators.ordinals import running_totals
 
 P = "failure_probability"
@@ -38,7 +41,7 @@ def attach_assets(df: DataFrame, assets: DataFrame) -> DataFrame:
 def facility_records(records: DataFrame, assets: DataFrame, facility_id: int) -> DataFrame:
     """Records whose asset belongs to one facility (a semi join)."""
     mine = assets.where(F.col("facility_id") == F.lit(facility_id)).select("asset_id")
-    return records.join(mine, "asset_id", "left_semi")
+    return join_small(records, mine, ["asset_id"], "left_semi", salt_from=["record_id"])
 
 
 def _per_asset(scored: DataFrame) -> DataFrame:
@@ -185,7 +188,8 @@ def fleet_summary(health: DataFrame) -> DataFrame:
 def recent_maintenance_records(records: DataFrame, assets: DataFrame,
                                limit: int = 20) -> DataFrame:
     """The latest records per facility by record id (a window group limit)."""
-    joined = records.join(assets.select("asset_id", "facility_id"), "asset_id", "inner")
+    joined = join_small(records, assets.select("asset_id", "facility_id"), ["asset_id"],
+                        "inner", salt_from=["record_id"])
     latest = Window.partitionBy("facility_id").orderBy(F.col("record_id").desc())
     ranked = (joined.withColumn("position", F.row_number().over(latest))
               .where(F.col("position") <= limit))
@@ -198,8 +202,8 @@ def maintenance_alerts(scored: DataFrame, assets: DataFrame, threshold: float =
     """The riskiest critical and elevated readings per facility, highest first."""
     risky = scored.where(_p() >= F.lit(threshold)).select(
         "record_id", "asset_id", P, "tool_wear", "torque", "rotational_speed")
-    joined = risky.join(assets.select("asset_id", "facility_id", "asset_type"),
-                        "asset_id", "inner")
+    joined = join_small(risky, assets.select("asset_id", "facility_id", "asset_type"),
+                        ["asset_id"], "inner", salt_from=["record_id"])
     bucketed = joined.withColumn(
         "bucket", F.when(_p() >= F.lit(critical), F.lit("critical")).otherwise(F.lit("elevated")))
     top = Window.partitionBy("facility_id", "bucket").orderBy(_p().desc(), F.col("record_id"))
@@ -234,8 +238,8 @@ def alert_asset_types(alerts: DataFrame) -> DataFrame:
 def top_risky_readings(scored: DataFrame, assets: DataFrame, floor: float = 0.5,
                        k: int = 10) -> DataFrame:
     """Per asset, its highest-risk readings at or above ``floor``."""
-    risky = scored.where(_p() >= F.lit(floor)).join(
-        assets.select("asset_id"), "asset_id", "left_semi")
+    risky = join_small(scored.where(_p() >= F.lit(floor)), assets.select("asset_id"),
+                       ["asset_id"], "left_semi", salt_from=["record_id"])
     order = Window.partitionBy("asset_id").orderBy(_p().desc(), F.col("record_id"))
     ranked = risky.withColumn("position", F.row_number().over(order)).where(
         F.col("position") <= k)
@@ -245,8 +249,9 @@ def top_risky_readings(scored: DataFrame, assets: DataFrame, floor: float = 0.5,
 
 
 def _facility_probabilities(scored: DataFrame, assets: DataFrame) -> DataFrame:
-    return (scored.where(_p().isNotNull()).select("asset_id", P)
-            .join(assets.select("asset_id", "facility_id"), "asset_id", "inner"))
+    probs = scored.where(_p().isNotNull()).select("record_id", "asset_id", P)
+    return join_small(probs, assets.select("asset_id", "facility_id"), ["asset_id"], "inner",
+                      salt_from=["record_id"]).drop("record_id")
 
 
 def risk_distribution(scored: DataFrame, assets: DataFrame,

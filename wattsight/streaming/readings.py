@@ -19,6 +19,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
 
 from wattsight.operators import changes
 from wattsight.operators.energy import facility_power_stats
+from wattsight.operators.joins import join_small
 from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import READING_REQUESTS
 from wattsight.session import dataset_key, work_dir
@@ -57,7 +58,7 @@ def reading_stream_dir(spark: SparkSession, tables_dir: str) -> str:
 
 def z_flags(accepted: DataFrame, stats: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Accepted readings beyond ``threshold`` deviations of the stored history."""
-    joined = accepted.join(stats, "facility_id", "inner")
+    joined = join_small(accepted, stats, ["facility_id"], "inner", salt_from=["request_id"])
     z = F.try_divide(F.col("power_consumption") - F.col("power_mean"),
                      F.when(F.col("power_sd") != 0, F.col("power_sd")))
     flagged = joined.withColumn("z_score", z).where(F.abs(F.col("z_score")) > threshold)
