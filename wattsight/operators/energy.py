@@ -188,18 +188,25 @@ def _anomaly_type(z: Column) -> Column:
 
 
 def zscore_anomalies(energy: DataFrame, threshold: float = 2.0,
-                     stats: DataFrame | None = None) -> DataFrame:
-    """Readings with |z| strictly above the threshold, typed spike or drop."""
+                     stats: DataFrame | None = None,
+                     scored: DataFrame | None = None) -> DataFrame:
+    """Readings with |z| strictly above the threshold, typed spike or drop.
+
+    ``scored`` may pass readings already joined to their statistics
+    (``with_zscores``), shared with other reports of the same job.
+    """
     z = F.col("z_score")
-    return (with_zscores(energy, stats).where(F.abs(z) > F.lit(threshold))
+    scored = with_zscores(energy, stats) if scored is None else scored
+    return (scored.where(F.abs(z) > F.lit(threshold))
             .select("record_id", "facility_id", "timestamp", POWER, "z_score",
                     _anomaly_type(z).alias("type")))
 
 
 def anomaly_and_idle_counts(energy: DataFrame, threshold: float = 2.0,
-                            stats: DataFrame | None = None) -> DataFrame:
+                            stats: DataFrame | None = None,
+                            scored: DataFrame | None = None) -> DataFrame:
     """Per facility: readings, anomalies (|z| > threshold) and idle-waste rows."""
-    scored = with_zscores(energy, stats)
+    scored = with_zscores(energy, stats) if scored is None else scored
     idle = (F.col("occupancy") == 0) & (_power() > F.col("power_mean"))
     return scored.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -270,13 +277,14 @@ def load_gauges(energy: DataFrame) -> DataFrame:
 
 
 def top_anomalies(energy: DataFrame, threshold: float = 2.0,
-                  limit_per_type: int = 15, stats: DataFrame | None = None) -> DataFrame:
+                  limit_per_type: int = 15, stats: DataFrame | None = None,
+                  scored: DataFrame | None = None) -> DataFrame:
     """The strongest spikes and drops per facility, listed in time order.
 
     ``row_number() <= k`` over (facility, type) is planned as a window group
     limit, which keeps only k rows per key on the map side before the shuffle.
     """
-    anomalies = zscore_anomalies(energy, threshold, stats)
+    anomalies = zscore_anomalies(energy, threshold, stats, scored)
     strongest = Window.partitionBy("facility_id", "type").orderBy(
         F.abs(F.col("z_score")).desc(), F.col("record_id").asc())
     top = (anomalies.withColumn("_rank", F.row_number().over(strongest))
