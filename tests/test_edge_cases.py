@@ -333,3 +333,27 @@ def test_salted_join_matches_a_plain_join(spark):
         salted = sorted(join_small(big, small, ["k"], how, salt_from=["record_id"],
                                    broadcast_bytes=0).collect())
         assert want == broadcast == salted
+
+
+def test_append_then_delete_restores_the_table(spark):
+    stored = simple(spark, [1.0, 2.0, 3.0])
+    requests = spark.createDataFrame(
+        [(10, 1, "2024-01-02T00:00:00", 5.0, 1.0, 0.5, T0),
+         (11, 1, "2024-01-02 00:15", 6.0, 1.0, 0.5, T0 + dt.timedelta(seconds=1)),
+         (12, None, "2024-01-02T00:30:00", 6.0, 1.0, 0.5, T0),
+         (13, 1, "02/01/2024 00:45", 6.0, 1.0, 0.5, T0)],
+        "request_id long, facility_id long, timestamp string, power_consumption double, "
+        "outdoor_temp double, occupancy double, received_at timestamp_ntz")
+    table, statuses = changes.append_energy_readings(stored, requests)
+    status = {r["request_id"]: (r["status"], r["record_id"]) for r in statuses.collect()}
+    assert status == {10: ("appended", 4), 11: ("appended", 5),
+                      12: ("missing_facility", None), 13: ("bad_timestamp", None)}
+    assert table.count() == 5
+    deletes = spark.createDataFrame(
+        [(1, "energy", 1, 4, T0), (2, "energy", 1, 5, T0)],
+        "request_id long, domain string, facility_id long, record_id long, "
+        "received_at timestamp_ntz")
+    records_empty = records(spark, [])
+    done = changes.delete_statuses(deletes, table, records_empty)
+    restored = changes.apply_energy_deletes(table, done)
+    assert sorted(restored.collect()) == sorted(stored.collect())

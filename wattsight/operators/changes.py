@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.failures import known_product_type, normalized_failure_type
 from wattsight.functions.parsing import parse_iso_timestamp
+from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import SENSOR_FEATURES
 
 ENERGY_MEASURES = ["power_consumption", "outdoor_temp", "occupancy"]
@@ -129,3 +130,38 @@ def apply_record_deletes(records: DataFrame, statuses: DataFrame) -> DataFrame:
     """``maintenance_records`` without the records deleted by ``statuses``."""
     gone = statuses.where((F.col("status") == "deleted") & (F.col("domain") == "maintenance"))
     return records.join(gone.select("record_id"), "record_id", "left_anti")
+
+
+def _append(table: DataFrame, accepted: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Number accepted rows after the table's highest id, in arrival order."""
+    top = table.agg(F.coalesce(F.max("record_id"), F.lit(0)).alias("m")).first()["m"]
+    numbered = assign_dense_ids(accepted, [F.col("received_at"), F.col("request_id")],
+                                "record_id", start=int(top) + 1)
+    return table.unionByName(numbered.select(*columns)), numbered
+
+
+def append_energy_readings(energy: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch of submitted readings appended to ``energy_usage``.
+
+    Returns the new table and one status row per request: 'appended' with
+    its new ``record_id``, or the first reason it was rejected.  Readings are
+    never de-duplicated against stored ones.
+    """
+    accepted, rejected = validate_reading_requests(requests)
+    table, numbered = _append(energy, accepted, energy.columns)
+    statuses = numbered.select("request_id", F.lit("appended").alias("status"), "record_id") \
+        .unionByName(rejected.select("request_id", F.col("reason").alias("status"),
+                                     F.lit(None).cast("long").alias("record_id")))
+    return table, statuses
+
+
+def append_maintenance_records(records: DataFrame, requests: DataFrame,
+                               assets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch of hand-entered records appended to ``maintenance_records``,
+    with one status row per request as in ``append_energy_readings``."""
+    accepted, rejected = validate_record_requests(requests, assets)
+    table, numbered = _append(records, accepted, records.columns)
+    statuses = numbered.select("request_id", F.lit("appended").alias("status"), "record_id") \
+        .unionByName(rejected.select("request_id", F.col("reason").alias("status"),
+                                     F.lit(None).cast("long").alias("record_id")))
+    return table, statuses
