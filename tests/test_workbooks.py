@@ -81,3 +81,23 @@ def test_workbooks_round_trip(spark, tmp_path):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
     assert sorted(map(key, back), key=repr) == sorted(map(key, picked), key=repr)
+
+
+def test_workbook_files_load_into_an_empty_table(spark, tmp_path):
+    from wattsight.plans.ingest_jobs import load_workbook_files
+
+    raw = read_table(spark, data_dir("sf0.001"), "energy_raw")
+    name = raw.select("source_file").first()["source_file"]
+    rows = sorted(raw.where(F.col("source_file") == name).collect(), key=lambda r: r["row_num"])
+    uploads = tmp_path / "uploads"
+    os.makedirs(uploads / os.path.dirname(name), exist_ok=True)
+    write_xlsx(str(uploads / name), [(r["row_num"], (r["date"], r["power_consumption"],
+                                                     r["outdoor_temperature"], r["occupancy"]))
+                                     for r in rows])
+    target = tmp_path / "tables"
+    batch = load_workbook_files(spark, str(uploads), str(target), out_dir=str(tmp_path / "out"))
+    stored = spark.read.parquet(str(target / "energy_usage.parquet"))
+    dated = [r for r in rows if r["date"] is not None]
+    assert stored.count() == batch.count() == len(dated)
+    facilities = spark.read.parquet(str(target / "facilities.parquet")).collect()
+    assert [r["facility_id"] for r in facilities] == [rows[0]["facility_id"]]

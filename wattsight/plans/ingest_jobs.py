@@ -14,6 +14,7 @@ from wattsight.operators import changes, ingest
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.sinks import has_rows, load_if_empty, write_csv, write_table
 from wattsight.sources.tables import read_table, table_path
+from wattsight.sources.workbooks import read_energy_workbooks
 
 
 def default_out_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -91,3 +92,30 @@ def delete_request_apply(spark: SparkSession, tables_dir: str,
     write_table(changes.apply_record_deletes(records, applied),
                 f"{out_dir}/maintenance_records")
     return applied.select("request_id", "domain", "record_id", "status")
+
+
+def load_workbook_files(spark: SparkSession, upload_dir: str, target_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Load uploaded ``.xlsx`` workbooks straight into ``target_dir/energy_usage``.
+
+    The same load as ``energy_workbook_load``, starting from the files: every
+    workbook under ``upload_dir`` is read in parallel, rows without a date are
+    quarantined, facilities are registered and the readings written only when
+    the target table is empty.
+    """
+    out_dir = out_dir or default_out_dir(spark, upload_dir, "load_workbook_files")
+    raw = read_energy_workbooks(spark, upload_dir, relative_to=upload_dir)
+    _, undated = ingest.split_undated(raw)
+    write_table(undated, f"{out_dir}/quarantine")
+    batch = ingest.conform_energy_rows(raw)
+    target = table_path(target_dir, "energy_usage")
+    if not has_rows(spark, target):
+        facilities_path = table_path(target_dir, "facilities")
+        if has_rows(spark, facilities_path):
+            new = ingest.missing_facilities(spark.read.parquet(facilities_path), batch)
+        else:
+            new = ingest.missing_facilities(batch.limit(0).select("facility_id"), batch)
+        if not new.isEmpty():
+            new.write.mode("append").parquet(facilities_path)
+        load_if_empty(batch, target)
+    return batch
