@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.calendar import hour_of, is_weekend
 from wattsight.functions.rounding import round_half_even
+from wattsight.models import forest_memory_mb
 from wattsight.models.splits import random_split
 
 FEATURES = ["hour", "outdoor_temp", "occupancy", "weekend"]
@@ -34,7 +35,8 @@ def consumption_features(energy: DataFrame) -> DataFrame:
         F.col("power_consumption").alias("label"))
 
 
-def consumption_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> Pipeline:
+def consumption_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
+                         max_memory_mb: int = 256) -> Pipeline:
     """Feature vector and forest; NULL features become NaN and are masked later."""
     cast = SQLTransformer(statement=(
         "SELECT *, CAST(hour AS DOUBLE) AS hour_f, CAST(outdoor_temp AS DOUBLE) AS temp_f, "
@@ -45,7 +47,7 @@ def consumption_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH)
     forest = RandomForestRegressor(featuresCol="features", labelCol="label",
                                    numTrees=num_trees, maxDepth=max_depth, maxBins=MAX_BINS,
                                    featureSubsetStrategy="all", seed=SEED,
-                                   maxMemoryInMB=1024, cacheNodeIds=True)
+                                   maxMemoryInMB=max_memory_mb, cacheNodeIds=True)
     return Pipeline(stages=[cast, assemble, forest])
 
 
@@ -55,7 +57,8 @@ def train_consumption_model(energy: DataFrame, num_trees: int = NUM_TREES,
     one-row report of train/test sizes, held-out MAE and R^2."""
     data = random_split(consumption_features(energy), 0.2, SEED)
     train = data.where(~F.col("is_test"))
-    model = consumption_pipeline(num_trees, max_depth).fit(train)
+    memory = forest_memory_mb(energy.sparkSession)
+    model = consumption_pipeline(num_trees, max_depth, memory).fit(train)
     return model, held_out_report(model.transform(data))
 
 

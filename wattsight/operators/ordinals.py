@@ -23,12 +23,13 @@ _LOCAL = "_local"
 
 
 def _partitions(df: DataFrame, num_blocks: int | None) -> int:
-    """Block count: as given, else at least one block per input split, so a
-    block is never larger than about one input split however big the data."""
+    """Block count: as given, else one block per input split and at least one
+    per core, so a block is never larger than about one input split however
+    big the data, and small inputs are not cut into many tiny blocks."""
     if num_blocks:
         return num_blocks
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(cores, df.rdd.getNumPartitions())
 
 
 def _blocked(df: DataFrame, order: list[Column], num_blocks: int | None) -> DataFrame:
