@@ -140,10 +140,11 @@ def day_of_week_profile(energy: DataFrame, cube: DataFrame | None = None) -> Dat
     per_facility = cube.groupBy("facility_id").agg(*sums)
     days = F.array(*[
         F.struct(F.lit(i).alias("day_index"), F.lit(name).alias("day_of_week"),
-                 round_half_even(_mean(F.col(f"t{i}"), F.col(f"v{i}")), 2)
-                 .alias("avg_consumption"))
+                 F.col(f"t{i}").alias("_total"), F.col(f"v{i}").alias("_values"))
         for i, name in enumerate(DAY_NAMES)])
-    return per_facility.select("facility_id", F.inline(days))
+    return per_facility.select("facility_id", F.inline(days)).select(
+        "facility_id", "day_index", "day_of_week",
+        round_half_even(_mean(F.col("_total"), F.col("_values")), 2).alias("avg_consumption"))
 
 
 def monthly_trend(energy: DataFrame) -> DataFrame:
