@@ -218,7 +218,7 @@ def anomaly_and_idle_counts(energy: DataFrame, threshold: float = 2.0,
 
 
 def _share(count: Column, total: Column, digits: int) -> Column:
-    return round_half_even(F.try_divide(count * F.lit(100.0), total.cast("double")), digits)
+    return round_half_even(F.try_divide(count.cast("double"), total.cast("double")) * F.lit(100.0), digits)
 
 
 def anomaly_totals(energy: DataFrame, threshold: float = 2.0,
@@ -328,8 +328,8 @@ def anomaly_detail(energy: DataFrame, targets: DataFrame) -> DataFrame:
     z = F.try_divide(power - F.col("power_mean"),
                      F.when(F.col("power_sd") != 0, F.col("power_sd")))
     found = F.col("r").isNotNull()
-    deviation = F.try_divide((power - F.col("power_mean")) * F.lit(100.0),
-                             F.when(F.col("power_mean") != 0, F.col("power_mean")))
+    deviation = F.try_divide(power - F.col("power_mean"),
+                             F.when(F.col("power_mean") != 0, F.col("power_mean"))) * F.lit(100.0)
 
     def if_found(c: Column) -> Column:
         return F.when(found, c)

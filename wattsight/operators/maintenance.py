@@ -124,7 +124,7 @@ def asset_dominant_failure(records: DataFrame, assets: DataFrame) -> DataFrame:
     dom = _dominant(_type_counts(records, assets), ["facility_id", "asset_id"])
     return dom.select(
         "facility_id", "asset_id", "top_failure_type", "top_failure_count", "typed_failures",
-        round_half_even(F.col("top_failure_count") * F.lit(100.0) / F.col("typed_failures"), 1)
+        round_half_even(F.col("top_failure_count") / F.col("typed_failures") * F.lit(100.0), 1)
         .alias("top_failure_pct"))
 
 
@@ -143,7 +143,7 @@ def fleet_dominant_failure(records: DataFrame, assets: DataFrame) -> DataFrame:
         F.sum("failure_count").alias("typed"))
     return dom.select(
         "facility_id", "top_failure_type",
-        round_half_even(F.col("top_count") * F.lit(100.0) / F.col("typed"), 1)
+        round_half_even(F.col("top_count") / F.col("typed") * F.lit(100.0), 1)
         .alias("top_failure_pct"),
         "affected_assets")
 
@@ -181,7 +181,7 @@ def fleet_summary(health: DataFrame) -> DataFrame:
         "facility_id", "asset_count", "lowest_score", "total_failures", "critical_assets",
         "moderate_assets", "good_assets",
         round_half_up(F.col("_avg"), 0).cast("int").alias("avg_score"),
-        round_half_up(F.col("good_assets") * F.lit(100.0) / F.col("asset_count"), 0)
+        round_half_up(F.col("good_assets") / F.col("asset_count") * F.lit(100.0), 0)
         .cast("int").alias("healthy_pct"))
 
 
@@ -352,5 +352,5 @@ def sensor_label_profile(sensor_raw: DataFrame, label: str = "machine_failure")
     return joined.select(
         "facility_id", label, "label_rows", "total_rows",
         F.lit(columns).alias("column_count"),
-        round_half_even(F.col("label_rows") * F.lit(100.0) / F.col("total_rows"), 2)
+        round_half_even(F.col("label_rows") / F.col("total_rows") * F.lit(100.0), 2)
         .alias("label_pct"))

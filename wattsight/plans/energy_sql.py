@@ -107,7 +107,7 @@ WITH {_Z}
 SELECT facility_id, CAST(count(*) FILTER (WHERE abs(z_score) > 2.0) AS BIGINT)
          AS total_anomalies,
        2.0::DOUBLE AS threshold_used,
-       {_r('count(*) FILTER (WHERE abs(z_score) > 2.0) * 100.0 / count(*)', 2)}
+       {_r('count(*) FILTER (WHERE abs(z_score) > 2.0) / count(*) * 100.0', 2)}
          AS anomaly_pct
 FROM z GROUP BY facility_id
 """
@@ -117,7 +117,7 @@ WITH {_Z}
 SELECT facility_id,
        CAST(count(*) FILTER (WHERE occupancy = 0 AND power_consumption > mean) AS BIGINT)
          AS idle_count,
-       {_r('count(*) FILTER (WHERE occupancy = 0 AND power_consumption > mean) * 100.0 / count(*)', 1)}
+       {_r('count(*) FILTER (WHERE occupancy = 0 AND power_consumption > mean) / count(*) * 100.0', 1)}
          AS idle_pct
 FROM z GROUP BY facility_id
 """
@@ -190,7 +190,7 @@ SELECT facility_id, timestamp, found, record_id,
        {_r('CASE WHEN sd > 0 THEN (p - mean) / sd END', 2)} AS z_score,
        CASE WHEN found THEN CASE WHEN sd > 0 AND (p - mean) / sd > 0 THEN 'spike'
                                  ELSE 'drop' END END AS type,
-       {_r('CASE WHEN mean <> 0 THEN (p - mean) * 100.0 / mean END', 1)}
+       {_r('CASE WHEN mean <> 0 THEN (p - mean) / mean * 100.0 END', 1)}
          AS deviation_from_mean_pct
 FROM j
 """
@@ -252,8 +252,8 @@ g AS (
          regr_sxy(power_consumption, outdoor_temp) AS sxy,
          regr_sxx(power_consumption, outdoor_temp) AS sxx,
          regr_syy(power_consumption, outdoor_temp) AS syy,
-         {_r('count(*) FILTER (WHERE abs(z_score) > 2.0) * 100.0 / count(*)', 2)} AS anomaly_pct,
-         {_r('count(*) FILTER (WHERE occupancy = 0 AND power_consumption > mean) * 100.0 / count(*)', 1)}
+         {_r('count(*) FILTER (WHERE abs(z_score) > 2.0) / count(*) * 100.0', 2)} AS anomaly_pct,
+         {_r('count(*) FILTER (WHERE occupancy = 0 AND power_consumption > mean) / count(*) * 100.0', 1)}
            AS idle_pct
   FROM z GROUP BY facility_id)
 SELECT f.facility_id, f.facility_name, f.facility_type,

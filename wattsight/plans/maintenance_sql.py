@@ -26,7 +26,7 @@ d AS (SELECT facility_id, asset_id, arg_max(failure_type, (c, -first_id)) AS t,
       FROM tc GROUP BY facility_id, asset_id)
 SELECT facility_id, asset_id, t AS top_failure_type, CAST(top_c AS BIGINT) AS top_failure_count,
        CAST(typed AS BIGINT) AS typed_failures,
-       {_r('top_c * 100.0 / typed', 1)} AS top_failure_pct
+       {_r('top_c / typed * 100.0', 1)} AS top_failure_pct
 FROM d
 """
 
@@ -39,7 +39,7 @@ d AS (SELECT facility_id, arg_max(failure_type, (c, -first_id)) AS t,
              arg_max(c, (c, -first_id)) AS top_c, arg_max(assets, (c, -first_id)) AS assets,
              sum(c) AS typed
       FROM ft GROUP BY facility_id)
-SELECT facility_id, t AS top_failure_type, {_r('top_c * 100.0 / typed', 1)} AS top_failure_pct,
+SELECT facility_id, t AS top_failure_type, {_r('top_c / typed * 100.0', 1)} AS top_failure_pct,
        CAST(assets AS BIGINT) AS affected_assets
 FROM d
 """
@@ -66,6 +66,6 @@ WITH t AS (SELECT facility_id, count(*) AS total FROM sensor_raw GROUP BY facili
 l AS (SELECT facility_id, machine_failure, count(*) AS n FROM sensor_raw GROUP BY ALL)
 SELECT l.facility_id, l.machine_failure, CAST(l.n AS BIGINT) AS label_rows,
        CAST(t.total AS BIGINT) AS total_rows, 15 AS column_count,
-       {_r('l.n * 100.0 / t.total', 2)} AS label_pct
+       {_r('l.n / t.total * 100.0', 2)} AS label_pct
 FROM l JOIN t USING (facility_id)
 """
