@@ -407,16 +407,27 @@ def scatter_sample(energy: DataFrame, n: int = 500, seed: int = 42) -> DataFrame
 
 
 def energy_quality_audit(energy: DataFrame) -> DataFrame:
-    """Missing values per measure, repeated timestamps and off-grid readings."""
+    """Missing values per measure, repeated timestamps and off-grid readings.
+
+    Counted in two levels: per (facility, timestamp), then per facility, so
+    distinct timestamps need no row duplication and the first level spreads a
+    large facility over its many timestamps.
+    """
     ts = F.col("timestamp")
     off_grid = ((F.minute(ts) % 15 != 0) | (F.date_format(ts, "ss.SSSSSS") != "00.000000"))
-    return energy.groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count_if(_power().isNull()).alias("null_power"),
-        F.count_if(F.col("outdoor_temp").isNull()).alias("null_temp"),
-        F.count_if(F.col("occupancy").isNull()).alias("null_occupancy"),
-        (F.count(F.lit(1)) - F.count_distinct(ts)).alias("duplicate_timestamp_rows"),
-        F.count_if(off_grid).alias("off_grid_rows"),
+    per_time = energy.groupBy("facility_id", "timestamp").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(_power().isNull()).alias("np"),
+        F.count_if(F.col("outdoor_temp").isNull()).alias("nt"),
+        F.count_if(F.col("occupancy").isNull()).alias("no"),
+        F.first(off_grid).alias("off"))
+    return per_time.groupBy("facility_id").agg(
+        F.sum("n").alias("readings"),
+        F.sum("np").alias("null_power"),
+        F.sum("nt").alias("null_temp"),
+        F.sum("no").alias("null_occupancy"),
+        (F.sum("n") - F.count(F.lit(1))).alias("duplicate_timestamp_rows"),
+        F.sum(F.when(F.col("off"), F.col("n")).otherwise(F.lit(0))).alias("off_grid_rows"),
     )
 
 
