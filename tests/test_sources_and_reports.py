@@ -51,3 +51,11 @@ def test_energy_reports_refresh(spark, tmp_path):
         assert os.path.isdir(os.path.join(out, name))
     summary = spark.read.parquet(os.path.join(out, "energy_summary"))
     assert summary.count() > 0
+
+
+def test_interrupted_load_counts_as_empty(spark, tmp_path):
+    target = tmp_path / "t"
+    (target / "_temporary" / "0").mkdir(parents=True)
+    df = spark.range(4).withColumnRenamed("id", "x")
+    assert load_if_empty(df, str(target)) is True
+    assert spark.read.parquet(str(target)).count() == 4

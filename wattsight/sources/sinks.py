@@ -7,9 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsight.sources.tables import path_exists
 
 
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """Visible files of a table location (a single file counts as itself)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        return [path]
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            found.append(name)
+    return found
+
+
 def has_rows(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table at ``path`` exists and holds at least one row."""
-    if not path_exists(spark, path):
+    """Whether a Parquet table at ``path`` exists and holds at least one row.
+
+    A folder holding no data files, such as what a write stopped before its
+    commit leaves behind, counts as empty.
+    """
+    if not path_exists(spark, path) or not _data_files(spark, path):
         return False
     return not spark.read.parquet(path).isEmpty()
 
