@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows
 from wattsight.streaming import readings, records
 from wattsight.streaming import streaming_sql as sql
+from wattsight.streaming.common import write_batch
 
 CASES = [
     (readings.reading_stream_ingest, sql.READING_STREAM_INGEST_SQL, ["record_id"]),
@@ -46,6 +47,15 @@ def test_new_ids_are_unique_above_stored_and_in_arrival_order(spark, tables_dir,
 def test_reading_stream_resumes_without_double_append(spark, tables_dir):
     out = tempfile.mkdtemp(prefix="wattsight-stream-")
     readings.run_reading_stream(spark, tables_dir, out_dir=out)
-    first = spark.read.parquet(f"{out}/energy_usage").count()
+    first = sorted(readings.appended_readings(spark, out).collect())
+    assert first
     readings.run_reading_stream(spark, tables_dir, out_dir=out)
-    assert spark.read.parquet(f"{out}/energy_usage").count() == first
+    assert sorted(readings.appended_readings(spark, out).collect()) == first
+
+
+def test_replayed_batch_keeps_its_first_output(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    first = write_batch(spark.range(3), folder, 0)
+    again = write_batch(spark.range(5), folder, 0)
+    assert again == first
+    assert spark.read.parquet(first).count() == 3

@@ -3,6 +3,8 @@
     python -m wattsight list
     python -m wattsight <job> <tables_dir> <output_dir> [--format parquet|csv]
 
+The output folder must not exist yet; nothing stored is replaced.
+
 The session is taken from the environment (``spark-submit`` settings or a
 local session); ``spark.checkpoint.dir`` should name a folder every executor
 can reach.
@@ -35,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, a tables folder and an output folder")
     spark = build_session(f"wattsight-{args.job}")
     report = catalog[args.job](spark, args.tables_dir)
-    writer = report.write.mode("overwrite")
+    writer = report.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", True).csv(args.output_dir)
     else:

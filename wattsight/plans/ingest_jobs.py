@@ -1,9 +1,9 @@
 """Load, export and delete jobs over a folder of stored tables.
 
 Writes never touch the folder a job reads from unless it is the target of an
-idempotent load.  Quarantine reports, exports and post-delete tables go to
-``out_dir``, by default a folder per dataset under the session's shared
-working folder (``spark.checkpoint.dir``).
+idempotent load, and never replace stored files.  Quarantine reports, exports
+and post-delete tables go to ``out_dir``, by default a new folder per run
+under the session's shared working folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wattsight.operators import changes, ingest
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.sinks import has_rows, load_if_empty, write_csv, write_table
+from wattsight.sources.storage import new_stamp
 from wattsight.sources.tables import read_table, table_path
 from wattsight.sources.workbooks import read_energy_workbooks
 
 
 def default_out_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """``<shared working folder>/<job>/<dataset key>`` for a job's own outputs."""
-    return f"{work_dir(spark)}/{job}/{dataset_key(tables_dir)}"
+    """A new folder per run, ``<shared working folder>/<job>/<dataset key>/run=<stamp>``,
+    so a run never writes over an earlier run's outputs."""
+    return f"{work_dir(spark)}/{job}/{dataset_key(tables_dir)}/run={new_stamp()}"
 
 
 def energy_workbook_load(spark: SparkSession, tables_dir: str, target_dir: str | None = None,

@@ -41,16 +41,20 @@ def load_if_empty(df: DataFrame, target: str) -> bool:
     """
     if has_rows(df.sparkSession, target):
         return False
-    df.write.mode("overwrite").parquet(target)
+    # Appending adds files and removes nothing, also when an earlier stopped
+    # write left an uncommitted folder behind.
+    df.write.mode("append").parquet(target)
     return True
 
 
 def write_table(df: DataFrame, target: str) -> None:
-    """Write a full table to its own new location (never to the one it reads)."""
-    df.write.mode("overwrite").parquet(target)
+    """Write a full table to a new location; an existing one is an error,
+    so nothing stored is ever replaced."""
+    df.write.mode("errorifexists").parquet(target)
 
 
 def write_csv(df: DataFrame, target: str) -> None:
-    """CSV files with a header row and no index column, timestamps as text."""
-    (df.write.mode("overwrite").option("header", True)
+    """CSV files with a header row and no index column, timestamps as text,
+    into a new folder."""
+    (df.write.mode("errorifexists").option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(target))

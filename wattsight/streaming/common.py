@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsight.sources.tables import is_complete, path_exists
+from wattsight.sources.storage import batch_paths, write_once
 
 
 def read_request_stream(spark: SparkSession, path: str, schema: StructType,
@@ -35,31 +37,38 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``folder/batch=<id>``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
+    """Write one micro-batch's rows under ``folder/batch=<id>`` and return the
+    path to read them from.  A replayed batch finds its committed output and
+    keeps it, since a replay carries the same rows."""
+    return write_once(df, f"{folder}/batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All micro-batch outputs of a folder, or an empty frame before the first."""
-    if not path_exists(spark, folder):
+    """All committed micro-batch outputs of a folder, or an empty frame."""
+    paths = batch_paths(spark, folder)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _batch_id(path: str) -> int:
+    return int(re.search(r"batch=(\d+)", path).group(1))
 
 
 def ids_before(spark: SparkSession, ledger: str, batch_id: int) -> int:
     """How many ids the batches before ``batch_id`` assigned, from the ledger."""
-    if not path_exists(spark, ledger):
+    paths = [p for p in batch_paths(spark, ledger) if _batch_id(p) < batch_id]
+    if not paths:
         return 0
-    row = (spark.read.parquet(ledger).where(F.col("batch") < batch_id)
-           .agg(F.coalesce(F.sum("assigned"), F.lit(0)).alias("n")).first())
-    return int(row["n"])
+    row = spark.read.parquet(*paths).agg(F.coalesce(F.sum("assigned"), F.lit(0)).alias("n"))
+    return int(row.first()["n"])
 
 
 def record_ledger(spark: SparkSession, ledger: str, batch_id: int, assigned: int) -> None:
-    """Note how many ids a batch assigned (overwritten if the batch is replayed)."""
-    spark.createDataFrame([(assigned,)], "assigned long").write.mode("overwrite") \
-        .parquet(f"{ledger}/batch={batch_id}")
+    """Note how many ids a batch assigned (kept as is if the batch is replayed)."""
+    write_once(spark.createDataFrame([(assigned,)], "assigned long"),
+               f"{ledger}/batch={batch_id}")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
@@ -76,9 +85,14 @@ def id_baseline(spark: SparkSession, stored: DataFrame, path: str) -> int:
 
     It is written next to the stream's checkpoint on the first run and read
     back on every restart, so ids continue from the same point even when the
-    stream appends into the table it was started from.
+    stream appends into the table it was started from.  (The aggregate is
+    only computed when no committed baseline exists.)
     """
-    if not is_complete(spark, path):
-        stored.agg(F.coalesce(F.max("record_id"), F.lit(0)).cast("long").alias("max_id")) \
-            .write.mode("overwrite").parquet(path)
-    return int(spark.read.parquet(path).first()["max_id"])
+    done = write_once(
+        stored.agg(F.coalesce(F.max("record_id"), F.lit(0)).cast("long").alias("max_id")), path)
+    return int(spark.read.parquet(done).first()["max_id"])
+
+
+def appended_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The rows a stream appended to a target folder, one committed folder per batch."""
+    return read_batches(spark, target, schema)

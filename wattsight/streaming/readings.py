@@ -21,11 +21,11 @@ from wattsight.operators import changes
 from wattsight.operators.energy import facility_power_stats
 from wattsight.operators.joins import join_small
 from wattsight.operators.ordinals import assign_dense_ids
-from wattsight.schemas import READING_REQUESTS
+from wattsight.schemas import ENERGY_USAGE, READING_REQUESTS
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.tables import read_table, table_path
-from wattsight.sources.tables import is_complete
-from wattsight.streaming.common import (id_baseline, ids_before, read_batches,
+from wattsight.sources.storage import write_once
+from wattsight.streaming.common import (appended_rows, id_baseline, ids_before, read_batches,
                                         read_request_stream, record_ledger,
                                         run_until_caught_up, write_batch)
 
@@ -92,7 +92,7 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Run (or resume) the reading stream until it has caught up; returns its folder.
 
     Accepted readings are appended to ``target_dir`` (default ``<out>/energy_usage``)
-    as new files per micro-batch.
+    as one committed folder per micro-batch; ``appended_rows`` reads them.
     """
     out = out_dir or reading_stream_dir(spark, tables_dir)
     target = target_dir or f"{out}/energy_usage"
@@ -100,11 +100,9 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     base = id_baseline(spark, stored, f"{out}/baseline/max_id")
     # Statistics of the history as stored when the stream first started, kept
     # with the stream so that a restart does not count readings it appended.
-    stats_path = f"{out}/baseline/stats"
-    if not is_complete(spark, stats_path):
-        facility_power_stats(stored).select("facility_id", "power_mean", "power_sd") \
-            .write.mode("overwrite").parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
+    stats = spark.read.parquet(write_once(
+        facility_power_stats(stored).select("facility_id", "power_mean", "power_sd"),
+        f"{out}/baseline/stats"))
     ledger = f"{out}/ledger"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -121,8 +119,8 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
         start = base + ids_before(spark, ledger, batch_id) + 1
         numbered = assign_dense_ids(accepted, [F.col("received_at"), F.col("request_id")],
                                     "record_id", start=start)
-        write_batch(numbered.select(*ACCEPTED.fieldNames()), f"{out}/accepted", batch_id)
-        done = spark.read.parquet(f"{out}/accepted/batch={batch_id}")
+        done = spark.read.parquet(write_batch(numbered.select(*ACCEPTED.fieldNames()),
+                                              f"{out}/accepted", batch_id))
         write_batch(done.select("record_id", "facility_id", "timestamp", "power_consumption",
                                 "outdoor_temp", "occupancy"), target, batch_id)
         write_batch(z_flags(done, stats, threshold), f"{out}/flags", batch_id)
@@ -170,3 +168,8 @@ def streaming_hourly_consumption(spark: SparkSession, tables_dir: str) -> DataFr
         F.try_divide(F.col("power_sum"), F.when(F.col("power_count") > 0, F.col("power_count")))
         .alias("avg_consumption"),
         "late_dropped")
+
+
+def appended_readings(spark: SparkSession, out: str, target_dir: str | None = None) -> DataFrame:
+    """The readings a reading stream appended (to ``target_dir`` or its default)."""
+    return appended_rows(spark, target_dir or f"{out}/energy_usage", ENERGY_USAGE)

@@ -59,8 +59,8 @@ def run_record_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
         start = base + ids_before(spark, ledger, batch_id) + 1
         numbered = assign_dense_ids(accepted, [F.col("received_at"), F.col("request_id")],
                                     "record_id", start=start)
-        write_batch(numbered.select(*ACCEPTED.fieldNames()), f"{out}/accepted", batch_id)
-        done = spark.read.parquet(f"{out}/accepted/batch={batch_id}")
+        done = spark.read.parquet(write_batch(numbered.select(*ACCEPTED.fieldNames()),
+                                              f"{out}/accepted", batch_id))
         write_batch(done.select(*MAINTENANCE_RECORDS.fieldNames()), target, batch_id)
         record_ledger(spark, ledger, batch_id, done.count())
 
