@@ -132,7 +132,8 @@ def apply_record_deletes(records: DataFrame, statuses: DataFrame) -> DataFrame:
     return records.join(gone.select("record_id"), "record_id", "left_anti")
 
 
-def _append(table: DataFrame, accepted: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+def _append(table: DataFrame, accepted: DataFrame,
+            columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Number accepted rows after the table's highest id, in arrival order."""
     top = table.agg(F.coalesce(F.max("record_id"), F.lit(0)).alias("m")).first()["m"]
     numbered = assign_dense_ids(accepted, [F.col("received_at"), F.col("request_id")],

@@ -218,7 +218,8 @@ def anomaly_and_idle_counts(energy: DataFrame, threshold: float = 2.0,
 
 
 def _share(count: Column, total: Column, digits: int) -> Column:
-    return round_half_even(F.try_divide(count.cast("double"), total.cast("double")) * F.lit(100.0), digits)
+    ratio = F.try_divide(count.cast("double"), total.cast("double"))
+    return round_half_even(ratio * F.lit(100.0), digits)
 
 
 def anomaly_totals(energy: DataFrame, threshold: float = 2.0,

@@ -285,7 +285,9 @@ def risk_distribution(scored: DataFrame, assets: DataFrame,
     out = moments.join(picked, "facility_id", "inner")
     cols = []
     for i, q in enumerate(quantiles):
-        lo, hi, frac = F.col(f"_lo{i}"), F.coalesce(F.col(f"_hi{i}"), F.col(f"_lo{i}")), F.col(f"_f{i}")
+        lo = F.col(f"_lo{i}")
+        hi = F.coalesce(F.col(f"_hi{i}"), lo)
+        frac = F.col(f"_f{i}")
         cols.append((lo + (hi - lo) * frac).alias(f"p{int(round(q * 100))}"))
     return out.select("facility_id", "count", "mean", "std", "min", *cols, "max")
 
@@ -303,8 +305,8 @@ def risk_quantiles_approx(scored: DataFrame, assets: DataFrame,
         F.percentile_approx(P, list(quantiles), accuracy).alias("_v"),
         F.count(F.lit(1)).alias("count"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return per.select("facility_id", F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))),
-                      "count")
+    pairs = F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))
+    return per.select("facility_id", F.inline(pairs), "count")
 
 
 def risk_value_counts(scored: DataFrame, assets: DataFrame, floor: float = 0.01,
