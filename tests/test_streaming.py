@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, spark_rows
 from wattsight.streaming import readings, records
 from wattsight.streaming import streaming_sql as sql
 from wattsight.streaming.common import write_batch
@@ -59,3 +59,33 @@ def test_replayed_batch_keeps_its_first_output(spark, tmp_path):
     again = write_batch(spark.range(5), folder, 0)
     assert again == first
     assert spark.read.parquet(first).count() == 3
+
+
+def test_many_micro_batches_give_the_same_readings(spark, tables_dir, tmp_path):
+    """The feed is split into four arrival-ordered files, one micro-batch each;
+    redelivered copies then fall into different batches."""
+    import time
+
+    import pyarrow.parquet as pq
+
+    tables = tmp_path / "tables"
+    spark.read.parquet(f"{tables_dir}/energy_usage.parquet") \
+        .write.parquet(str(tables / "energy_usage.parquet"))
+    feed = tables / "reading_requests.parquet"
+    feed.mkdir()
+    rows = (spark.read.parquet(f"{tables_dir}/reading_requests.parquet")
+            .orderBy("received_at", "request_id").toArrow())
+    quarter = (rows.num_rows + 3) // 4
+    for part in range(4):
+        pq.write_table(rows.slice(part * quarter, quarter), feed / f"part-{part}.parquet")
+        time.sleep(1.1)
+    out = str(tmp_path / "stream")
+    readings.run_reading_stream(spark, str(tables), out_dir=out, files_per_batch=1)
+    batched = readings.read_batches(spark, f"{out}/accepted", readings.ACCEPTED)
+    whole = readings.reading_stream_ingest(spark, tables_dir)
+    assert spark_rows(batched.drop("record_id", "received_at")) == \
+        spark_rows(whole.drop("record_id"))
+    ordered = batched.orderBy("received_at", "request_id").collect()
+    ids = [r["record_id"] for r in ordered]
+    assert ids == sorted(ids) and len(set(ids)) == len(ids)
+    assert len(readings.batch_paths(spark, f"{out}/accepted")) >= 4

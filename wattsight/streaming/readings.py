@@ -24,7 +24,7 @@ from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import ENERGY_USAGE, READING_REQUESTS
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.tables import read_table, table_path
-from wattsight.sources.storage import write_once
+from wattsight.sources.storage import batch_paths, write_once
 from wattsight.streaming.common import (appended_rows, id_baseline, ids_before, read_batches,
                                         read_request_stream, record_ledger,
                                         run_until_caught_up, write_batch)
@@ -88,7 +88,8 @@ def hourly_parts(accepted: DataFrame) -> DataFrame:
 
 
 def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       target_dir: str | None = None, threshold: float = 2.0) -> str:
+                       target_dir: str | None = None, threshold: float = 2.0,
+                       files_per_batch: int | None = None) -> str:
     """Run (or resume) the reading stream until it has caught up; returns its folder.
 
     Accepted readings are appended to ``target_dir`` (default ``<out>/energy_usage``)
@@ -128,7 +129,7 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
         record_ledger(spark, ledger, batch_id, done.count())
 
     stream = read_request_stream(spark, table_path(tables_dir, "reading_requests"),
-                                 READING_REQUESTS)
+                                 READING_REQUESTS, files_per_batch)
     # Watermarks need a zoned timestamp; the arrival time is read in the session zone.
     deduped = (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
                .withWatermark("_arrival", REDELIVERY_WINDOW)
