@@ -89,3 +89,5 @@ def test_many_micro_batches_give_the_same_readings(spark, tables_dir, tmp_path):
     ids = [r["record_id"] for r in ordered]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
     assert len(readings.batch_paths(spark, f"{out}/accepted")) >= 4
+    assert spark_rows(readings.hourly_totals(spark, out)) == \
+        spark_rows(readings.streaming_hourly_consumption(spark, tables_dir))

@@ -159,7 +159,11 @@ def streaming_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_hourly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts and mean power of streamed readings, late ones dropped."""
-    out = run_reading_stream(spark, tables_dir)
+    return hourly_totals(spark, run_reading_stream(spark, tables_dir))
+
+
+def hourly_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Sum the per-batch hourly partial counts of a stream folder."""
     parts = read_batches(spark, f"{out}/hourly", HOURLY_PARTS)
     totals = parts.groupBy("facility_id", "window_start").agg(
         F.sum("readings").alias("readings"), F.sum("power_sum").alias("power_sum"),
