@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,12 +73,17 @@ def record_ledger(spark: SparkSession, ledger: str, batch_id: int, assigned: int
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,
-                        process: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now, then stop; progress is checkpointed."""
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+                        process: Callable[[DataFrame, int], None],
+                        every: str | None = None) -> StreamingQuery | None:
+    """Process everything available now and stop, or with ``every`` (such as
+    '1 minute') keep running and return the started query.  Progress is
+    checkpointed either way, so both modes resume where the other stopped."""
+    writer = (stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def id_baseline(spark: SparkSession, stored: DataFrame, path: str) -> int:

@@ -89,11 +89,13 @@ def hourly_parts(accepted: DataFrame) -> DataFrame:
 
 def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        target_dir: str | None = None, threshold: float = 2.0,
-                       files_per_batch: int | None = None) -> str:
+                       files_per_batch: int | None = None, every: str | None = None) -> str:
     """Run (or resume) the reading stream until it has caught up; returns its folder.
 
     Accepted readings are appended to ``target_dir`` (default ``<out>/energy_usage``)
-    as one committed folder per micro-batch; ``appended_rows`` reads them.
+    as one committed folder per micro-batch; ``appended_readings`` reads them.
+    With ``every`` (a trigger interval) the stream keeps running in the
+    background instead; ``spark.streams`` lists it.
     """
     out = out_dir or reading_stream_dir(spark, tables_dir)
     target = target_dir or f"{out}/energy_usage"
@@ -135,7 +137,7 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
                .withWatermark("_arrival", REDELIVERY_WINDOW)
                .dropDuplicatesWithinWatermark(["request_id"])
                .drop("_arrival"))
-    run_until_caught_up(deduped, f"{out}/checkpoint", process)
+    run_until_caught_up(deduped, f"{out}/checkpoint", process, every)
     return out
 
 

@@ -36,8 +36,9 @@ def record_stream_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 def run_record_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      target_dir: str | None = None) -> str:
-    """Run (or resume) the record stream until it has caught up; returns its folder."""
+                      target_dir: str | None = None, every: str | None = None) -> str:
+    """Run (or resume) the record stream until it has caught up, or with
+    ``every`` keep it running in the background; returns its folder."""
     out = out_dir or record_stream_dir(spark, tables_dir)
     target = target_dir or f"{out}/maintenance_records"
     stored = read_table(spark, tables_dir, "maintenance_records")
@@ -66,7 +67,7 @@ def run_record_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     stream = read_request_stream(spark, table_path(tables_dir, "record_requests"),
                                  RECORD_REQUESTS)
-    run_until_caught_up(stream, f"{out}/checkpoint", process)
+    run_until_caught_up(stream, f"{out}/checkpoint", process, every)
     return out
 
 
