@@ -1,4 +1,4 @@
-"""Expressions over maintenance records: failure types, bands, stand-ins."""
+"""Expressions over maintenance records: failure types, product types and health."""
 
 from __future__ import annotations
 
