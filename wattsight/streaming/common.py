@@ -80,12 +80,30 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
     checkpointed either way, so both modes resume where the other stopped."""
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = _start_with_state_partitions(stream.sparkSession, writer)
     if every:
-        return writer.trigger(processingTime=every).start()
-    writer.trigger(availableNow=True).start().awaitTermination()
+        return query
+    query.awaitTermination()
     return None
 
 
+def _start_with_state_partitions(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a stream whose state (if any) has one partition per core.
+
+    A stream copies the session's settings when it starts and keeps its state
+    partition count in its checkpoint from then on, so the shuffle partition
+    setting is set for the start only and put back right after.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def id_baseline(spark: SparkSession, stored: DataFrame, path: str) -> int:
     """The highest stored id when the stream first started.
 
