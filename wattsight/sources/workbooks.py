@@ -13,6 +13,7 @@ import datetime as dt
 import io
 import math
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -160,7 +161,7 @@ def read_energy_workbooks(spark: SparkSession, path: str,
     source = F.col("path")
     if relative_to:
         prefix = relative_to.rstrip("/") + "/"
-        source = F.regexp_replace(source, "^(file:)?" + prefix.replace(".", "\\."), "")
+        source = F.regexp_replace(source, "^(file:)?" + re.escape(prefix), "")
     return decoded.select(
         source.alias("source_file"), "row_num",
         F.regexp_extract(F.col("path"), facility_pattern, 1).cast("long").alias("facility_id"),
