@@ -91,3 +91,15 @@ def test_many_micro_batches_give_the_same_readings(spark, tables_dir, tmp_path):
     assert len(readings.batch_paths(spark, f"{out}/accepted")) >= 4
     assert spark_rows(readings.hourly_totals(spark, out)) == \
         spark_rows(readings.streaming_hourly_consumption(spark, tables_dir))
+
+
+def test_record_stream_keeps_running_on_a_trigger(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "records")
+    records.run_record_stream(spark, tables_dir, out_dir=out, every="1 second")
+    running = spark.streams.active
+    assert running
+    for query in running:
+        query.processAllAvailable()
+        query.stop()
+    accepted = records.read_batches(spark, f"{out}/accepted", records.ACCEPTED)
+    assert accepted.count() == records.record_stream_ingest(spark, tables_dir).count()
