@@ -75,24 +75,34 @@ def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 def energy_summary(energy: DataFrame) -> DataFrame:
     """Mean, peak and lowest power (2 dp) and the first peak's timestamp.
 
-    The peak's time is found in a second, selective pass: readings equal to
-    their facility's maximum are matched on (facility, power) and the lowest
-    record id wins.  Both passes are hash aggregates; a single ``max_by`` over
-    a (power, -id) struct would force a sort of every input split instead.
+    The peak's time comes from a second, selective pass: the per-facility
+    extremes are joined back on (facility, power <=> maximum), which keeps
+    only the readings at the maximum (or, for a facility without any power
+    value, its NULL rows), and the lowest record id wins.  Both passes are
+    hash aggregates; a single ``max_by`` over a (power, -id) struct would
+    force a sort of every input split instead.
     """
     extremes = energy.groupBy("facility_id").agg(
         F.avg(_power()).alias("_avg"), F.max(_power()).alias("_max"),
         F.min(_power()).alias("_min"))
-    peaks = (energy.select("facility_id", F.col(POWER).alias("_max"), "record_id", "timestamp")
-             .join(extremes.select("facility_id", "_max"), ["facility_id", "_max"], "inner")
-             .groupBy("facility_id")
-             .agg(F.min_by("timestamp", F.col("record_id")).alias("peak_timestamp")))
-    return extremes.join(peaks, "facility_id", "left").select(
+    def null_safe(c: Column) -> Column:
+        # An equi-join key that also matches NULL with NULL.
+        return F.struct(c.isNull().alias("is_null"), F.coalesce(c, F.lit(0.0)).alias("value"))
+
+    readings = energy.select("facility_id", null_safe(_power()).alias("_k"),
+                             "record_id", "timestamp")
+    at_peak = join_small(readings, extremes.withColumn("_k", null_safe(F.col("_max"))),
+                         ["facility_id", "_k"], "inner", salt_from=["record_id"])
+    per = at_peak.groupBy("facility_id").agg(
+        F.any_value("_avg").alias("_avg"), F.any_value("_max").alias("_max"),
+        F.any_value("_min").alias("_min"),
+        F.min_by("timestamp", F.col("record_id")).alias("_peak_ts"))
+    return per.select(
         "facility_id",
         round_half_even(F.col("_avg"), 2).alias("average_consumption"),
         round_half_even(F.col("_max"), 2).alias("peak_consumption"),
         round_half_even(F.col("_min"), 2).alias("lowest_consumption"),
-        "peak_timestamp")
+        F.when(F.col("_max").isNotNull(), F.col("_peak_ts")).alias("peak_timestamp"))
 
 
 def calendar_cube(energy: DataFrame) -> DataFrame:
