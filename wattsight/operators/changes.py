@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.failures import known_product_type, normalized_failure_type
 from wattsight.functions.parsing import parse_iso_timestamp
+from wattsight.operators.joins import join_small
 from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import SENSOR_FEATURES
 
@@ -96,10 +97,10 @@ def delete_statuses(requests: DataFrame, energy: DataFrame,
     # Only stored keys that some request names are kept: a semi join against
     # the requested ids filters the large tables map-side before any shuffle.
     asked = requests.select("record_id").distinct()
-    energy_keys = energy.select("record_id", "facility_id").join(
-        asked, "record_id", "left_semi").withColumn("_energy_hit", F.lit(True))
-    record_keys = records.select("record_id").join(
-        asked, "record_id", "left_semi").withColumn("_record_hit", F.lit(True))
+    energy_keys = join_small(energy.select("record_id", "facility_id"), asked, ["record_id"],
+                             "left_semi").withColumn("_energy_hit", F.lit(True))
+    record_keys = join_small(records.select("record_id"), asked, ["record_id"],
+                             "left_semi").withColumn("_record_hit", F.lit(True))
     is_energy = F.col("domain") == "energy"
     is_maintenance = F.col("domain") == "maintenance"
     joined = (requests

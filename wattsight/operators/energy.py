@@ -329,7 +329,8 @@ def anomaly_detail(energy: DataFrame, targets: DataFrame) -> DataFrame:
     """The first reading at each requested facility and time, with z context."""
     wanted = _distinct_targets(targets)
     reading = F.struct("record_id", POWER, "outdoor_temp", "occupancy")
-    matched = (energy.join(wanted, ["facility_id", "timestamp"], "left_semi")
+    matched = (join_small(energy, wanted, ["facility_id", "timestamp"], "left_semi",
+                          salt_from=["record_id"])
                .groupBy("facility_id", "timestamp")
                .agg(F.min_by(reading, F.col("record_id")).alias("r")))
     stats = facility_power_stats(energy)
@@ -386,7 +387,8 @@ def anomaly_context(energy: DataFrame, targets: DataFrame, hours: int = 2) -> Da
     readings = energy.select("facility_id", "record_id", "timestamp", POWER,
                              bucket(F.col("timestamp")).alias("_bucket"))
     radius = F.expr(f"INTERVAL {hours} HOURS")
-    joined = (readings.join(spread, ["facility_id", "_bucket"], "inner")
+    joined = (join_small(readings, spread, ["facility_id", "_bucket"], "inner",
+                         salt_from=["record_id"])
               .where(F.col("timestamp").between(F.col("target_timestamp") - radius,
                                                 F.col("target_timestamp") + radius))
               .withColumn("is_target", F.col("timestamp") == F.col("target_timestamp")))
