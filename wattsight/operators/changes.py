@@ -55,7 +55,7 @@ def validate_reading_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame
 def record_request_reason(requests: DataFrame, assets: DataFrame) -> DataFrame:
     """Record requests with ``_reason``: why each is rejected, NULL if accepted."""
     known = assets.select("asset_id", F.lit(True).alias("_known"))
-    joined = requests.join(known, "asset_id", "left")
+    joined = join_small(requests, known, ["asset_id"], "left", salt_from=["request_id"])
     missing_value = F.col("product_id").isNull() | F.col("machine_failure").isNull()
     for c in SENSOR_FEATURES:
         missing_value = missing_value | F.col(c).isNull()

@@ -68,9 +68,9 @@ SENSOR_ORDER = ["facility_id", "udi", "product_id", "type", "air_temperature",
 def split_unassigned(raw: DataFrame, assets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sensor rows of facilities with assets, and the quarantined others."""
     facilities = assets.select("facility_id").distinct()
-    kept = raw.join(facilities, "facility_id", "left_semi")
-    dropped = raw.join(facilities, "facility_id", "left_anti").withColumn(
-        "reason", F.lit("facility_without_assets"))
+    kept = join_small(raw, facilities, ["facility_id"], "left_semi", salt_from=["udi"])
+    dropped = join_small(raw, facilities, ["facility_id"], "left_anti", salt_from=["udi"])
+    dropped = dropped.withColumn("reason", F.lit("facility_without_assets"))
     return kept, dropped
 
 

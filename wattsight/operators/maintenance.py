@@ -269,7 +269,8 @@ def risk_distribution(scored: DataFrame, assets: DataFrame,
         F.stddev_samp(P).alias("std"), F.min(P).alias("min"), F.max(P).alias("max"))
     hist = probs.groupBy("facility_id", P).agg(F.count(F.lit(1)).alias("_n"))
     cum = running_totals(hist, ["facility_id"], [_p()], F.col("_n"), "_cum")
-    with_n = cum.join(moments.select("facility_id", "count"), "facility_id", "inner")
+    with_n = join_small(cum, moments.select("facility_id", "count"), ["facility_id"], "inner",
+                        salt_from=[P])
     def covers(rank: Column) -> Column:
         # A value covers the 0-based ranks [cum - n, cum).
         return (F.col("_cum") - F.col("_n") <= rank) & (rank < F.col("_cum"))
