@@ -357,3 +357,14 @@ def test_append_then_delete_restores_the_table(spark):
     done = changes.delete_statuses(deletes, table, records_empty)
     restored = changes.apply_energy_deletes(table, done)
     assert sorted(restored.collect()) == sorted(stored.collect())
+
+
+def test_salted_anti_join_matches_a_plain_one(spark):
+    from wattsight.operators.joins import join_small
+
+    big = spark.createDataFrame([(i, i % 6) for i in range(200)], "record_id long, k long")
+    small = spark.createDataFrame([(k,) for k in range(3)], "k long")
+    want = sorted(big.join(small, ["k"], "left_anti").collect())
+    salted = sorted(join_small(big, small, ["k"], "left_anti", salt_from=["record_id"],
+                               broadcast_bytes=0).collect())
+    assert want == salted

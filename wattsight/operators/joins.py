@@ -36,7 +36,8 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
                broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``big.join(small, keys, how)`` with a size-checked broadcast or a salted join.
 
-    ``how`` is 'inner', 'left' or 'left_semi' (the large side is kept).
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (the large side is
+    the one kept).
     ``salt_from`` names large-side columns that spread a hot key (a row id).
     """
     work_dir(small.sparkSession)
