@@ -34,3 +34,21 @@ CASES = [
 @pytest.mark.parametrize("name,query", CASES, ids=[c[0] for c in CASES])
 def test_energy_report_matches_sql(spark, duck, tables_dir, name, query):
     assert_same_rows(getattr(jobs, name)(spark, tables_dir), duck, query)
+
+
+RULES = [
+    ("rule_weekend_load", sql.RULE_WEEKEND_LOAD_SQL),
+    ("rule_peak_hour", sql.RULE_PEAK_HOUR_SQL),
+    ("rule_idle_waste", sql.RULE_IDLE_WASTE_SQL),
+    ("rule_temperature_driver", sql.RULE_TEMPERATURE_DRIVER_SQL),
+    ("rule_worst_day", sql.RULE_WORST_DAY_SQL),
+    ("rule_anomaly_rate", sql.RULE_ANOMALY_RATE_SQL),
+    ("energy_recommendations", sql.ENERGY_RECOMMENDATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query", RULES, ids=[c[0] for c in RULES])
+def test_energy_rule_matches_sql_apart_from_wording(spark, duck, tables_dir, name, query):
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert "message" in df.columns
+    assert_same_rows(df.drop("message"), duck, query)

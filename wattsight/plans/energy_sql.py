@@ -264,3 +264,87 @@ SELECT f.facility_id, f.facility_name, f.facility_type,
        g.anomaly_pct, g.idle_pct
 FROM facilities f LEFT JOIN g USING (facility_id)
 """
+
+# The rule reports without their free-text message column.
+
+_WEEK = f"""
+week AS (
+  SELECT facility_id,
+         count(*) FILTER (WHERE isodow(timestamp) < 6) AS wd_rows,
+         count(*) FILTER (WHERE isodow(timestamp) >= 6) AS we_rows,
+         {_r('avg(power_consumption) FILTER (WHERE isodow(timestamp) < 6)', 2)} AS wd,
+         {_r('avg(power_consumption) FILTER (WHERE isodow(timestamp) >= 6)', 2)} AS we
+  FROM energy_usage GROUP BY facility_id)
+"""
+
+RULE_WEEKEND_LOAD_SQL = f"""
+WITH {_WEEK},
+v AS (SELECT facility_id, CASE WHEN we_rows > 0 THEN we ELSE 0.0 END AS value,
+             CASE WHEN wd_rows > 0 THEN wd ELSE 0.0 END AS baseline FROM week)
+SELECT facility_id, 1 AS rule_no, 'weekend_load' AS code, value, baseline
+FROM v WHERE value >= baseline * 0.8
+"""
+
+RULE_PEAK_HOUR_SQL = f"""
+WITH h AS ({HOURLY_PROFILE_SQL})
+SELECT facility_id, 2 AS rule_no, 'peak_hour' AS code,
+       arg_max(hour, (avg_consumption, -hour)) AS peak_hour, max(avg_consumption) AS value
+FROM h WHERE avg_consumption IS NOT NULL GROUP BY facility_id
+"""
+
+RULE_IDLE_WASTE_SQL = f"""
+SELECT facility_id, 3 AS rule_no, 'idle_waste' AS code, idle_pct AS value, idle_count AS count
+FROM ({IDLE_WASTE_SQL}) i WHERE idle_count > 0
+"""
+
+RULE_TEMPERATURE_DRIVER_SQL = f"""
+SELECT facility_id, 4 AS rule_no,
+       CASE WHEN correlation_coefficient > 0.4 THEN 'cooling_load' ELSE 'heating_load' END
+         AS code,
+       correlation_coefficient AS value
+FROM ({TEMPERATURE_CORRELATION_SQL}) c
+WHERE correlation_coefficient > 0.4 OR correlation_coefficient < -0.4
+"""
+
+RULE_WORST_DAY_SQL = f"""
+WITH d AS ({DAY_OF_WEEK_PROFILE_SQL}),
+m AS (SELECT facility_id,
+             arg_max(day_of_week, (avg_consumption, -day_index)) AS worst_day,
+             arg_min(day_of_week, (avg_consumption, day_index)) AS best_day,
+             max(avg_consumption) AS value, min(avg_consumption) AS baseline
+      FROM d WHERE avg_consumption IS NOT NULL GROUP BY facility_id)
+SELECT facility_id, 5 AS rule_no, 'worst_day' AS code, worst_day, best_day, value, baseline
+FROM m WHERE value > baseline * 1.15
+"""
+
+RULE_ANOMALY_RATE_SQL = f"""
+WITH t AS ({ANOMALY_TOTALS_SQL}),
+s AS (SELECT facility_id, count(*) FILTER (WHERE type = 'spike') AS spikes
+      FROM ({TOP_ANOMALIES_SQL}) x GROUP BY facility_id)
+SELECT t.facility_id, 6 AS rule_no, 'anomaly_rate' AS code,
+       CAST(t.total_anomalies AS DOUBLE) AS value, t.anomaly_pct AS baseline,
+       CAST(coalesce(s.spikes, 0) AS INTEGER) AS listed_spikes
+FROM t LEFT JOIN s USING (facility_id) WHERE t.total_anomalies > 0
+"""
+
+ENERGY_RECOMMENDATIONS_SQL = f"""
+WITH u AS (
+  SELECT facility_id, rule_no, code, NULL::VARCHAR AS subject, value, baseline
+  FROM ({RULE_WEEKEND_LOAD_SQL}) r1
+  UNION ALL
+  SELECT facility_id, rule_no, code, CAST(peak_hour AS VARCHAR) || ':00', value, NULL::DOUBLE
+  FROM ({RULE_PEAK_HOUR_SQL}) r2
+  UNION ALL
+  SELECT facility_id, rule_no, code, NULL, value, NULL FROM ({RULE_IDLE_WASTE_SQL}) r3
+  UNION ALL
+  SELECT facility_id, rule_no, code, NULL, value, NULL FROM ({RULE_TEMPERATURE_DRIVER_SQL}) r4
+  UNION ALL
+  SELECT facility_id, rule_no, code, worst_day, value, baseline FROM ({RULE_WORST_DAY_SQL}) r5
+  UNION ALL
+  SELECT facility_id, rule_no, code, NULL, value, baseline FROM ({RULE_ANOMALY_RATE_SQL}) r6)
+SELECT facility_id,
+       CAST(row_number() OVER (PARTITION BY facility_id ORDER BY rule_no) AS INTEGER)
+         AS position,
+       rule_no, code, subject, value, baseline
+FROM u
+"""
