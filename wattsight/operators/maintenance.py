@@ -44,9 +44,11 @@ def facility_records(records: DataFrame, assets: DataFrame, facility_id: int) ->
     return join_small(records, mine, ["asset_id"], "left_semi", salt_from=["record_id"])
 
 
-def _per_asset(scored: DataFrame) -> DataFrame:
-    """One row per asset with records: risk, counts and mean operating values."""
+def per_asset(scored: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """One row per asset with records: risk, counts (``high_risk`` at the alert
+    threshold) and mean operating values."""
     return scored.groupBy("asset_id").agg(
+        F.count_if(_p() >= F.lit(threshold)).alias("high_risk"),
         F.avg(_p()).alias("avg_p"),
         F.max(_p()).alias("max_p"),
         F.count(F.lit(1)).alias("total_readings"),
@@ -62,9 +64,13 @@ def _health_order() -> Window:
         F.col("health_score").asc_nulls_last(), F.col("asset_id"))
 
 
-def asset_health(scored: DataFrame, assets: DataFrame) -> DataFrame:
-    """Per asset with records: risk figures and the 0-100 health score, worst first."""
-    per = attach_assets(_per_asset(scored), assets)
+def asset_health(scored: DataFrame, assets: DataFrame,
+                 per: DataFrame | None = None) -> DataFrame:
+    """Per asset with records: risk figures and the 0-100 health score, worst first.
+
+    ``per`` may pass a shared ``per_asset`` aggregate of the same records.
+    """
+    per = attach_assets(per_asset(scored) if per is None else per, assets)
     health = per.withColumn(
         "health_score", round_half_even(health_score(F.col("avg_p"), F.col("max_p")), 1))
     return health.select(
@@ -82,12 +88,17 @@ def asset_health_bands(scored: DataFrame, assets: DataFrame) -> DataFrame:
                          health_band(F.col("health_score")).alias("band"))
 
 
-def high_risk_total(scored: DataFrame, assets: DataFrame, threshold: float = 0.05) -> DataFrame:
-    """Per facility: records at or above the alert threshold, uncapped."""
-    per = scored.groupBy("asset_id").agg(
-        F.count_if(_p() >= F.lit(threshold)).alias("n"))
-    by_facility = attach_assets(per, assets).groupBy("facility_id").agg(
-        F.sum("n").alias("total_high_risk_readings"))
+def high_risk_total(scored: DataFrame, assets: DataFrame, threshold: float = 0.05,
+                    per: DataFrame | None = None) -> DataFrame:
+    """Per facility: records at or above the alert threshold, uncapped.
+
+    ``per`` may pass a shared ``per_asset`` aggregate computed at ``threshold``.
+    """
+    if per is None:
+        per = scored.groupBy("asset_id").agg(
+            F.count_if(_p() >= F.lit(threshold)).alias("high_risk"))
+    by_facility = attach_assets(per.select("asset_id", "high_risk"), assets) \
+        .groupBy("facility_id").agg(F.sum("high_risk").alias("total_high_risk_readings"))
     return by_facility.select("facility_id", "total_high_risk_readings",
                               F.lit(float(threshold)).alias("threshold_used"))
 
@@ -130,8 +141,8 @@ def asset_dominant_failure(records: DataFrame, assets: DataFrame) -> DataFrame:
 
 def fleet_dominant_failure(records: DataFrame, assets: DataFrame) -> DataFrame:
     """Per facility: the commonest failure type, its share and assets affected."""
-    per_asset = _type_counts(records, assets)
-    per_type = per_asset.groupBy("facility_id", "failure_type").agg(
+    asset_types = _type_counts(records, assets)
+    per_type = asset_types.groupBy("facility_id", "failure_type").agg(
         F.sum("failure_count").alias("failure_count"),
         F.min("first_record").alias("first_record"),
         F.count(F.lit(1)).alias("assets"))
@@ -150,7 +161,7 @@ def fleet_dominant_failure(records: DataFrame, assets: DataFrame) -> DataFrame:
 
 def asset_detail(scored: DataFrame, assets: DataFrame) -> DataFrame:
     """Diagnostic figures for every asset, including assets without records."""
-    per = _per_asset(scored)
+    per = per_asset(scored)
     joined = assets.select("asset_id", "facility_id", "asset_type", "status") \
         .join(per, "asset_id", "left")
     zero = F.lit(0).cast("long")
