@@ -233,6 +233,23 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
                         (F.col("doc_id") == component).alias("kept"))
 
 
+def without_near_duplicates(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """The documents with one of each near-duplicate group, the smallest doc_id's.
+
+    Columns stay as they are.  Of rows that repeat a doc_id one stays.  Texts without
+    words and rows without a doc_id are no duplicates, so they stay.
+    """
+    found = saved(near_duplicate_components(documents, percent))
+    surplus = found.where(~F.col("kept")).select("doc_id").distinct()
+    repeated = saved(found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
+                     .where("rows > 1 AND kept").select("doc_id"))
+    single = join_small(documents, surplus.union(repeated), ["doc_id"], "left_anti")
+    if repeated.isEmpty():
+        return single.select(documents.columns)
+    firsts = join_small(documents, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    return single.select(documents.columns).unionByName(firsts.select(documents.columns))
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate component of every stored document."""
     return near_duplicate_components(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -8,13 +8,13 @@ in linear time: half of (sum of v x) squared minus the sum of (v x) squared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.llm.texts import (as_array, fold, hash_strings, labelled_sample, slices,
@@ -161,26 +161,24 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS
                rows["label"].to_numpy(dtype=np.float32))
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """All columns of ``documents`` but the text give way to doc_id and quality_score.
+def quality_score(model: QualityModel) -> Callable[[str], Column]:
+    """A column function: the quality of a text, from 0 (bad) to 1 (good).
 
-    One row per document, from 0 to 1; a null or empty text is scored like any
-    other, by its statistics alone.
+    A null or empty text is scored like any other, by its statistics alone.
     """
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            values = [model.scores(*x) for x in features(as_array(part.column("text")))]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.concatenate(values), pa.float64())],
-                ["doc_id", "quality_score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+        found = [model.scores(*x) for part in parts for x in features(part.column("text"))]
+        return pa.array(np.concatenate(found) if found else [], pa.float64())
 
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, quality_score double")
+    return score
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every stored document: (doc_id, held_out, score, predicted)."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model = train(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_quality(documents, model).select(
-        "doc_id", F.coalesce(fold("doc_id", HELD_OUT_FOLDS) == HELD_OUT_FOLD, F.lit(False)).alias("held_out"),
-        F.col("quality_score").alias("score"), (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
+    held_out = F.coalesce(fold("doc_id", HELD_OUT_FOLDS) == HELD_OUT_FOLD, F.lit(False))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
