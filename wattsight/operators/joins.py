@@ -44,8 +44,9 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
     small = small.checkpoint(eager=True)
     if small.count() * _row_bytes(small) <= broadcast_bytes:
         return big.join(F.broadcast(small), keys, how)
-    spread = salt_from or [c for c in big.columns if c not in keys]
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)))
+    if not salt_from:
+        return big.join(small, keys, how)
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), F.lit(salts)))
     salted_small = small.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
