@@ -13,8 +13,8 @@ import math
 from dataclasses import dataclass, field
 
 # Kinds of characters and how many characters each has.
-_KINDS = [("0123456789", "d"), ("abcdef", "h"), ("ghijklmnopqrstuvwxyz", "l"), ("ABCDEF", "H"),
-          ("GHIJKLMNOPQRSTUVWXYZ", "U"), ("+/_.=-", "s")]
+_KINDS = [("0123456789abcdef", "x"), ("ghijklmnopqrstuvwxyz", "l"), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "U"),
+          ("+/_.=-", "s")]
 KIND_OF = {character: kind for characters, kind in _KINDS for character in characters}
 SIZE_OF = {kind: len(characters) for characters, kind in _KINDS}
 END = ""
