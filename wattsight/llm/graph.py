@@ -15,26 +15,31 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def _followed(steps: DataFrame) -> DataFrame:
+    """Each node's step, taken twice."""
+    onward = steps.select(F.col("node").alias("up"), F.col("up").alias("next"))
+    return steps.join(onward, "up").select("node", F.col("next").alias("up"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a long, b long): root is the
     smallest node that can be reached.
 
-    Each pass gives a node the smallest root among its neighbours and then that
-    root's own root, so distances halve and long chains take few passes.  Rows
-    with a null end are ignored.
+    Each pass moves every node to the smallest of its neighbours, up to four steps
+    on, and keeps only the links between nodes that have not met, so the graph
+    shrinks quickly.  Rows with a null end are ignored.
     """
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
-    roots = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                  .select("node", F.least("node", "near").alias("root")))
-    while True:
-        heard = (both.join(roots, both.a == roots.node).groupBy(F.col("b").alias("node"))
-                 .agg(F.min("root").alias("heard")))
-        nearer = roots.join(heard, "node").select(
-            "node", F.col("root").alias("old"), F.least("root", "heard").alias("next"))
-        above = roots.select(F.col("node").alias("next"), F.col("root").alias("above"))
-        moved = saved(nearer.join(above, "next")
-                      .select("node", "old", F.least("next", "above").alias("root")))
-        roots = moved.select("node", "root")
-        if moved.where("old <> root").isEmpty():
-            return roots
+    roots = both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
+    open_ = both.where("a <> b")
+    while not open_.isEmpty():
+        steps = saved(open_.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+                      .select("node", F.least("node", "least").alias("up")))
+        steps = saved(_followed(_followed(steps)))
+        roots = saved(roots.join(steps.withColumnRenamed("node", "root"), "root", "left")
+                      .select("node", F.coalesce("up", "root").alias("root")))
+        left, right = steps.toDF("a", "up_a"), steps.toDF("b", "up_b")
+        open_ = saved(open_.join(left, "a").join(right, "b").where("up_a <> up_b")
+                      .select(F.col("up_a").alias("a"), F.col("up_b").alias("b")).distinct())
+    return roots

@@ -111,9 +111,9 @@ def signatures(documents: DataFrame) -> DataFrame:
 def candidate_links(sets: DataFrame) -> DataFrame:
     """(a, b): every set tied to one other set of each table bucket it is in.
 
-    ``sets`` has one row per node.  A bucket's leader is the node nearest to the
-    bucket's key in its bits, so different buckets of one large group have
-    different leaders and a hot bucket needs no more than a minimum.
+    ``sets`` has one row per node.  A bucket's other sets are tied to its smallest
+    node, so a hot bucket needs no more than a minimum, and the buckets of one large
+    group mostly share a few leaders.
     """
     # Only sets that share a band key on both sides can share a table key.
     bands = sets.select("node", F.posexplode(F.array(*_BANDS)).alias("band", "key"))
@@ -125,13 +125,10 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     sharing = saved(sets.join(sharing, "node", "left_semi").select("node", *_BANDS))
     tables = F.array(*[F.xxhash64(left, right) for left in _BANDS[:LEFT] for right in _BANDS[LEFT:]])
     keys = sharing.select("node", F.explode(tables).alias("key"))
-    leaders = saved(
-        keys.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(F.col("key"))).alias("nearest"),
-                                F.min("node").alias("low"), F.max("node").alias("high"))
-        .where("low < high").select("key", F.col("nearest").bitwiseXOR(F.col("key")).alias("leader")))
+    leaders = saved(keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+                    .where("leader < last").select("key", "leader"))
     pairs = (keys.join(leaders, "key").where("node <> leader")
-             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-             .distinct())
+             .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     one = sharing.select(F.col("node").alias("a"), *[F.col(b).alias(f"a_{b}") for b in _BANDS])
     other = sharing.select(F.col("node").alias("b"), *[F.col(b).alias(f"b_{b}") for b in _BANDS])
     shared = sum((F.col(f"a_{b}") == F.col(f"b_{b}")).cast("int") for b in _BANDS)
