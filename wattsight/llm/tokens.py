@@ -8,6 +8,7 @@ looked up.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,7 @@ from wattsight.llm.texts import split_words
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words kept per task between batches; the store starts afresh beyond it.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 
 
 def vocabulary_path() -> str:
@@ -31,10 +32,10 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def word_ids(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; a comma or full stop at its end is encoded apart, as
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as unsigned 32-bit numbers; a comma or full stop at its end is encoded apart, as
         the vocabulary does, so that fewer distinct words remain."""
         parted = [(w[:-1], w[-1]) if w[-1] in ",." and w[-2:-1].isalnum() else (w, "") for w in words]
         missing = list({part for pair in parted for part in pair if part and part not in self.known})
@@ -42,9 +43,9 @@ class WordEncoder:
             self.known = {}
             missing = list({part for pair in parted for part in pair if part})
         encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype=np.uint32)) for w, e in zip(missing, encoded))
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(missing, encoded))
         known = self.known
-        return [np.concatenate([known[core], known[mark]]) if mark else known[core] for core, mark in parted]
+        return [known[core] + known[mark] if mark else known[core] for core, mark in parted]
 
     def encode(self, texts: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of the texts; ``end``, if given, follows each text's ids."""
@@ -54,11 +55,11 @@ class WordEncoder:
         if end is not None:
             codes = np.insert(codes, offsets[1:], len(pool))
             offsets = offsets + np.arange(len(offsets))
-            pool.append(np.array([end], dtype=np.uint32))
+            pool.append(array("I", [end]).tobytes())
         if not len(codes):
             return np.zeros_like(offsets), np.zeros(0, dtype=np.uint32)
-        sizes = np.fromiter((len(p) for p in pool), dtype=np.int64, count=len(pool))
-        starts, flat = np.cumsum(sizes) - sizes, np.concatenate(pool)
+        sizes = np.fromiter((len(p) for p in pool), dtype=np.int64, count=len(pool)) // 4
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pool), dtype=np.uint32)
         lengths = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])
