@@ -25,21 +25,24 @@ def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a long, b long): root is the
     smallest node that can be reached.
 
-    Each pass moves every node to the smallest of its neighbours, up to four steps
-    on, and keeps only the links between nodes that have not met, so the graph
-    shrinks quickly.  Rows with a null end are ignored.
+    Each pass moves every node to the first of its neighbours in the order of a hash, up
+    to four steps on, and keeps only the links between nodes that have not met.  The
+    order is as good as random, so chains shrink as quickly as other graphs.  Rows with
+    a null end are ignored.
     """
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
     roots = both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
     open_ = both.where("a <> b")
     while not open_.isEmpty():
-        steps = saved(open_.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                      .select("node", F.least("node", "least").alias("up")))
+        first = open_.groupBy(F.col("a").alias("node")).agg(F.min_by("b", F.xxhash64("b")).alias("first"))
+        onward = F.xxhash64("first") < F.xxhash64("node")
+        steps = saved(first.select("node", F.when(onward, F.col("first")).otherwise(F.col("node")).alias("up")))
         steps = saved(_followed(_followed(steps)))
         roots = saved(roots.join(steps.withColumnRenamed("node", "root"), "root", "left")
                       .select("node", F.coalesce("up", "root").alias("root")))
         left, right = steps.toDF("a", "up_a"), steps.toDF("b", "up_b")
         open_ = saved(open_.join(left, "a").join(right, "b").where("up_a <> up_b")
                       .select(F.col("up_a").alias("a"), F.col("up_b").alias("b")).distinct())
-    return roots
+    least = roots.groupBy("root").agg(F.min("node").alias("least"))
+    return roots.join(least, "root").select("node", F.col("least").alias("root"))
