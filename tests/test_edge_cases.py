@@ -368,3 +368,24 @@ def test_salted_anti_join_matches_a_plain_one(spark):
     salted = sorted(join_small(big, small, ["k"], "left_anti", salt_from=["record_id"],
                                broadcast_bytes=0).collect())
     assert want == salted
+
+
+def test_key_only_tables_join_beyond_the_broadcast_limit(spark):
+    from wattsight.operators.joins import join_small
+
+    found = join_small(spark.range(10), spark.range(5), ["id"], "left_semi", broadcast_bytes=0)
+    assert sorted(r.id for r in found.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_timestamp_text_with_a_final_newline_is_rejected(spark):
+    from wattsight.functions.parsing import parse_iso_timestamp
+
+    rows = spark.createDataFrame([("2024-11-03T10:15:00",), ("2024-11-03T10:15:00\n",)], "t string")
+    assert [r.p is None for r in rows.select(parse_iso_timestamp("t").alias("p")).collect()] == [False, True]
+
+
+def test_a_single_class_weighs_one_half(spark):
+    from wattsight.models.splits import balanced_class_weights
+
+    only = spark.range(4).selectExpr("id", "true AS failed")
+    assert [r.weight for r in balanced_class_weights(only, "failed").collect()] == [0.5]

@@ -103,3 +103,24 @@ def test_record_stream_keeps_running_on_a_trigger(spark, tables_dir, tmp_path):
         query.stop()
     accepted = records.read_batches(spark, f"{out}/accepted", records.ACCEPTED)
     assert accepted.count() == records.record_stream_ingest(spark, tables_dir).count()
+
+
+def test_late_requests_are_kept_and_copies_ignored(spark, tables_dir, tmp_path):
+    """Made-up requests, one file each: the last original arrives three hours late, and
+    a copy of the first comes after it."""
+    import time
+
+    tables = tmp_path / "late"
+    for name in ("energy_usage", "facilities"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").write.parquet(str(tables / f"{name}.parquet"))
+    request = spark.read.parquet(f"{tables_dir}/reading_requests.parquet").schema
+    for i, (number, hour) in enumerate([(1, 15), (2, 16), (3, 17), (4, 12), (1, 15)]):
+        row = spark.range(1).selectExpr(
+            f"{number}L AS request_id", "1L AS facility_id", "'2024-11-03T10:15:00' AS timestamp",
+            "5D AS power_consumption", "10D AS outdoor_temp", "0.5D AS occupancy",
+            f"timestamp_ntz'2024-11-03 {hour}:00:00' AS received_at").to(request)
+        row.coalesce(1).write.mode("append").parquet(str(tables / "reading_requests.parquet"))
+        time.sleep(0.05)
+    out = readings.run_reading_stream(spark, str(tables), out_dir=str(tmp_path / "out"), files_per_batch=1)
+    accepted = readings.read_batches(spark, f"{out}/accepted", readings.ACCEPTED)
+    assert sorted(r.request_id for r in accepted.collect()) == [1, 2, 3, 4]

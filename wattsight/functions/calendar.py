@@ -72,7 +72,6 @@ def temperature_band_label(order: Column) -> Column:
 def timestamp_text(ts: Column | str) -> Column:
     """A timestamp as 'yyyy-MM-dd HH:mm:ss', with '.ffffff' when it has a fraction."""
     t = _col(ts)
-    has_fraction = F.date_format(t, "SSSSSS") != F.lit("000000")
-    return F.when(t.isNull(), F.lit(None).cast("string")) \
-        .when(has_fraction, F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS")) \
-        .otherwise(F.date_format(t, "yyyy-MM-dd HH:mm:ss"))
+    # The cast keeps the wall-clock time as it is, whatever the session's zone.
+    text = t.cast("string")
+    return F.when(F.instr(text, ".") > 0, F.rpad(text, 26, "0")).otherwise(text)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # seconds and fraction, optional 'Z' or a +hh:mm / -hh:mm offset.  Nothing else,
 # not even surrounding spaces, is accepted.
 ISO_TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

@@ -2,26 +2,7 @@
 weights, persistence and evaluation."""
 
 
-def forest_memory_mb(spark) -> int:
-    """Memory for a forest's split statistics per task (``maxMemoryInMB``).
-
-    In local mode every task shares the driver's heap, so the budget is the
-    heap divided among the cores with headroom; on a cluster it is a share of
-    one executor's memory per core.  Kept between 32 and 1024 MB.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-        cores = max(1, sc.defaultParallelism)
-    else:
-        heap_mb = _size_mb(sc.getConf().get("spark.executor.memory", "1g"))
-        cores = max(1, int(sc.getConf().get("spark.executor.cores", "1")))
-    return int(max(32, min(1024, heap_mb // (4 * cores))))
-
-
-def _size_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text) / (1024 * 1024))
+# Memory for a forest's split statistics per task (``maxMemoryInMB``).  It decides how
+# many tree nodes are split together and thereby the trees, so it is one fixed value:
+# the same data and seed give the same model on any cluster.
+FOREST_MEMORY_MB = 128

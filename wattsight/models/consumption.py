@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.calendar import hour_of, is_weekend
 from wattsight.functions.rounding import round_half_even
-from wattsight.models import forest_memory_mb
+from wattsight.models import FOREST_MEMORY_MB
 from wattsight.models.splits import random_split
 
 FEATURES = ["hour", "outdoor_temp", "occupancy", "weekend"]
@@ -57,8 +57,7 @@ def train_consumption_model(energy: DataFrame, num_trees: int = NUM_TREES,
     one-row report of train/test sizes, held-out MAE and R^2."""
     data = random_split(consumption_features(energy), 0.2, SEED)
     train = data.where(~F.col("is_test"))
-    memory = forest_memory_mb(energy.sparkSession)
-    model = consumption_pipeline(num_trees, max_depth, memory).fit(train)
+    model = consumption_pipeline(num_trees, max_depth, FOREST_MEMORY_MB).fit(train)
     return model, held_out_report(model.transform(data))
 
 

@@ -3,10 +3,10 @@
 The small side is materialised first (a checkpoint in the shared folder), so
 its size is a counted fact rather than a planner estimate.  Up to
 ``BROADCAST_BYTES`` it is broadcast and the large side is never shuffled.
-Beyond that, the join is salted: every large-side row gets one of ``salts``
-salt values from a hash of its own columns, and each small-side row is repeated
-once per salt, so a key holding a third of all rows is spread over ``salts``
-tasks instead of one.
+Beyond that both sides are shuffled.  A caller whose keys may be hot names columns to
+salt by: every large-side row then gets one of ``salts`` values, and each small-side
+row is repeated once per salt, so a key holding a third of all rows is spread over
+``salts`` tasks instead of one.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (the large side is
     the one kept).
-    ``salt_from`` names large-side columns that spread a hot key (a row id).
+    ``salt_from`` names large-side columns that spread a hot key (a row id); without
+    it a small side beyond the limit is joined as it is.
     """
     work_dir(small.sparkSession)
     small = small.checkpoint(eager=True)

@@ -53,6 +53,16 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def state_dir(spark: SparkSession) -> str:
+    """The folder for models and stream progress, which later applications read again.
+
+    It is ``spark.checkpoint.dir`` itself; Spark gives every application a new folder
+    below it for checkpoints.  Without the setting it is the session's own folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{configured.rstrip('/')}/wattsight" if configured else work_dir(spark)
+
+
 def dataset_key(path: str) -> str:
     """A short stable name for a dataset folder, used to key derived files."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]

@@ -1,8 +1,7 @@
 """Streaming ingest of client-submitted meter readings.
 
-One stream over ``reading_requests`` drops redelivered copies (a copy repeats
-the original row, ``received_at`` included, so de-duplication within a
-watermark on ``received_at`` keeps the state bounded), validates each request,
+One stream over ``reading_requests`` drops redelivered copies by their request id,
+however late they or their originals arrive, validates each request,
 quarantines the rejected ones with a reason, numbers the accepted ones above
 every stored ``record_id`` in arrival order and appends them to the readings
 table.  Per micro-batch it also writes the z-score flags against the stored
@@ -22,14 +21,13 @@ from wattsight.operators.energy import facility_power_stats
 from wattsight.operators.joins import join_small
 from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import ENERGY_USAGE, READING_REQUESTS
-from wattsight.session import dataset_key, work_dir
+from wattsight.session import dataset_key, state_dir
 from wattsight.sources.tables import read_table, table_path
 from wattsight.sources.storage import batch_paths, write_once
 from wattsight.streaming.common import (appended_rows, id_baseline, ids_before, read_batches,
                                         read_request_stream, record_ledger,
                                         run_until_caught_up, write_batch)
 
-REDELIVERY_WINDOW = "1 hour"
 LATE_AFTER_WINDOW = "2 hours"
 
 ACCEPTED = StructType([
@@ -53,7 +51,7 @@ HOURLY_PARTS = StructType([
 
 def reading_stream_dir(spark: SparkSession, tables_dir: str) -> str:
     """Default folder of the stream's checkpoint and outputs for a dataset."""
-    return f"{work_dir(spark)}/reading_stream/{dataset_key(tables_dir)}"
+    return f"{state_dir(spark)}/reading_stream/{dataset_key(tables_dir)}"
 
 
 def z_flags(accepted: DataFrame, stats: DataFrame, threshold: float = 2.0) -> DataFrame:
@@ -76,7 +74,8 @@ def hourly_parts(accepted: DataFrame) -> DataFrame:
     lateness depends only on its own two times, so partial counts of separate
     micro-batches add up to the same totals however the stream is batched.
     """
-    start = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz")
+    # Plain subtraction keeps wall-clock hours; truncating would go by the session's zone.
+    start = F.expr("timestamp - make_dt_interval(0, 0, minute(timestamp), extract(SECOND FROM timestamp))")
     late = F.col("received_at") > start + F.expr(f"INTERVAL 1 HOUR + INTERVAL {LATE_AFTER_WINDOW}")
     rows = accepted.select("facility_id", start.alias("window_start"), "power_consumption",
                            late.alias("late"))
@@ -132,11 +131,9 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     stream = read_request_stream(spark, table_path(tables_dir, "reading_requests"),
                                  READING_REQUESTS, files_per_batch)
-    # Watermarks need a zoned timestamp; the arrival time is read in the session zone.
-    deduped = (stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-               .withWatermark("_arrival", REDELIVERY_WINDOW)
-               .dropDuplicatesWithinWatermark(["request_id"])
-               .drop("_arrival"))
+    # Ids are remembered for good, spread over the state partitions: a request may arrive
+    # at any time after newer ones, and its copy at any time after it.
+    deduped = stream.dropDuplicates(["request_id"])
     run_until_caught_up(deduped, f"{out}/checkpoint", process, every)
     return out
 

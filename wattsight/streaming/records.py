@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wattsight.operators import changes
 from wattsight.operators.ordinals import assign_dense_ids
 from wattsight.schemas import MAINTENANCE_RECORDS, RECORD_REQUESTS
-from wattsight.session import dataset_key, work_dir
+from wattsight.session import dataset_key, state_dir
 from wattsight.sources.tables import read_table, table_path
 from wattsight.streaming.common import (id_baseline, ids_before, read_batches,
                                         read_request_stream, record_ledger,
@@ -32,7 +32,7 @@ REJECTED = StructType([
 
 def record_stream_dir(spark: SparkSession, tables_dir: str) -> str:
     """Default folder of the stream's checkpoint and outputs for a dataset."""
-    return f"{work_dir(spark)}/record_stream/{dataset_key(tables_dir)}"
+    return f"{state_dir(spark)}/record_stream/{dataset_key(tables_dir)}"
 
 
 def run_record_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
