@@ -21,6 +21,7 @@ from wattsight.llm.texts import (as_array, fold, hash_strings, labelled_sample,
                                  split_words, sum_by_text)
 
 WORD_BUCKETS = 2048
+STATISTICS = 10
 FACTORS = 8
 TRAINING_ROWS = 8000
 ROWS_AT_ONCE = 512
@@ -52,7 +53,7 @@ class QualityModel:
 
     def inputs(self, words: np.ndarray, statistics: np.ndarray) -> np.ndarray:
         standard = np.clip((statistics - self.center) / self.scale, -4, 4)
-        return np.hstack([words, standard]).astype(np.float32)
+        return np.hstack([words, standard.astype(np.float32)])
 
     def margin(self, x: np.ndarray) -> np.ndarray:
         crossed = x @ self.factors
@@ -153,12 +154,16 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS
 
     # The sample is bounded by max_rows, so it may be sent to every task.
     rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .mapInArrow(featurise, "doc_id long, label int, x binary").toPandas())
-    rows = rows.sort_values(["doc_id", "x"], kind="stable").iloc[:max_rows]
-    width = WORD_BUCKETS + 10
-    x = np.frombuffer(b"".join(rows["x"]), dtype=np.float32).reshape(-1, width)
+            .mapInArrow(featurise, "doc_id long, label int, x binary").toArrow())
+    if not rows.num_rows:
+        return fit(np.zeros((0, WORD_BUCKETS), np.float32), np.zeros((0, STATISTICS)), np.zeros(0, np.float32))
+    # All rows' features lie in one buffer, which is read in place.
+    order = np.argsort(rows.column("doc_id").to_numpy(), kind="stable")[:max_rows]
+    width = WORD_BUCKETS + STATISTICS
+    data = np.frombuffer(as_array(rows.column("x")).buffers()[2], dtype=np.float32, count=rows.num_rows * width)
+    x = data.reshape(-1, width)[order]
     return fit(x[:, :WORD_BUCKETS], x[:, WORD_BUCKETS:].astype(np.float64),
-               rows["label"].to_numpy(dtype=np.float32))
+               rows.column("label").to_numpy()[order].astype(np.float32))
 
 
 def quality_score(model: QualityModel) -> Callable[[str], Column]:
