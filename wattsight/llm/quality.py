@@ -95,18 +95,26 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             sums[5][rows] / some[rows], np.log(some[rows] / lines[rows]),
             (distinct + 1) / (np.minimum(count[rows], WORD_BUCKETS) + 1),
             (seen.max(axis=1) + 1) / (count[rows] + 1)])
-        yield present / np.sqrt(np.maximum(distinct, 1))[:, None], statistics
+        yield _unit(present), statistics
 
 
-def fit(words: np.ndarray, statistics: np.ndarray, labels: np.ndarray, epochs: int = 15,
+def _unit(present: np.ndarray) -> np.ndarray:
+    """Rows of zeros and ones, each scaled to length one."""
+    return present / np.sqrt(np.maximum(present.sum(axis=1), 1))[:, None]
+
+
+def fit(buckets: np.ndarray, statistics: np.ndarray, labels: np.ndarray, epochs: int = 15,
         rate: float = 0.01, decay: float = 1e-5, seed: int = 7) -> QualityModel:
     """Fit by stochastic gradient steps on the logistic loss.
 
+    ``buckets`` has one bit for each word bucket, eight to a byte, and is unpacked for
+    the rows of one step at a time.
+
     With no rows, or a single label, the model gives every text that label's
     share (one half without rows).
     """
     random = np.random.default_rng(seed)
-    width = words.shape[1] + statistics.shape[1]
+    width = WORD_BUCKETS + STATISTICS
     share = (labels.sum() + 1) / (len(labels) + 2)
     model = QualityModel(statistics.mean(axis=0) if len(labels) else np.zeros(statistics.shape[1]),
                          statistics.std(axis=0) + 1e-6 if len(labels) else np.ones(statistics.shape[1]),
@@ -115,13 +123,13 @@ def fit(words: np.ndarray, statistics: np.ndarray, labels: np.ndarray, epochs: i
     if len(np.unique(labels)) < 2:
         return model
     model.factors = random.normal(0, 0.02, (width, FACTORS)).astype(np.float32)
-    inputs = model.inputs(words, statistics)
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (model.weights, model.factors)]
     step = 0
     for _ in range(epochs):
         order = random.permutation(len(labels))
         for chosen in np.array_split(order, max(1, len(order) // 128)):
-            x, step = inputs[chosen], step + 1
+            words = _unit(np.unpackbits(buckets[chosen], axis=1).astype(np.float32))
+            x, step = model.inputs(words, statistics[chosen]), step + 1
             error = 1 / (1 + np.exp(-np.clip(model.margin(x), -30, 30))) - labels[chosen]
             error = (error / len(chosen)).astype(np.float32)
             pairs = x.T @ (error[:, None] * (x @ model.factors))
@@ -146,23 +154,20 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS
         for part in slices(batches):
             row = 0
             for words, statistics in features(as_array(part.column("text"))):
-                both = np.hstack([words, statistics]).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").slice(row, len(both)), part.column("label").slice(row, len(both)),
-                     pa.array([r.tobytes() for r in both], pa.binary())], ["doc_id", "label", "x"])
-                row += len(both)
+                    [part.column("doc_id").slice(row, len(words)), part.column("label").slice(row, len(words)),
+                     pa.array([r.tobytes() for r in np.packbits(words > 0, axis=1)], pa.binary()),
+                     pa.array([r.tobytes() for r in statistics], pa.binary())],
+                    ["doc_id", "label", "buckets", "statistics"])
+                row += len(words)
 
     # The sample is bounded by max_rows, so it may be sent to every task.
     rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .mapInArrow(featurise, "doc_id long, label int, x binary").toArrow())
-    if not rows.num_rows:
-        return fit(np.zeros((0, WORD_BUCKETS), np.float32), np.zeros((0, STATISTICS)), np.zeros(0, np.float32))
-    # All rows' features lie in one buffer, which is read in place.
+            .mapInArrow(featurise, "doc_id long, label int, buckets binary, statistics binary").toArrow())
     order = np.argsort(rows.column("doc_id").to_numpy(), kind="stable")[:max_rows]
-    width = WORD_BUCKETS + STATISTICS
-    data = np.frombuffer(as_array(rows.column("x")).buffers()[2], dtype=np.float32, count=rows.num_rows * width)
-    x = data.reshape(-1, width)[order]
-    return fit(x[:, :WORD_BUCKETS], x[:, WORD_BUCKETS:].astype(np.float64),
+    buckets = np.frombuffer(b"".join(rows.column("buckets").to_pylist()), dtype=np.uint8)
+    statistics = np.frombuffer(b"".join(rows.column("statistics").to_pylist()), dtype=np.float64)
+    return fit(buckets.reshape(-1, WORD_BUCKETS // 8)[order], statistics.reshape(-1, STATISTICS)[order],
                rows.column("label").to_numpy()[order].astype(np.float32))
 
 
