@@ -18,7 +18,7 @@ def saved(frame: DataFrame) -> DataFrame:
 def _followed(steps: DataFrame) -> DataFrame:
     """Each node's step, taken twice."""
     onward = steps.select(F.col("node").alias("up"), F.col("up").alias("next"))
-    return steps.join(onward, "up").select("node", F.col("next").alias("up"))
+    return steps.join(onward.hint("merge"), "up").select("node", F.col("next").alias("up"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,21 +28,25 @@ def components(links: DataFrame) -> DataFrame:
     Each pass moves every node to the first of its neighbours in the order of a hash, up
     to four steps on, and keeps only the links between nodes that have not met.  The
     order is as good as random, so chains shrink as quickly as other graphs.  Rows with
-    a null end are ignored.
+    a null end are ignored.  Joins are merged, not broadcast: with a few of them in each
+    pass, broadcasts would pile up in the driver's memory.
     """
     links = links.where("a IS NOT NULL AND b IS NOT NULL")
     both = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
-    roots = both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
-    open_ = both.where("a <> b")
+    open_, passes = both.where("a <> b"), []
     while not open_.isEmpty():
         first = open_.groupBy(F.col("a").alias("node")).agg(F.min_by("b", F.xxhash64("b")).alias("first"))
         onward = F.xxhash64("first") < F.xxhash64("node")
-        steps = saved(first.select("node", F.when(onward, F.col("first")).otherwise(F.col("node")).alias("up")))
+        steps = first.select("node", F.when(onward, F.col("first")).otherwise(F.col("node")).alias("up"))
         steps = saved(_followed(_followed(steps)))
-        roots = saved(roots.join(steps.withColumnRenamed("node", "root"), "root", "left")
-                      .select("node", F.coalesce("up", "root").alias("root")))
+        passes.append(steps)
         left, right = steps.toDF("a", "up_a"), steps.toDF("b", "up_b")
-        open_ = saved(open_.join(left, "a").join(right, "b").where("up_a <> up_b")
+        open_ = saved(open_.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where("up_a <> up_b")
                       .select(F.col("up_a").alias("a"), F.col("up_b").alias("b")).distinct())
+    roots = both.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()
+    for steps in passes:
+        roots = roots.join(steps.toDF("root", "up").hint("merge"), "root", "left").select(
+            "node", F.coalesce("up", "root").alias("root"))
+    roots = saved(roots)
     least = roots.groupBy("root").agg(F.min("node").alias("least"))
-    return roots.join(least, "root").select("node", F.col("least").alias("root"))
+    return roots.join(least.hint("merge"), "root").select("node", F.col("least").alias("root"))

@@ -119,20 +119,20 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     bands = sets.select("node", F.posexplode(F.array(*_BANDS)).alias("band", "key"))
     common = (bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("key"))
-    sharing = (bands.join(common, "key", "left_semi").groupBy("node")
+    sharing = (bands.join(common.hint("merge"), "key", "left_semi").groupBy("node")
                .agg(F.min("band").alias("first"), F.max("band").alias("last"))
                .where((F.col("first") < LEFT) & (F.col("last") >= LEFT)).select("node"))
-    sharing = saved(sets.join(sharing, "node", "left_semi").select("node", *_BANDS))
+    sharing = saved(sets.join(sharing.hint("merge"), "node", "left_semi").select("node", *_BANDS))
     tables = F.array(*[F.xxhash64(left, right) for left in _BANDS[:LEFT] for right in _BANDS[LEFT:]])
     keys = sharing.select("node", F.explode(tables).alias("key"))
     leaders = saved(keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                     .where("leader < last").select("key", "leader"))
-    pairs = (keys.join(leaders, "key").where("node <> leader")
+    pairs = (keys.join(leaders.hint("merge"), "key").where("node <> leader")
              .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     one = sharing.select(F.col("node").alias("a"), *[F.col(b).alias(f"a_{b}") for b in _BANDS])
     other = sharing.select(F.col("node").alias("b"), *[F.col(b).alias(f"b_{b}") for b in _BANDS])
     shared = sum((F.col(f"a_{b}") == F.col(f"b_{b}")).cast("int") for b in _BANDS)
-    return pairs.join(one, "a").join(other, "b").where(shared >= SHARED_BANDS).select("a", "b")
+    return pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b").where(shared >= SHARED_BANDS).select("a", "b")
 
 
 def _link_block(percent: int) -> Callable[[tuple, pa.Table], pa.Table]:
@@ -175,7 +175,7 @@ def confirmed_links(documents: DataFrame, sets: DataFrame, groups: DataFrame,
     members = groups.join(sets.select("node", "doc_id", "n_shingles"), "node")
     blocks = members.groupBy("root").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(saved(blocks), "root").select(
+    members = members.join(saved(blocks).hint("merge"), "root").select(
         "doc_id", "node", "root", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
 
@@ -220,11 +220,11 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
         *[F.min(b).alias(b) for b in _BANDS]))
     groups = components(candidate_links(sets))
     roots = components(confirmed_links(documents, sets, groups, percent))
-    rooted = sets.select("node", "doc_id").join(roots, "node", "left").select(
+    rooted = sets.select("node", "doc_id").join(roots.hint("merge"), "node", "left").select(
         "node", "doc_id", F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    known = saved(rooted.join(least, "root").select("node", "component_id"))
-    found = signed.select("doc_id", "n_shingles", "node").join(known, "node", "left")
+    known = saved(rooted.join(least.hint("merge"), "root").select("node", "component_id"))
+    found = signed.select("doc_id", "n_shingles", "node").join(known.hint("merge"), "node", "left")
     component = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         (F.col("doc_id") == component).alias("kept"))
