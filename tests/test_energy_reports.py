@@ -9,6 +9,7 @@ from wattsight.plans import energy_jobs as jobs
 from wattsight.plans import energy_sql as sql
 
 CASES = [
+    ("meter_outages", sql.METER_OUTAGES_SQL),
     ("energy_summary", sql.ENERGY_SUMMARY_SQL),
     ("hourly_profile", sql.HOURLY_PROFILE_SQL),
     ("weekend_profile", sql.WEEKEND_PROFILE_SQL),

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wattsight.operators import ingest
-from wattsight.plans import reports
+from wattsight.plans import facility_jobs, reports
 from wattsight.sources.sinks import load_if_empty
 from wattsight.sources.tables import SENSOR_CSV_HEADERS, read_sensor_csv, read_table
 
@@ -46,11 +45,38 @@ def test_seed_assets_per_facility(spark):
 
 def test_energy_reports_refresh(spark, tmp_path):
     out = str(tmp_path / "reports")
-    names = reports.refresh_energy_reports(spark, data_dir("sf0.001"), out)
-    for name in names:
-        assert os.path.isdir(os.path.join(out, name))
-    summary = spark.read.parquet(os.path.join(out, "energy_summary"))
-    assert summary.count() > 0
+    listed = {r["report"]: r for r in reports.refresh_energy_reports(spark, data_dir("sf0.001"), out).collect()}
+    assert set(listed) == set(reports.ENERGY_REPORTS)
+    energy = reports.latest_report(spark, out, "changed_energy_usage")
+    assert {r["readings"] for r in listed.values()} == {energy.count()}
+    assert energy.count() == energy.select("record_id").distinct().count()
+    for name in ("energy_summary", "hourly_profile"):
+        written = reports.latest_report(spark, out, name)
+        assert written.count() == listed[name]["rows_written"] > 0
+        assert sorted(written.collect()) == sorted(reports.ENERGY_REPORTS[name](energy).collect())
+
+
+def test_load_fills_an_empty_table_stored_as_one_file(spark, tmp_path):
+    stored = read_table(spark, data_dir("sf0.001"), "facilities")
+    pq.write_table(stored.limit(0).toArrow(), tmp_path / "facilities.parquet")
+    target = str(tmp_path / "facilities.parquet")
+    assert load_if_empty(stored, target) is True
+    assert load_if_empty(stored, target) is False
+    assert sorted(read_table(spark, str(tmp_path), "facilities").collect()) == sorted(stored.collect())
+
+
+def test_onboarding_equips_new_sites_once(spark, tmp_path):
+    known = spark.createDataFrame([(1, "North")], "facility_id long, facility_name string")
+    known.write.parquet(str(tmp_path / "facilities.parquet"))
+    spark.createDataFrame([(7, 1, 1)], "asset_id long, facility_id long, x int").drop("x") \
+        .write.parquet(str(tmp_path / "assets.parquet"))
+    spark.createDataFrame([(1,), (4,), (4,)], "facility_id long") \
+        .write.parquet(str(tmp_path / "energy_workbooks.parquet"))
+    for _ in range(2):
+        added = facility_jobs.site_onboarding(spark, str(tmp_path), str(tmp_path)).collect()
+        assert sorted((r["asset_id"], r["facility_id"]) for r in added) == [(i, 4) for i in range(8, 13)]
+        assert read_table(spark, str(tmp_path), "facilities").count() == 2
+        assert read_table(spark, str(tmp_path), "assets").count() == 6
 
 
 def test_interrupted_load_counts_as_empty(spark, tmp_path):

@@ -74,6 +74,21 @@ def held_out_report(pred: DataFrame) -> DataFrame:
                       round_half_even(r2, 3).alias("r2"))
 
 
+def score_readings(model: PipelineModel, readings: DataFrame) -> DataFrame:
+    """Each reading's expected consumption and how far the actual one lies above it.
+
+    The expectation is null when the temperature or occupancy is missing.
+    """
+    rows = readings.select("record_id", "facility_id", "power_consumption", "outdoor_temp", "occupancy",
+                           hour_of("timestamp").alias("hour"),
+                           is_weekend("timestamp").cast("int").alias("weekend"))
+    complete = F.col("outdoor_temp").isNotNull() & F.col("occupancy").isNotNull()
+    expected = F.when(complete, F.col("prediction"))
+    return model.transform(rows).select(
+        "record_id", "facility_id", expected.alias("expected_consumption"),
+        (F.col("power_consumption") - expected).alias("excess_consumption"))
+
+
 def predict_consumption(model: PipelineModel, scenarios: DataFrame) -> DataFrame:
     """Predicted consumption (2 dp) per scenario; NULL when a feature is NULL."""
     rows = scenarios.select("scenario_id", "hour", "outdoor_temp", "occupancy",

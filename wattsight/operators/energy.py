@@ -419,6 +419,26 @@ def scatter_sample(energy: DataFrame, n: int = 500, seed: int = 42) -> DataFrame
     return chosen.select("facility_id", "record_id", "outdoor_temp", POWER)
 
 
+def meter_outages(energy: DataFrame) -> DataFrame:
+    """Unbroken runs of quarter hours in which a facility's meter delivered no value.
+
+    Readings are first reduced to the distinct quarter hours they cover, so the ordered
+    pass over a facility grows with the time it was metered, not with its readings.
+    """
+    minute, second = F.expr("minute(timestamp) % 15"), F.expr("extract(SECOND FROM timestamp)")
+    quarter = F.col("timestamp") - F.make_dt_interval(F.lit(0), F.lit(0), minute, second)
+    covered = (energy.where(F.col(POWER).isNotNull() & ~F.isnan(POWER))
+               .select("facility_id", quarter.alias("quarter")).distinct())
+    following = F.lead("quarter").over(Window.partitionBy("facility_id").orderBy("quarter"))
+    step = F.expr("INTERVAL 15 MINUTES")
+    runs = covered.withColumn("outage_end", following).withColumn("gap", F.expr("outage_end - quarter"))
+    missing = F.expr("extract(DAY FROM gap) * 96 + extract(HOUR FROM gap) * 4 "
+                     "+ extract(MINUTE FROM gap) div 15 - 1").cast("long")
+    return runs.where(F.col("gap") > step).select(
+        "facility_id", (F.col("quarter") + step).alias("outage_start"), "outage_end",
+        missing.alias("missing_intervals"))
+
+
 def energy_quality_audit(energy: DataFrame) -> DataFrame:
     """Missing values per measure, repeated timestamps and off-grid readings.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsight.plans import energy_jobs, ingest_jobs, maintenance_jobs, model_jobs
+from wattsight.plans import energy_jobs, facility_jobs, ingest_jobs, maintenance_jobs, model_jobs, reports
 from wattsight.streaming import readings, records
 
 
@@ -27,10 +27,10 @@ def _public(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Name -> job of ``(spark, tables_dir)`` for all report, load and model jobs."""
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (energy_jobs, maintenance_jobs, ingest_jobs):
+    for module in (energy_jobs, facility_jobs, maintenance_jobs, ingest_jobs, reports):
         found.update(_public(module))
     for name in ("consumption_model_training", "failure_model_training", "failure_scoring",
-                 "predict_consumption", "predict_failure_scenarios", "stratified_split",
+                 "consumption_scoring", "predict_consumption", "predict_failure_scenarios", "stratified_split",
                  "balanced_class_weights", "feature_importance", "model_asset_health",
                  "model_maintenance_alerts", "model_maintenance_recommendations"):
         found[name] = getattr(model_jobs, name)

@@ -18,6 +18,11 @@ def energy_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.energy_summary(_energy(spark, tables_dir))
 
 
+def meter_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time without a consumption value per facility."""
+    return ops.meter_outages(_energy(spark, tables_dir))
+
+
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean consumption per facility and hour of day."""
     return ops.hourly_profile(_energy(spark, tables_dir))

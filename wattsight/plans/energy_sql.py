@@ -348,3 +348,14 @@ SELECT facility_id,
        rule_no, code, subject, value, baseline
 FROM u
 """
+
+METER_OUTAGES_SQL = """
+WITH covered AS (
+  SELECT DISTINCT facility_id, time_bucket(INTERVAL 15 MINUTES, timestamp) AS quarter
+  FROM energy_usage WHERE power_consumption IS NOT NULL AND NOT isnan(power_consumption)),
+runs AS (
+  SELECT *, lead(quarter) OVER (PARTITION BY facility_id ORDER BY quarter) AS following FROM covered)
+SELECT facility_id, quarter + INTERVAL 15 MINUTES AS outage_start, following AS outage_end,
+  date_diff('minute', quarter, following) // 15 - 1 AS missing_intervals
+FROM runs WHERE following > quarter + INTERVAL 15 MINUTES
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattsight.operators import changes, ingest
 from wattsight.session import dataset_key, work_dir
-from wattsight.sources.sinks import has_rows, load_if_empty, write_csv, write_table
+from wattsight.sources.sinks import append_rows, has_rows, load_if_empty, write_csv, write_table
 from wattsight.sources.storage import new_stamp
 from wattsight.sources.tables import read_table, table_path
 from wattsight.sources.workbooks import read_energy_workbooks
@@ -44,7 +44,7 @@ def energy_workbook_load(spark: SparkSession, tables_dir: str, target_dir: str |
         facilities = read_table(spark, target_dir, "facilities")
         new = ingest.missing_facilities(facilities, batch)
         if not new.isEmpty():
-            new.write.mode("append").parquet(table_path(target_dir, "facilities"))
+            append_rows(new, table_path(target_dir, "facilities"))
         load_if_empty(batch, target)
     return batch
 
@@ -118,6 +118,6 @@ def load_workbook_files(spark: SparkSession, upload_dir: str, target_dir: str,
         else:
             new = ingest.missing_facilities(batch.limit(0).select("facility_id"), batch)
         if not new.isEmpty():
-            new.write.mode("append").parquet(facilities_path)
+            append_rows(new, facilities_path)
         load_if_empty(batch, target)
     return batch

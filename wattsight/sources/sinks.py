@@ -4,33 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsight.sources.tables import path_exists
-
-
-def _data_files(spark: SparkSession, path: str) -> list[str]:
-    """Visible files of a table location (a single file counts as itself)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isFile():
-        return [path]
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            found.append(name)
-    return found
+from wattsight.sources.files import children, is_file
+from wattsight.sources.storage import appended_folder, batch_paths, write_once
 
 
 def has_rows(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table at ``path`` exists and holds at least one row.
 
     A folder holding no data files, such as what a write stopped before its
-    commit leaves behind, counts as empty.
+    commit leaves behind, counts as empty.  Appended batches count too.
     """
-    if not path_exists(spark, path) or not _data_files(spark, path):
-        return False
-    return not spark.read.parquet(path).isEmpty()
+    stored = [path] if is_file(spark, path) or children(spark, path) else []
+    return any(not spark.read.parquet(p).isEmpty()
+               for p in stored + batch_paths(spark, appended_folder(path)))
+
+
+def append_rows(df: DataFrame, target: str) -> None:
+    """Append ``df`` to the table at ``target``, which may not exist yet.
+
+    A table that is one file cannot take more files; its rows go to the folder of
+    appended batches beside it, which ``read_table`` reads as well.
+    """
+    if is_file(df.sparkSession, target):
+        folder = appended_folder(target)
+        write_once(df, f"{folder}/batch=load-{len(children(df.sparkSession, folder))}")
+    else:
+        # Appending adds files and removes nothing, also when an earlier stopped
+        # write left an uncommitted folder behind.
+        df.write.mode("append").parquet(target)
 
 
 def load_if_empty(df: DataFrame, target: str) -> bool:
@@ -41,9 +42,7 @@ def load_if_empty(df: DataFrame, target: str) -> bool:
     """
     if has_rows(df.sparkSession, target):
         return False
-    # Appending adds files and removes nothing, also when an earlier stopped
-    # write left an uncommitted folder behind.
-    df.write.mode("append").parquet(target)
+    append_rows(df, target)
     return True
 
 

@@ -15,7 +15,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsight.sources.tables import is_complete, path_exists
+from wattsight.sources.files import children, is_complete
+
+
+def appended_folder(target: str) -> str:
+    """Where batches appended to the table at ``target`` lie: a folder beside it."""
+    return f"{target.rstrip('/').removesuffix('.parquet')}.appended"
 
 
 def new_stamp() -> str:
@@ -25,13 +30,7 @@ def new_stamp() -> str:
 
 
 def _children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    return sorted(f"{folder.rstrip('/')}/{n}" for n in names if n.startswith(prefix))
+    return [f"{folder.rstrip('/')}/{n}" for n in children(spark, folder) if n.startswith(prefix)]
 
 
 def attempts(spark: SparkSession, folder: str) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattsight.schemas import SENSOR_RAW, TABLES
+from wattsight.sources.storage import appended_folder, batch_paths
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -14,25 +15,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its explicit schema (no inference)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
-
+def appended_path(tables_dir: str, name: str) -> str:
+    """Folder of the batches appended to a stored table, beside the table itself.
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a location exists, asked through Hadoop's file system layer so
-    that the same call works for local, HDFS and object-store paths."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    A stream or load that is given this folder as its target makes its rows part of
+    the table, without touching the files already stored.
+    """
+    return appended_folder(table_path(tables_dir, name))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table written by Spark at ``path`` finished: its commit left a
-    ``_SUCCESS`` marker.  A write cut short by a lost driver leaves none, so
-    the writer runs again instead of trusting a partial folder."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one stored table with its explicit schema (no inference): the stored
+    files and every committed batch appended to them."""
+    added = batch_paths(spark, appended_path(tables_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name), *added)
 
 
 # Header names of the sensor CSV export and the column each one becomes.
@@ -46,17 +42,22 @@ SENSOR_CSV_HEADERS = [
 ]
 
 
-def read_sensor_csv(spark: SparkSession, path: str, facility_id: int) -> DataFrame:
+def read_sensor_csv(spark: SparkSession, path: str, facility_id: int | None = None) -> DataFrame:
     """Sensor CSV exports with a header row, read with an explicit schema.
 
-    Columns are matched by header name (``enforceSchema`` off), renamed to
-    snake case and stamped with the facility the files came from, giving the
-    ``sensor_raw`` layout.
+    A file whose headings differ from ``SENSOR_CSV_HEADERS`` fails the read, which names
+    it.  Columns are renamed to snake case, giving the ``sensor_raw`` layout.  The facility
+    is ``facility_id``, or without it the number in each file's ``facility_id=<n>`` folder.
+    Quotes inside a quoted field are doubled; text keeps its spaces, backslashes and line
+    breaks, and an empty field is null.
     """
-    csv_schema = StructType([StructField(header, SENSOR_RAW[name].dataType, True)
-                             for header, name in SENSOR_CSV_HEADERS])
-    raw = (spark.read.schema(csv_schema).option("header", True)
-           .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
-    renamed = raw.select(*[F.col(f"`{header}`").alias(name) for header, name in SENSOR_CSV_HEADERS])
-    return renamed.select(*[F.lit(facility_id).cast("long").alias(c) if c == "facility_id"
-                            else F.col(c) for c in SENSOR_RAW.fieldNames()])
+    fields = [StructField(header, SENSOR_RAW[name].dataType, True) for header, name in SENSOR_CSV_HEADERS]
+    if facility_id is None:
+        fields.append(SENSOR_RAW["facility_id"])
+    raw = (spark.read.schema(StructType(fields)).option("header", True)
+           .option("enforceSchema", False).option("mode", "FAILFAST")
+           .option("multiLine", True).option("escape", '"').csv(path))
+    facility = F.col("facility_id") if facility_id is None else F.lit(facility_id).cast("long")
+    renamed = raw.select(facility.alias("facility_id"), *[
+        F.col(f"`{header}`").alias(name) for header, name in SENSOR_CSV_HEADERS])
+    return renamed.select(*SENSOR_RAW.fieldNames())

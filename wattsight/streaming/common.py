@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsight.sources.storage import batch_paths, write_once
+from wattsight.sources.files import is_file
+from wattsight.sources.storage import batch_paths, first_attempt, write_once
 
 
 def read_request_stream(spark: SparkSession, path: str, schema: StructType,
@@ -30,14 +29,6 @@ def read_request_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file rather than a folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
     """Write one micro-batch's rows under ``folder/batch=<id>`` and return the
     path to read them from.  A replayed batch finds its committed output and
@@ -53,23 +44,20 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(*paths)
 
 
-def _batch_id(path: str) -> int:
-    return int(re.search(r"batch=(\d+)", path).group(1))
-
-
 def ids_before(spark: SparkSession, ledger: str, batch_id: int) -> int:
-    """How many ids the batches before ``batch_id`` assigned, from the ledger."""
-    paths = [p for p in batch_paths(spark, ledger) if _batch_id(p) < batch_id]
-    if not paths:
-        return 0
-    row = spark.read.parquet(*paths).agg(F.coalesce(F.sum("assigned"), F.lit(0)).alias("n"))
-    return int(row.first()["n"])
+    """How many ids the batches before ``batch_id`` assigned.
+
+    Batches are numbered without gaps and each ledger entry holds the running total, so
+    only the entry before is read, however long the stream has been running.
+    """
+    before = first_attempt(spark, f"{ledger}/batch={batch_id - 1}")
+    return int(spark.read.parquet(before).first()["total"]) if before else 0
 
 
-def record_ledger(spark: SparkSession, ledger: str, batch_id: int, assigned: int) -> None:
-    """Note how many ids a batch assigned (kept as is if the batch is replayed)."""
-    write_once(spark.createDataFrame([(assigned,)], "assigned long"),
-               f"{ledger}/batch={batch_id}")
+def record_ledger(spark: SparkSession, ledger: str, batch_id: int, total: int) -> None:
+    """Note how many ids were assigned up to and including this batch (kept as is if
+    the batch is replayed)."""
+    write_once(spark.createDataFrame([(total,)], "total long"), f"{ledger}/batch={batch_id}")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,

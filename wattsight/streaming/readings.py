@@ -92,7 +92,8 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Run (or resume) the reading stream until it has caught up; returns its folder.
 
     Accepted readings are appended to ``target_dir`` (default ``<out>/energy_usage``)
-    as one committed folder per micro-batch; ``appended_readings`` reads them.
+    as one committed folder per micro-batch; ``appended_readings`` reads them.  With
+    ``sources.tables.appended_path`` as the target they become part of the stored table.
     With ``every`` (a trigger interval) the stream keeps running in the
     background instead; ``spark.streams`` lists it.
     """
@@ -118,16 +119,16 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     def _process(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = changes.validate_reading_requests(batch)
         write_batch(rejected, f"{out}/rejected", batch_id)
-        start = base + ids_before(spark, ledger, batch_id) + 1
+        before = ids_before(spark, ledger, batch_id)
         numbered = assign_dense_ids(accepted, [F.col("received_at"), F.col("request_id")],
-                                    "record_id", start=start)
+                                    "record_id", start=base + before + 1)
         done = spark.read.parquet(write_batch(numbered.select(*ACCEPTED.fieldNames()),
                                               f"{out}/accepted", batch_id))
         write_batch(done.select("record_id", "facility_id", "timestamp", "power_consumption",
                                 "outdoor_temp", "occupancy"), target, batch_id)
         write_batch(z_flags(done, stats, threshold), f"{out}/flags", batch_id)
         write_batch(hourly_parts(done), f"{out}/hourly", batch_id)
-        record_ledger(spark, ledger, batch_id, done.count())
+        record_ledger(spark, ledger, batch_id, before + done.count())
 
     stream = read_request_stream(spark, table_path(tables_dir, "reading_requests"),
                                  READING_REQUESTS, files_per_batch)

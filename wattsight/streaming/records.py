@@ -57,13 +57,13 @@ def run_record_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     def _process(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = changes.validate_record_requests(batch, assets)
         write_batch(rejected, f"{out}/rejected", batch_id)
-        start = base + ids_before(spark, ledger, batch_id) + 1
+        before = ids_before(spark, ledger, batch_id)
         numbered = assign_dense_ids(accepted, [F.col("received_at"), F.col("request_id")],
-                                    "record_id", start=start)
+                                    "record_id", start=base + before + 1)
         done = spark.read.parquet(write_batch(numbered.select(*ACCEPTED.fieldNames()),
                                               f"{out}/accepted", batch_id))
         write_batch(done.select(*MAINTENANCE_RECORDS.fieldNames()), target, batch_id)
-        record_ledger(spark, ledger, batch_id, done.count())
+        record_ledger(spark, ledger, batch_id, before + done.count())
 
     stream = read_request_stream(spark, table_path(tables_dir, "record_requests"),
                                  RECORD_REQUESTS)
