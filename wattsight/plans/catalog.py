@@ -27,13 +27,14 @@ def _public(module) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Name -> job of ``(spark, tables_dir)`` for all report, load and model jobs."""
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (energy_jobs, facility_jobs, maintenance_jobs, ingest_jobs, reports):
+    for module in (energy_jobs, facility_jobs, maintenance_jobs, ingest_jobs):
         found.update(_public(module))
     for name in ("consumption_model_training", "failure_model_training", "failure_scoring",
                  "consumption_scoring", "predict_consumption", "predict_failure_scenarios", "stratified_split",
                  "balanced_class_weights", "feature_importance", "model_asset_health",
                  "model_maintenance_alerts", "model_maintenance_recommendations"):
         found[name] = getattr(model_jobs, name)
+    found["refresh_energy_reports"] = reports.refresh_energy_reports
     for name in ("reading_stream_ingest", "rejected_reading_requests", "streaming_anomaly_flags",
                  "streaming_hourly_consumption"):
         found[name] = getattr(readings, name)
