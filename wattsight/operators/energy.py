@@ -22,6 +22,8 @@ from wattsight.functions.sampling import seeded_key
 from wattsight.operators.joins import join_small
 
 POWER = "power_consumption"
+# Groups of input splits whose sample candidates are narrowed down separately.
+SAMPLE_GROUPS = 1024
 
 
 def _power() -> Column:
@@ -411,11 +413,18 @@ def recent_energy_readings(energy: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def scatter_sample(energy: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
-    """Exactly min(n, readings) readings per facility, chosen by a seeded hash."""
-    order = Window.partitionBy("facility_id").orderBy(
-        seeded_key(seed, "record_id"), F.col("record_id"))
-    chosen = (energy.withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= n))
+    """Exactly min(n, readings) readings per facility, chosen by a seeded hash.
+
+    Candidates are narrowed down per group of input splits first, so that a facility
+    found in every split does not send all of its candidates to one task.
+    """
+    chosen = energy.select("facility_id", "record_id", "outdoor_temp", POWER,
+                           seeded_key(seed, "record_id").alias("_key"),
+                           (F.spark_partition_id() % SAMPLE_GROUPS).alias("_group"))
+    for keys in (["facility_id", "_group"], ["facility_id"]):
+        order = Window.partitionBy(*keys).orderBy("_key", "record_id")
+        chosen = (chosen.withColumn("_rank", F.row_number().over(order))
+                  .where(F.col("_rank") <= n).drop("_rank"))
     return chosen.select("facility_id", "record_id", "outdoor_temp", POWER)
 
 
