@@ -196,6 +196,17 @@ def test_likelihoods_add_up_and_match_counts(spark, documents):
     assert offsets.tolist() == [0, 3, 4] and bytes(data) == b"ab\0\0"
 
 
+def test_likelihood_keeps_what_it_learnt_from_a_text_when_more_texts_come(spark, monkeypatch):
+    # Made-up letters without any order: nearly every five-letter context occurs once.
+    pick = random.Random(5)
+    rows = [(i, "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=20_000))) for i in range(31)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(language_model, "SHARED_CONTEXTS", 5000)
+    scored = language_model.score_texts(texts.where("doc_id IN (0, 30)"), texts.where("doc_id < 30")).collect()
+    bits = {r.doc_id: r.bits_per_byte for r in scored}
+    assert bits[0] < 1 and bits[30] > 4
+
+
 def test_neighbours_against_all_pairs(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 8))
     vectors[700:1200] = vectors[3]
