@@ -115,7 +115,8 @@ def test_secrets_of_known_and_inferred_forms(spark):
     pick = random.Random(3)
     keys = ["".join(pick.choices("0123456789abcdef", k=20)) for _ in range(300)]
     texts = [f"so password={key} é" for key in keys[:-1]] + [f"é see {keys[-1]} here", None, "", "token=abc api-key: 'ABCDEFG1'",
-                                                           "AKIA" + "B7" * 8 + " mail hsr.29@mail5.example.com 4041894974608795"]
+                                                           "AKIA" + "B7" * 8 + " mail hsr.29@mail5.example.com 4041894974608795",
+                                                           f"It is {keys[-1]}. client_key={keys[-1]}, a file_name.2024.tar.gz"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     automata = secrets.infer_formats(docs)
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in secrets.find_secrets(docs, automata).collect()}
@@ -123,6 +124,8 @@ def test_secrets_of_known_and_inferred_forms(spark):
     assert found[299] == [("format", 6, 26)]
     assert found[300] == found[301] == found[302] == []
     assert found[303] == [("access", 0, 20)]
+    assert found[304] == [("format", 6, 26), ("format", 39, 59)]
+    assert [m[0] for m in secrets.CANDIDATE.finditer("see Ab1.Cd2-Ef3.Gh4-Ij5. No")] == ["Ab1.Cd2-Ef3.Gh4-Ij5"]
     clean = {r.doc_id: r.text for r in secrets.redact(docs, automata).collect()}
     assert clean[0] == f"so {secrets.REPLACEMENT} é" and clean[300] is None
     assert secrets.find_secrets(empty(spark), secrets.infer_formats(empty(spark))).count() == 0

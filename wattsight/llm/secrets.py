@@ -28,11 +28,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ["assign", "access", "hex", "format"]
 ASSIGN_LETTERS = 6
 # A string that may be a secret of another form: both letters and digits, 16 or more.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])"
-                       r"[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=.@-])")
+# It may have dots inside and follow a name and "="; dots after it end a sentence.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?<![A-Za-z0-9+/_-]\.)(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])"
+                       r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+=*+(?![A-Za-z0-9+/_-])")
+CANDIDATE_LETTERS = 16
 # Cheap tests that a text must pass to be worth an exact search.
 _MAY_ASSIGN = r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]"
-_MAY_HOLD = r"[0-9][A-Za-z0-9+/_=-]{7}|[A-Za-z0-9+/_=-]{7}[0-9]|AKIA[A-Z]{16}|[a-f]{24}"
+_MAY_HOLD = r"[0-9][A-Za-z0-9+/_.=-]{7}|[A-Za-z0-9+/_.=-]{7}[0-9]|AKIA[A-Z]{16}|[a-f]{24}"
 EXAMPLES = 400
 REPLACEMENT = "[secret]"
 
@@ -63,7 +65,7 @@ def scan(text: str, automata: dict[str, Automaton]) -> list[dict]:
         found.append((start, kind, end, value, automata[kind].score(value) if kind in automata else None))
     taken = [(f[0], f[2]) for f in found]
     for match in CANDIDATE.finditer(text) if automata else ():
-        if any(match.start() < end and start < match.end() for start, end in taken):
+        if len(match[0]) < CANDIDATE_LETTERS or any(match.start() < end and start < match.end() for start, end in taken):
             continue
         likely = [score for a in automata.values() if (score := a.score(match[0])) >= a.floor]
         if likely:
