@@ -18,6 +18,8 @@ from wattsight.session import work_dir
 # Documents below this quality go; it is lower than a good document's usual bound,
 # so that doubtful ones stay.
 LEAST_QUALITY = 0.5
+# Documents that share so much of their text, or more, count as copies.
+COPY_PERCENT = 80
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, COPY_PERCENT)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wattsight.llm import (archives, contamination, edited_tokens, language_model, near_duplicates, neighbours,
                            packing, quality, secrets, toxicity)
 from wattsight.llm.automata import Automaton
@@ -70,6 +71,14 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert near_duplicates.near_duplicate_components(empty(spark)).count() == 0
 
 
+def test_training_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = prose(11, 200).split()
+    changed = [f"changed{i}" if i in (30, 70, 110, 150) else word for i, word in enumerate(words)]
+    # 176 of 216 shingles are common to both.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, prose(12, 200))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()) == [1, 3]
+
+
 def test_contamination_matches_brute_force(spark, documents):
     texts = {r.doc_id: r.text or "" for r in documents.collect() if r.doc_id is not None}
     items = [(1, " ".join(texts[5].split()[20:45])), (2, "alone"), (3, None), (4, prose(99, 20)), (None, texts[8]),

@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Two small collections of band keys are computed per document, and a table key is
-any pair of one key from each.  LEFT + RIGHT band keys thus serve LEFT x RIGHT
+any pair of one key from each.  Two collections of n band keys thus serve n x n
 tables, and a pair of documents is a candidate when it shares a key of both
-collections.  With the sizes below, texts of similarity 0.85 are missed about
-once in four thousand pairs, texts of 0.9 once in fifty thousand.
+collections.  With 7 keys each, texts of similarity 0.85 are missed about once in
+four thousand pairs, texts of 0.9 once in fifty thousand.  Links below 0.85 take 9
+keys each, which miss texts of similarity 0.8 about once in five thousand pairs.
 
 Documents with equal shingle sets are treated as one.  Candidates form groups,
 and within a group every pair is compared on its full shingle sets, in blocks,
@@ -26,17 +27,17 @@ from wattsight.operators.joins import join_small
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-LEFT = RIGHT = 7
+# Band keys in each collection, for links of SIMILARITY_PERCENT and more and for others.
+SIDE, WIDE_SIDE = 7, 9
 BAND_ROWS = 2
-# Band keys that two documents must share, of all 14, to be put into one group;
-# at similarity 0.85 ten are expected, and fewer than three happen once in 100,000.
+# Band keys that two documents must share, of both collections, to be put into one group;
+# at similarity 0.85 ten of 14 are expected, and fewer than three happen once in 100,000.
 SHARED_BANDS = 3
 BLOCK_SHINGLES = 250_000
 
-_BANDS = [f"band{i}" for i in range(LEFT + RIGHT)]
 _random = np.random.default_rng(2024)
 _PLACES = _random.integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_HASHES = (_random.integers(0, 2**63, (LEFT + RIGHT) * BAND_ROWS, dtype=np.uint64)
+_HASHES = (_random.integers(0, 2**63, 2 * WIDE_SIDE * BAND_ROWS, dtype=np.uint64)
            * np.uint64(2) + np.uint64(1))
 
 
@@ -75,11 +76,17 @@ def set_digests(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(hashes ^ _HASHES[0]), starts))
 
 
-def band_keys(offsets: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
+def band_names(percent: int) -> list[str]:
+    """Columns of the band keys that links of ``percent`` take: first one collection's,
+    then the other's."""
+    return [f"band{i}" for i in range(2 * (SIDE if percent >= SIMILARITY_PERCENT else WIDE_SIDE))]
+
+
+def band_keys(offsets: np.ndarray, hashes: np.ndarray, bands: int) -> list[np.ndarray]:
     """Band keys of each set that is not empty: BAND_ROWS minhashes make one key."""
     starts = offsets[:-1][np.diff(offsets) > 0]
     keys = []
-    for band in range(LEFT + RIGHT):
+    for band in range(bands):
         key = np.full(len(starts), band, dtype=np.uint64)
         for row in range(BAND_ROWS):
             if len(starts):
@@ -89,7 +96,7 @@ def band_keys(offsets: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
     return keys
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, bands: list[str]) -> DataFrame:
     """(doc_id, n_shingles, node, band0 ...): node is the digest of the shingle set;
     it and the bands are null where the set is empty."""
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,17 +105,17 @@ def signatures(documents: DataFrame) -> DataFrame:
             sizes = np.diff(offsets)
             full = np.flatnonzero(sizes)
             columns = [part.column("doc_id"), pa.array(sizes)]
-            for values in (set_digests(offsets, hashes), *band_keys(offsets, hashes)):
+            for values in (set_digests(offsets, hashes), *band_keys(offsets, hashes, len(bands))):
                 spread = np.zeros(len(sizes), dtype=np.int64)
                 spread[full] = values.view(np.int64)
                 columns.append(pa.array(spread, mask=sizes == 0))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *_BANDS])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *bands])
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, node long, " + ", ".join(f"{b} long" for b in _BANDS))
+        sign, "doc_id long, n_shingles long, node long, " + ", ".join(f"{b} long" for b in bands))
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
+def candidate_links(sets: DataFrame, bands: list[str]) -> DataFrame:
     """(a, b): every set tied to one other set of each table bucket it is in.
 
     ``sets`` has one row per node.  A bucket's other sets are tied to its smallest
@@ -116,22 +123,23 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     group mostly share a few leaders.
     """
     # Only sets that share a band key on both sides can share a table key.
-    bands = sets.select("node", F.posexplode(F.array(*_BANDS)).alias("band", "key"))
-    common = (bands.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    side = len(bands) // 2
+    keyed = sets.select("node", F.posexplode(F.array(*bands)).alias("band", "key"))
+    common = (keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("key"))
-    sharing = (bands.join(common.hint("merge"), "key", "left_semi").groupBy("node")
+    sharing = (keyed.join(common.hint("merge"), "key", "left_semi").groupBy("node")
                .agg(F.min("band").alias("first"), F.max("band").alias("last"))
-               .where((F.col("first") < LEFT) & (F.col("last") >= LEFT)).select("node"))
-    sharing = saved(sets.join(sharing.hint("merge"), "node", "left_semi").select("node", *_BANDS))
-    tables = F.array(*[F.xxhash64(left, right) for left in _BANDS[:LEFT] for right in _BANDS[LEFT:]])
+               .where((F.col("first") < side) & (F.col("last") >= side)).select("node"))
+    sharing = saved(sets.join(sharing.hint("merge"), "node", "left_semi").select("node", *bands))
+    tables = F.array(*[F.xxhash64(left, right) for left in bands[:side] for right in bands[side:]])
     keys = sharing.select("node", F.explode(tables).alias("key"))
     leaders = saved(keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                     .where("leader < last").select("key", "leader"))
     pairs = (keys.join(leaders.hint("merge"), "key").where("node <> leader")
              .select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
-    one = sharing.select(F.col("node").alias("a"), *[F.col(b).alias(f"a_{b}") for b in _BANDS])
-    other = sharing.select(F.col("node").alias("b"), *[F.col(b).alias(f"b_{b}") for b in _BANDS])
-    shared = sum((F.col(f"a_{b}") == F.col(f"b_{b}")).cast("int") for b in _BANDS)
+    one = sharing.select(F.col("node").alias("a"), *[F.col(b).alias(f"a_{b}") for b in bands])
+    other = sharing.select(F.col("node").alias("b"), *[F.col(b).alias(f"b_{b}") for b in bands])
+    shared = sum((F.col(f"a_{b}") == F.col(f"b_{b}")).cast("int") for b in bands)
     return pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b").where(shared >= SHARED_BANDS).select("a", "b")
 
 
@@ -214,11 +222,12 @@ def near_duplicate_components(documents: DataFrame, percent: int = SIMILARITY_PE
     links, and ``kept`` marks the document that has it.  A text that is null or
     without words is linked with nothing.  Rows without a doc_id are left out.
     """
-    signed = saved(signatures(documents.where("doc_id IS NOT NULL")))
+    bands = band_names(percent)
+    signed = saved(signatures(documents.where("doc_id IS NOT NULL"), bands))
     sets = saved(signed.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"),
-        *[F.min(b).alias(b) for b in _BANDS]))
-    groups = components(candidate_links(sets))
+        *[F.min(b).alias(b) for b in bands]))
+    groups = components(candidate_links(sets, bands))
     roots = components(confirmed_links(documents, sets, groups, percent))
     rooted = sets.select("node", "doc_id").join(roots.hint("merge"), "node", "left").select(
         "node", "doc_id", F.coalesce("root", "node").alias("root"))
