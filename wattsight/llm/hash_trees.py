@@ -21,6 +21,8 @@ from wattsight.operators.ordinals import assign_dense_ids, running_totals
 
 # What a document's leaf covers, in this order.
 DOCUMENT_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+# Levels that are joined in one job on the way down.
+LEVELS_AT_ONCE = 4
 _KEY = ["_tree", "_place"]
 
 
@@ -71,7 +73,10 @@ def _levels(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]
 
 def _descend(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
     """Hands the steps (_path, _position, and what else ``above`` has) down to the leaves."""
-    for level in reversed(levels):
+    for depth, level in reversed(list(enumerate(levels))):
+        # Long chains of joins take the planner too long, so the small upper levels are computed in steps.
+        if depth and depth % LEVELS_AT_ONCE == 0:
+            above = saved(above)
         above = above.withColumnRenamed("_place", "_run")
         joined = level.withColumn("_run", _whole(F.col("_place"), fanout)).join(above, ["_tree", "_run"])
         step = F.col("_others").isNotNull()
