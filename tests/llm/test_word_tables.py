@@ -1,5 +1,6 @@
 """Encoding and decoding by distinct words against the tokenizer on whole texts."""
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,10 +33,26 @@ def test_ids_and_texts_equal_the_tokenizers(documents, monkeypatch, slice_bytes)
 
 
 def test_each_distinct_word_is_encoded_once(spark):
-    words = spark.createDataFrame([(i, w) for i in range(50) for w in ("one", "two", "three")], "slice long, word string")
-    encoded = word_tables.encoded_words(words, vocabulary_path()).collect()
-    assert len(encoded) == 150
-    assert len({(r["word"], bytes(r["ids"])) for r in encoded}) == 3
+    """Words of several slices meet, and their ids come back to each of them."""
+    words = ["one", "two", "unusualword"]
+    rows = spark.createDataFrame([(s, p, w) for s in range(50) for p, w in enumerate(words)],
+                                 "slice long, position int, word string")
+    ids = {}
+    for row in word_tables.encoded_words(rows, vocabulary_path()).collect():
+        flat, start = np.frombuffer(row["ids"], "<u2"), 0
+        for position, length in zip(*[np.frombuffer(row[c], "<u4") for c in ("positions", "lengths")]):
+            ids[row["slice"], int(position)] = flat[start:start + length].tolist()
+            start += length
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    assert ids == {(s, p): tokenizer.encode(w).ids for s in range(50) for p, w in enumerate(words)}
+
+
+def test_texts_that_change_between_readings_are_an_error(spark):
+    texts = word_tables.slice_texts(spark.createDataFrame([(1, "one two")], "doc_id long, text string"))
+    words = word_tables.slice_words(spark.createDataFrame([("two one",)], "text string"))
+    back = word_tables._joined_back("<u2")
+    with pytest.raises(ValueError, match="changed"):
+        back((0,), texts.toArrow(), word_tables.encoded_words(words, vocabulary_path()).toArrow())
 
 
 def test_empty_table(spark):

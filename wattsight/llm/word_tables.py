@@ -11,25 +11,25 @@ they came from.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattsight.llm.texts import Words, as_array, slices, split_words
+from wattsight.llm.texts import Words, as_array, hash_strings, mix, slices, split_words
 from wattsight.llm.tokens import vocabulary_path
 
-# Text of one slice.  Larger slices repeat fewer words; one takes about eight times its text in memory.
-SLICE_BYTES = 24 << 20
-# Tokens decoded at a time.
+# Text of one slice.  Larger slices repeat fewer words; one takes several times its text in memory.
+SLICE_BYTES = 32 << 20
+# Words whose ids are put in place, and tokens decoded, at a time.
+JOINED_WORDS = 500_000
 DECODED_TOKENS = 2_000_000
 
 
@@ -55,8 +55,9 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
         yield first + number, rows, cut_words(as_array(rows.column("text")))
 
 
-def _checksum(words: pa.Array) -> int:
-    return xxhash.xxh3_64_intdigest("\n".join(words.to_pylist())) >> 1
+def _checksum(words: pa.Array, positions: np.ndarray) -> int:
+    """Tells whether words stand at the same positions as before; sums of parts add up."""
+    return int(mix(hash_strings(words) + positions.astype(np.uint64)).sum().astype(np.int64))
 
 
 def slice_words(documents: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def slice_words(documents: DataFrame) -> DataFrame:
 
 
 def slice_texts(documents: DataFrame) -> DataFrame:
-    """(slice, doc_ids, sizes, positions, words): a row for each slice, its texts as packed positions of words."""
+    """(slice, doc_ids, sizes, positions, checksum): a row for each slice, its texts as packed positions of words."""
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows, found in _slices(batches):
             # One byte plane after another: the upper ones are nearly constant.
@@ -80,49 +81,81 @@ def slice_texts(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array([number]), pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 pa.array([found.counts], pa.list_(pa.int64())), pa.array([zstandard.compress(planes, 1)], pa.binary()),
-                pa.array([_checksum(found.vocabulary)])], ["slice", "doc_ids", "sizes", "positions", "words"])
+                pa.array([_checksum(found.vocabulary, np.arange(len(found.vocabulary)))])],
+                ["slice", "doc_ids", "sizes", "positions", "checksum"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        texts, "slice long, doc_ids array<long>, sizes array<long>, positions binary, words long")
+        texts, "slice long, doc_ids array<long>, sizes array<long>, positions binary, checksum long")
 
 
 def encoded_words(words: DataFrame, vocabulary: str) -> DataFrame:
-    """Adds ``ids`` (unsigned 32-bit, little-endian) to rows with a ``word``, encoding each distinct word once."""
+    """(slice, positions, lengths, ids, checksum): the ids of the words (slice, position, word), with
+    many words of a slice packed into one row.  Each distinct word is encoded once."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last = _tokenizer(vocabulary), (None, b"")
+        tokenizer, last = _tokenizer(vocabulary), (None, None)
         for rows in batches:
             found = rows.column("word").dictionary_encode()
             distinct = found.dictionary.to_pylist()
             # Rows are sorted by word, so only the first one may have been in the batch before.
             known = [last[1]] if distinct and distinct[0] == last[0] else []
             encoded = tokenizer.encode_batch_fast(distinct[len(known):], add_special_tokens=False)
-            ids = known + [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+            ids = known + [np.array(e.ids, dtype=id_type(tokenizer)) for e in encoded]
             if ids:
                 last = (distinct[-1], ids[-1])
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(ids, pa.binary()).take(found.indices)], [*rows.schema.names, "ids"])
+            yield _packed(rows, found.indices.to_numpy(), ids)
+
+    return words.repartition("word").sortWithinPartitions("word").mapInArrow(
+        encode, "slice long, positions binary, lengths binary, ids binary, checksum long")
+
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in words.dtypes)
-    return words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, f"{schema}, ids binary")
+def id_type(tokenizer: Tokenizer) -> str:
+    """The smallest unsigned type that holds the vocabulary's ids."""
+    return "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def _joined_back(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
+def _packed(rows: pa.RecordBatch, codes: np.ndarray, ids: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each slice of the batch; row i has the ids of the word codes[i]."""
+    slice_of, positions = rows.column("slice").to_numpy(), rows.column("position").to_numpy()
+    order, packed = np.argsort(slice_of, kind="stable"), []
+    for part in np.split(order, np.flatnonzero(np.diff(slice_of[order])) + 1):
+        if len(part):
+            values = [ids[code] for code in codes[part]]
+            lengths = np.fromiter(map(len, values), dtype="<u4", count=len(values))
+            packed.append((slice_of[part[0]], positions[part].astype("<u4").tobytes(), lengths.tobytes(),
+                           b"".join(v.tobytes() for v in values),
+                           _checksum(rows.column("word").take(pa.array(part)), positions[part])))
+    columns = list(zip(*packed)) or [[]] * 5
+    types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                      ["slice", "positions", "lengths", "ids", "checksum"])
+
+
+def _joined_back(kind: str) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     """Puts the words' ids where the words stood in the texts of one slice."""
-    row = texts.to_pylist()[0]
-    words = words.sort_by("position")
-    if row["words"] != _checksum(as_array(words.column("word"))):
-        raise ValueError("the documents changed between two readings; store them before they are encoded")
-    planes = np.frombuffer(zstandard.decompress(row["positions"]), dtype=np.uint8)
-    codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-    pool = as_array(words.column("ids"))
-    lengths = pc.binary_length(pool).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-    flat = np.frombuffer(b"".join(pool.to_pylist()), dtype="<u4").astype(np.int32)
-    starts, sizes = np.cumsum(lengths) - lengths, lengths[codes]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    ids = flat[np.repeat(starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])]
-    offsets = ends[np.concatenate([[0], np.cumsum(row["sizes"], dtype=np.int64)])]
-    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()),
-                     "ids": pa.LargeListArray.from_arrays(offsets, ids).cast(pa.list_(pa.int32()))})
+    def joined(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        if np.sum(words.column("checksum").to_numpy(), dtype=np.int64) != row["checksum"]:
+            raise ValueError("the documents changed between two readings; store them before they are encoded")
+        positions, lengths, flat = (np.frombuffer(b"".join(words.column(name).to_pylist()), dtype=t)
+                                    for name, t in (("positions", "<u4"), ("lengths", "<u4"), ("ids", kind)))
+        starts, sizes = np.zeros(len(positions), dtype=np.int64), np.zeros(len(positions), dtype=np.int64)
+        starts[positions], sizes[positions] = np.cumsum(lengths, dtype=np.int64) - lengths, lengths
+        planes = np.frombuffer(zstandard.decompress(row["positions"]), dtype=np.uint8)
+        codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+        ends, ids, offsets = np.cumsum([0, *row["sizes"]]), [np.zeros(0, dtype=np.int32)], [0]
+        batch = pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64())], ["doc_id"])
+        at = 0
+        for part, counts in portions(batch, np.diff(ends), JOINED_WORDS):
+            some = codes[ends[at]:ends[at + len(part)]]
+            some_ends = np.concatenate([[0], np.cumsum(sizes[some])])
+            source = np.repeat(starts[some] - some_ends[:-1], sizes[some]) + np.arange(some_ends[-1])
+            ids.append(flat[source].astype(np.int32))
+            offsets += (offsets[-1] + some_ends[np.cumsum(counts)]).tolist()
+            at += len(part)
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(ids))
+        return pa.table([batch.column("doc_id"), lists], ["doc_id", "ids"])
+
+    return joined
 
 
 def encode(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -133,9 +166,10 @@ def encode(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
     they are; other columns are not read.  The documents are read twice, so they must be
     stored or otherwise come out the same each time; a difference raises an error.
     """
-    words = encoded_words(slice_words(documents), vocabulary or vocabulary_path())
+    path = vocabulary or vocabulary_path()
+    words = encoded_words(slice_words(documents), path)
     return slice_texts(documents).groupBy("slice").cogroup(words.groupBy("slice")).applyInArrow(
-        _joined_back, "doc_id long, ids array<int>")
+        _joined_back(id_type(_tokenizer(path))), "doc_id long, ids array<int>")
 
 
 @lru_cache(maxsize=2)
@@ -159,7 +193,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
         pieces = piece_table(path)
         for batch in batches:
             sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy().astype(np.int64)
-            for rows, counts in _portions(batch, sizes, DECODED_TOKENS):
+            for rows, counts in portions(batch, sizes, DECODED_TOKENS):
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pieces.take(rows.column("ids").flatten()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pc.binary_join(lists, " ")],
@@ -169,7 +203,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return encoded.mapInArrow(join, f"{schema}, decoded string")
 
 
-def _portions(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def portions(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The batch in runs of rows whose sizes come to about ``most`` (one row at least)."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
