@@ -60,7 +60,8 @@ def test_a_changed_leaf_does_not_verify(spark):
 
 
 def test_small_tables(spark):
-    one = manifest(spark.createDataFrame(ROWS[:1], SCHEMA).drop("root"), F.lit("ab"), "lang", "doc_id", []).first()
+    one = manifest(spark.createDataFrame(ROWS[:1], SCHEMA).drop("root"), F.lit("ab"), "lang", "doc_id",
+                   ["doc_id"]).first()
     assert (one["subroot"], one["root"], one["path"], one["position"]) == ("ab", "ab", [], 0)
     empty = manifest(spark.createDataFrame([], SCHEMA).drop("root"), F.lit("ab"), "lang", "doc_id", ["doc_id"])
     assert empty.count() == 0

@@ -8,16 +8,18 @@ row alone, and a row that was changed gives another digest.
 
 Each level is an equijoin of its nodes with themselves, shifted to the places of their
 siblings; the first node of a run then stands for the run on the next level.  No task
-sees more than its share of a level, and every level is kept in the checkpoint folder.
+sees more than its share of a level, and every level is stored in the shared folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattsight.llm.graph import saved
 from wattsight.operators.ordinals import assign_dense_ids, running_totals
+from wattsight.session import work_dir
 
 # What a document's leaf covers, in this order.
 DOCUMENT_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
@@ -26,6 +28,17 @@ LEVELS_AT_ONCE = 4
 _KEY = ["_tree", "_place"]
 
 
+def saved(frame: DataFrame) -> DataFrame:
+    """The same rows, computed once, as a table in the shared folder.
+
+    A checkpoint would do, but it passes on what the planner knows of its columns, and over
+    many levels of joins that knowledge grows until planning takes minutes.
+    """
+    folder = f"{work_dir(frame.sparkSession)}/hash-trees-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def row_digest(*columns: Column) -> Column:
     """SHA-256 (lowercase hex) of the values: each with its UTF-8 length before it, so
     that no two rows read alike; a null is a dash."""
@@ -72,7 +85,8 @@ def _levels(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]
 
 
 def _descend(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
-    """Hands the steps (_path, _position, and what else ``above`` has) down to the leaves."""
+    """Hands the steps (_path, _position, and what else ``above`` has) down to the leaves, which keep
+    their _digest and other columns."""
     for depth, level in reversed(list(enumerate(levels))):
         # Long chains of joins take the planner too long, so the small upper levels are computed in steps.
         if depth and depth % LEVELS_AT_ONCE == 0:
@@ -84,7 +98,7 @@ def _descend(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFram
             "_path": F.when(step, F.concat(F.array("_others"), "_path")).otherwise(F.col("_path")),
             "_position": F.when(step, F.col("_position") * fanout + F.col("_place") % fanout)
                           .otherwise(F.col("_position")),
-        }).drop("_run", "_others", "_digest")
+        }).drop("_run", "_others", *(["_digest"] if depth else []))
     return above
 
 
@@ -103,19 +117,20 @@ def manifest(rows: DataFrame, leaf: Column, tree: str, order: str, keep: list[st
     leaves = rows.select(named.alias("_tree"), F.col(order).alias("_order"), leaf.alias("_digest"),
                          F.struct(*keep).alias("_row"))
     placed = running_totals(leaves, ["_tree"], [F.col("_order"), F.col("_digest")], F.lit(1), "_place")
-    placed = saved(placed.select("_tree", (F.col("_place") - 1).alias("_place"), "_digest", "_row",
-                                 F.col("_digest").alias("leaf")))
-    levels, tops = _levels(placed, fanout)
-    ranked = assign_dense_ids(tops.select(F.col("_tree").alias("name"), "_digest"), [F.col("name")], "_place", 0)
-    ranked = saved(ranked.select(F.lit("").alias("_tree"), "_place", "_digest", "name",
-                                 F.col("_digest").alias("subroot")))
-    top_levels, top = _levels(ranked, fanout)
-    start = top.select(*_KEY, F.col("_digest").alias("root"), F.array().cast("array<string>").alias("_path"),
+    levels, tops = _levels(saved(placed.select("_tree", (F.col("_place") - 1).alias("_place"), "_digest", "_row")),
+                           fanout)
+    ranked = assign_dense_ids(tops.select("_tree", "_digest"), [F.col("_tree")], "_place", 0)
+    top_levels, top = _levels(saved(ranked.select(F.col("_tree").alias("_name"), F.lit("").alias("_tree"), "_place",
+                                                  "_digest")), fanout)
+    root = top.first()
+    start = top.select(*_KEY, F.array().cast("array<string>").alias("_path"),
                        F.lit(0).cast("long").alias("_position"))
-    trees = _descend(top_levels, start, fanout).select(
-        F.col("name").alias("_tree"), F.lit(0).cast("long").alias("_place"), "subroot", "root", "_path", "_position")
-    return _descend(levels, saved(trees), fanout).select(
-        "_row.*", "leaf", "subroot", "root", F.col("_path").alias("path"), F.col("_position").alias("position"))
+    trees = saved(_descend(top_levels, start, fanout).select(
+        F.col("_name").alias("_tree"), F.lit(0).cast("long").alias("_place"), F.col("_digest").alias("subroot"),
+        "_path", "_position"))
+    return _descend(levels, trees, fanout).select(
+        "_row.*", F.col("_digest").alias("leaf"), "subroot", F.lit(root and root["_digest"]).cast("string").alias("root"),
+        F.col("_path").alias("path"), F.col("_position").alias("position"))
 
 
 def folded(leaf: Column, path: Column, position: Column, fanout: int = 2) -> Column:
