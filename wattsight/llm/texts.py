@@ -8,7 +8,7 @@ stored once and every occurrence is a number pointing at it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 12 << 20
+PART_BYTES = 2 << 20
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
 
@@ -71,6 +72,18 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
                  encoded.dictionary)
 
 
+def split_parts(texts: pa.Array, split: Callable[[pa.Array], Words] = split_words) -> Words:
+    """What ``split`` gives for all texts, with one vocabulary, but a part at a time: splitting takes
+    several times a text's memory."""
+    rows = pa.RecordBatch.from_arrays([texts], ["text"])
+    parts = [split(part.column("text")) for part in slices([rows], max_bytes=PART_BYTES)] or [split(texts)]
+    coded = pa.chunked_array([pa.DictionaryArray.from_arrays(pa.array(w.codes, pa.int32()), w.vocabulary)
+                              for w in parts]).unify_dictionaries()
+    counts = np.concatenate([w.counts for w in parts])
+    return Words(np.concatenate([[0], np.cumsum(counts)]),
+                 np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks]), coded.chunk(0).dictionary)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     digest = xxhash.xxh3_64_intdigest

@@ -15,11 +15,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wattsight.llm.texts import split_words
+from wattsight.llm.texts import split_parts, sum_by_text
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words kept per task between batches; the store starts afresh beyond it.
 KEPT_WORDS = 600_000
+# Words whose ids are put in place at a time.
+LAID_WORDS = 250_000
 
 
 def vocabulary_path() -> str:
@@ -47,23 +49,36 @@ class WordEncoder:
         known = self.known
         return [known[core] + known[mark] if mark else known[core] for core, mark in parted]
 
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has."""
+        words = split_parts(texts)
+        pool = self.word_ids(words.vocabulary.to_pylist())
+        sizes = np.fromiter(map(len, pool), dtype=np.int64, count=len(pool)) // 4
+        return sum_by_text(sizes[words.codes], words.offsets).astype(np.int64)
+
     def encode(self, texts: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of the texts; ``end``, if given, follows each text's ids."""
-        words = split_words(texts)
+        words = split_parts(texts)
         pool = self.word_ids(words.vocabulary.to_pylist())
-        codes, offsets = words.codes.astype(np.int64), words.offsets
+        codes, offsets = words.codes, words.offsets
         if end is not None:
             codes = np.insert(codes, offsets[1:], len(pool))
             offsets = offsets + np.arange(len(offsets))
             pool.append(array("I", [end]).tobytes())
-        if not len(codes):
-            return np.zeros_like(offsets), np.zeros(0, dtype=np.uint32)
-        sizes = np.fromiter((len(p) for p in pool), dtype=np.int64, count=len(pool)) // 4
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pool), dtype=np.uint32)
-        lengths = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.repeat(starts[codes] - ends[:-1], lengths) + np.arange(ends[-1])
-        return ends[offsets], flat[at]
+        sizes = np.fromiter(map(len, pool), dtype=np.int64, count=len(pool)) // 4
+        ends, ids = laid_out(np.frombuffer(b"".join(pool), dtype=np.uint32), np.cumsum(sizes) - sizes, sizes, codes)
+        return ends[offsets], ids
+
+
+def laid_out(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(ends, ids): the ids of the words ``codes`` in a row, and where each word's ids begin, with the
+    end last.  Word c has flat[starts[c]:starts[c] + sizes[c]]."""
+    ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+    ids = np.empty(ends[-1], dtype=flat.dtype)
+    for at in range(0, len(codes), LAID_WORDS):
+        some, own = codes[at:at + LAID_WORDS], ends[at:at + LAID_WORDS + 1]
+        ids[own[0]:own[-1]] = flat[np.repeat(starts[some] - own[:-1], sizes[some]) + np.arange(own[0], own[-1])]
+    return ends, ids
 
 
 @lru_cache(maxsize=2)

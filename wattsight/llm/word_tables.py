@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattsight.llm.texts import Words, as_array, hash_strings, mix, slices, split_words
-from wattsight.llm.tokens import vocabulary_path
+from wattsight.llm.texts import Words, as_array, hash_strings, mix, slices, split_parts, split_words
+from wattsight.llm.tokens import laid_out, vocabulary_path
 
 # Text of one slice.  Larger slices repeat fewer words; one takes several times its text in memory.
 SLICE_BYTES = 32 << 20
-# Words whose ids are put in place, and tokens decoded, at a time.
-JOINED_WORDS = 500_000
+# Tokens decoded at a time.
 DECODED_TOKENS = 2_000_000
 
 
@@ -52,7 +51,8 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
     """Numbered slices; the numbers are the same whenever the partition is computed from the same rows."""
     first = TaskContext.get().partitionId() << 32
     for number, rows in enumerate(slices(batches, max_bytes=SLICE_BYTES)):
-        yield first + number, rows, cut_words(as_array(rows.column("text")))
+        yield first + number, rows, split_parts(as_array(rows.column("text")), cut_words)
+        pa.default_memory_pool().release_unused()
 
 
 def _checksum(words: pa.Array, positions: np.ndarray) -> int:
@@ -142,18 +142,10 @@ def _joined_back(kind: str) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
         starts[positions], sizes[positions] = np.cumsum(lengths, dtype=np.int64) - lengths, lengths
         planes = np.frombuffer(zstandard.decompress(row["positions"]), dtype=np.uint8)
         codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-        ends, ids, offsets = np.cumsum([0, *row["sizes"]]), [np.zeros(0, dtype=np.int32)], [0]
-        batch = pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64())], ["doc_id"])
-        at = 0
-        for part, counts in portions(batch, np.diff(ends), JOINED_WORDS):
-            some = codes[ends[at]:ends[at + len(part)]]
-            some_ends = np.concatenate([[0], np.cumsum(sizes[some])])
-            source = np.repeat(starts[some] - some_ends[:-1], sizes[some]) + np.arange(some_ends[-1])
-            ids.append(flat[source].astype(np.int32))
-            offsets += (offsets[-1] + some_ends[np.cumsum(counts)]).tolist()
-            at += len(part)
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(ids))
-        return pa.table([batch.column("doc_id"), lists], ["doc_id", "ids"])
+        ends, ids = laid_out(flat, starts, sizes, codes)
+        offsets = pa.array(ends[np.cumsum([0, *row["sizes"]])], pa.int32())
+        return pa.table([pa.array(row["doc_ids"], pa.int64()),
+                         pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))], ["doc_id", "ids"])
 
     return joined
 
@@ -193,7 +185,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
         pieces = piece_table(path)
         for batch in batches:
             sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy().astype(np.int64)
-            for rows, counts in portions(batch, sizes, DECODED_TOKENS):
+            for rows, counts in _portions(batch, sizes, DECODED_TOKENS):
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pieces.take(rows.column("ids").flatten()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pc.binary_join(lists, " ")],
@@ -203,7 +195,7 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return encoded.mapInArrow(join, f"{schema}, decoded string")
 
 
-def portions(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _portions(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The batch in runs of rows whose sizes come to about ``most`` (one row at least)."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
