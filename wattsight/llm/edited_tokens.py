@@ -23,6 +23,7 @@ LEAF_CHARACTERS = 256
 _SPACE = " \t\n\r\v\f"
 # A leaf ends with white space, so no token reaches into the next one.
 _LEAF = re.compile(rf"[\s\S]{{{LEAF_CHARACTERS}}}[^{_SPACE}]*[{_SPACE}]+|[\s\S]+")
+LEAVES = "array<struct<characters: bigint, tokens: bigint>>"
 EDITS = "array<struct<start: int, end: int, text: string>>"
 
 
@@ -68,19 +69,20 @@ def cut_leaves(text: str) -> list[str]:
     return _LEAF.findall(text)
 
 
-def _count(texts: list[str], vocabulary: str) -> np.ndarray:
-    offsets, _ = encoder(vocabulary).encode(pa.array(texts, pa.string()))
-    return np.diff(offsets)
+def count_tokens(texts: list[str], vocabulary: str) -> np.ndarray:
+    """How many tokens each text has; equal words are encoded once."""
+    return encoder(vocabulary).counts(pa.array(texts, pa.string()))
 
 
-def apply_edits(text: str, tree: TokenTree, edits: list[dict], vocabulary: str) -> tuple[str, int]:
-    """The text after the edits, with the tree corrected, and how many characters were
-    encoded again.
+def apply_edits(text: str, tree: TokenTree, edits: list[dict]) -> tuple[str, dict[int, str]]:
+    """The text after the edits, and the new texts of the leaves that they touched.
 
-    Each edit replaces characters start to end (exclusive) of the text as the edit
-    before it left it; positions beyond the text mean its end.  A null text inserts nothing.
+    The tree gets the leaves' new characters; their tokens stay 0 until the caller has
+    counted them.  Each edit replaces characters start to end (exclusive) of the text as
+    the edit before it left it; positions beyond the text mean its end.  A null text
+    inserts nothing.
     """
-    encoded = 0
+    touched: dict[int, str] = {}
     for edit in edits:
         start = min(max(edit["start"] or 0, 0), len(text))
         end = min(max(edit["end"] or 0, start), len(text))
@@ -96,37 +98,57 @@ def apply_edits(text: str, tree: TokenTree, edits: list[dict], vocabulary: str)
         text = text[:begin] + region + text[stop:]
         for leaf in range(first + 1, last + 1):
             tree.set(leaf, 0, 0)
-        tree.set(first, len(region), int(_count([region], vocabulary)[0]))
-        encoded += len(region)
-    return text, encoded
+            touched.pop(leaf, None)
+        tree.set(first, len(region), 0)
+        touched[first] = region
+    return text, touched
 
 
 def counted_edits(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(doc_id, text, tokens_before, tokens_after, characters_encoded) per document.
-
-    ``documents`` has doc_id, text and edits (EDITS).  ``text`` is the edited text and
-    characters_encoded says how much of it was encoded again.  A null text is an
-    empty one; null edits are none.
+    """(doc_id, text, tokens_before, tokens_after, characters_encoded, leaves) per document.
+
+    ``documents`` has doc_id, text and edits (EDITS).  ``text`` is the edited text, and
+    ``leaves`` (LEAVES) the characters and tokens of its parts.  Stored with the text and
+    given back as a column of ``documents``, they spare the next edits the first encoding;
+    without them, or where they are null, the whole text is encoded once.
+    ``characters_encoded`` says how much was encoded, the first time included.  A null text
+    is an empty one; null edits are none.
     """
     path = vocabulary or vocabulary_path()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = [t or "" for t in part.column("text").to_pylist()]
-            leaves = [cut_leaves(t) for t in texts]
-            tokens = _count([leaf for own in leaves for leaf in own], path)
-            sizes = np.array([len(leaf) for own in leaves for leaf in own], dtype=np.int64)
-            place, rows = 0, []
-            for text, own, edits in zip(texts, leaves, as_array(part.column("edits")).to_pylist()):
-                tree = TokenTree(np.column_stack([sizes[place:place + len(own)], tokens[place:place + len(own)]]))
-                place += len(own)
-                before = tree.tokens
-                text, encoded = apply_edits(text, tree, edits or [], path)
-                rows.append((text, before, tree.tokens, encoded))
-            text, before, after, encoded = zip(*rows)
+            known = as_array(part.column("leaves")).to_pylist()
+            new = [cut_leaves(text) if own is None else [] for text, own in zip(texts, known)]
+            flat = [leaf for own in new for leaf in own]
+            fresh, place = np.column_stack([[len(leaf) for leaf in flat], count_tokens(flat, path)]).astype(np.int64), 0
+            trees, befores, edited, places, regions = [], [], [], [], []
+            for i, (text, own, edits) in enumerate(zip(texts, known, as_array(part.column("edits")).to_pylist())):
+                stored = np.array([(leaf["characters"], leaf["tokens"]) for leaf in own or []], dtype=np.int64)
+                trees.append(TokenTree(fresh[place:place + len(new[i])] if own is None else stored.reshape(-1, 2)))
+                place += len(new[i])
+                befores.append(trees[-1].tokens)
+                text, touched = apply_edits(text, trees[-1], edits or [])
+                edited.append(text)
+                places += [(i, leaf) for leaf in touched]
+                regions += touched.values()
+            encoded = [sum(map(len, own)) for own in new]
+            for (i, leaf), region, tokens in zip(places, regions, count_tokens(regions, path).tolist()):
+                trees[i].set(leaf, len(region), tokens)
+                encoded[i] += len(region)
+            leaves = [tree.sums[tree.width:][tree.sums[tree.width:, 0] > 0] for tree in trees]
+            offsets = np.cumsum([0, *map(len, leaves)])
+            sums = np.concatenate(leaves)
+            pairs = pa.StructArray.from_arrays([pa.array(sums[:, 0]), pa.array(sums[:, 1])], ["characters", "tokens"])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(text, pa.string()), *(pa.array(c, pa.int64()) for c in (before, after, encoded))],
-                ["doc_id", "text", "tokens_before", "tokens_after", "characters_encoded"])
-
-    return documents.select("doc_id", "text", F.col("edits").cast(EDITS).alias("edits")).mapInArrow(
-        count, "doc_id long, text string, tokens_before long, tokens_after long, characters_encoded long")
+                [part.column("doc_id"), pa.array(edited, pa.string()), pa.array(befores, pa.int64()),
+                 pa.array([tree.tokens for tree in trees], pa.int64()), pa.array(encoded, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)],
+                ["doc_id", "text", "tokens_before", "tokens_after", "characters_encoded", "leaves"])
+
+    leaves = F.col("leaves") if "leaves" in documents.columns else F.lit(None)
+    return documents.select("doc_id", "text", F.col("edits").cast(EDITS).alias("edits"),
+                            leaves.cast(LEAVES).alias("leaves")).mapInArrow(
+        count, "doc_id long, text string, tokens_before long, tokens_after long, characters_encoded long, "
+               f"leaves {LEAVES}")
