@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -134,7 +136,7 @@ def test_secrets_of_known_and_inferred_forms(spark):
     assert found[300] == found[301] == found[302] == []
     assert found[303] == [("access", 0, 20)]
     assert found[304] == [("format", 6, 26), ("format", 39, 59)]
-    assert [m[0] for m in secrets.CANDIDATE.finditer("see Ab1.Cd2-Ef3.Gh4-Ij5. No")] == ["Ab1.Cd2-Ef3.Gh4-Ij5"]
+    assert [m[0] for m in secrets.candidates("see Ab1.Cd2-Ef3.Gh4-Ij5. No")] == ["Ab1.Cd2-Ef3.Gh4-Ij5"]
     clean = {r.doc_id: r.text for r in secrets.redact(docs, automata).collect()}
     assert clean[0] == f"so {secrets.REPLACEMENT} é" and clean[300] is None
     assert secrets.find_secrets(empty(spark), secrets.infer_formats(empty(spark))).count() == 0
@@ -190,11 +192,13 @@ def test_edited_counts_match_a_fresh_encoding(spark):
     for seed in range(30):
         text = prose(seed, pick.choice([0, 1, 100, 400]))
         tree_leaves = edited_tokens.cut_leaves(text)
-        counts = edited_tokens._count(tree_leaves, vocabulary_path())
+        counts = edited_tokens.count_tokens(tree_leaves, vocabulary_path())
         tree = edited_tokens.TokenTree(np.column_stack([[len(x) for x in tree_leaves], counts]).astype(np.int64).reshape(-1, 2))
         edits = [{"start": pick.randint(0, 2000), "end": pick.randint(0, 2000), "text": pick.choice(["", "x", " new words ", None])}
                  for _ in range(5)]
-        after, _ = edited_tokens.apply_edits(text, tree, edits, vocabulary_path())
+        after, touched = edited_tokens.apply_edits(text, tree, edits)
+        for leaf, region in touched.items():
+            tree.set(leaf, len(region), len(tokenizer.encode(region, add_special_tokens=False).ids))
         assert tree.tokens == len(tokenizer.encode(after, add_special_tokens=False).ids)
         assert tree.sums[1, 0] == len(after)
 
@@ -248,3 +252,42 @@ def test_archive_derivatives_refer_to_their_source(spark):
     assert found["urn:uuid:1", "conversion"].block == "One two\nthree four"
     assert found["urn:uuid:1", "metadata"].block == "title: A & b\r\noutlink: /x?a=1&b=2"
     assert found["urn:uuid:1", "metadata"].source_digest == "sha256:aa"
+
+
+EDITED = "doc_id long, text string, edits " + edited_tokens.EDITS + ", tokens_before string"
+
+
+def test_edits_are_counted_from_stored_leaves(spark):
+    """Nulls, edits beyond the text, a repeated row, a clashing column, and a second batch of edits
+    that encodes only what it touches."""
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    long = prose(8, 20_000)
+    rows = [(1, long, [(50, 60, "made up"), (10 ** 6, 10 ** 6, " end"), (55, 90_000, None)], "x"), (2, None, [(0, 5, "new")], "x"),
+            (3, "", None, "x"), (3, "", None, "x"), (None, "one two", [(None, None, None)], None)]
+    first = edited_tokens.counted_edits(spark.createDataFrame(rows, EDITED)).toPandas()
+    assert len(first) == 5
+    texts = dict(zip(first["text"], first["tokens_after"]))
+    assert all(n == len(tokenizer.encode(t, add_special_tokens=False).ids) for t, n in texts.items())
+    changed = long[:50] + "made up" + long[60:] + " end"
+    assert set(texts) == {changed[:55] + changed[90_000:], "new", "", "one two"}
+    stored = edited_tokens.counted_edits(spark.createDataFrame(rows, EDITED)).withColumn(
+        "edits", F.expr(f"CAST(array(struct(10, 12, 'again')) AS {edited_tokens.EDITS})"))
+    second = edited_tokens.counted_edits(stored).toPandas()
+    assert all(n == len(tokenizer.encode(t, add_special_tokens=False).ids)
+               for t, n in zip(second["text"], second["tokens_after"]))
+    assert second["characters_encoded"].max() < 1000
+    assert edited_tokens.counted_edits(spark.createDataFrame([], EDITED)).count() == 0
+
+
+@pytest.mark.parametrize("open_tag", ["<a ", "<!--", "<template ", "<title>", "<p ", '<a href="'])
+def test_pages_with_open_tags_take_time_in_proportion(open_tag):
+    start = time.monotonic()
+    archives.read_page(open_tag * (1_000_000 // len(open_tag)))
+    assert time.monotonic() - start < 5
+
+
+def test_long_rows_of_marks_hold_no_secrets():
+    automaton = Automaton(["Zx81kQp0Lm73RtYv55Ba", "Qw72hTr5Nb90PoIu31Cd"])  # made up
+    start = time.monotonic()
+    assert secrets.scan("." * 1_000_000 + "a." * 100_000, {"access": automaton}) == []
+    assert time.monotonic() - start < 5

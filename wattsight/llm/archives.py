@@ -14,10 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<(script|style)\b.*\Z|<!doctype[^>]*>",
-                     re.IGNORECASE | re.DOTALL)
+# What opens a part of a page that is not shown, and what closes it.
+_UNSEEN = re.compile(r"<!--|<!doctype|<(?:script|style|noscript|template)\b", re.IGNORECASE)
+_UNSEEN_END = {"<!--": re.compile("-->"), "<!doctype": re.compile(">")} | {
+    f"<{name}": re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "noscript", "template")}
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.IGNORECASE | re.DOTALL)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_TITLE_END = re.compile(r"</title\s*>", re.IGNORECASE)
+_ANCHOR = re.compile(r"<a\b", re.IGNORECASE)
+_TARGET = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|nav|header|footer|blockquote|pre|hr)\b[^>]*>",
                     re.IGNORECASE)
 _TAG = re.compile(r"</?[a-zA-Z][^>]*>")
@@ -26,15 +30,61 @@ _BLANKS, _LINES = re.compile(r"[^\S\n]+"), re.compile(r" ?\n[\s]*")
 PAGE = pa.struct([("title", pa.string()), ("text", pa.string()), ("links", pa.list_(pa.string()))])
 
 
+def _shown(page: str) -> str:
+    """The page with a space for each comment, script, style, template and declaration.
+
+    An open script or style hides the rest; whatever else is never closed stays.
+    """
+    kept, place, open_ = [], 0, set()
+    for start in _UNSEEN.finditer(page):
+        kind = start[0].lower()
+        if start.start() < place or kind in open_:
+            continue
+        end = _UNSEEN_END[kind].search(page, start.end())
+        if end or kind in ("<script", "<style"):
+            kept += [page[place:start.start()], " "]
+            place = end.end() if end else len(page)
+        else:
+            open_.add(kind)
+    return "".join(kept) + page[place:]
+
+
+def _links(body: str) -> list[str]:
+    """Targets of the anchors: the first one in each tag, closed or not."""
+    found, place, target = [], 0, None
+    while anchor := _ANCHOR.search(body, place):
+        place = anchor.end()
+        if target is None or target.start() < place:
+            target = _TARGET.search(body, place)
+            if not target:
+                break
+        if body.find(">", place, target.start()) < 0:
+            found.append(html.unescape(next(filter(None, target.groups()), "")))
+            place = target.end()
+    return found
+
+
+def _without(pattern: re.Pattern, text: str, replacement: str, end: int) -> str:
+    """``text`` with the pattern replaced before ``end``, behind which nothing closes it."""
+    return pattern.sub(replacement, text[:end]) + text[end:]
+
+
 def read_page(page: str | None) -> dict:
-    """Title, visible text (a line per block) and link targets of an HTML page."""
+    """Title, visible text (a line per block) and link targets of an HTML page.
+
+    Time grows with the page's length, however many tags are left open.
+    """
     page = page or ""
-    title = _TITLE.search(page)
-    body = _UNSEEN.sub(" ", page)
-    links = [html.unescape(next(filter(None, m.groups()), "")) for m in _LINK.finditer(body)]
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _TITLE.sub(" ", body))))
+    titles = [0, *(end.end() for end in _TITLE_END.finditer(page))]
+    title = _TITLE.search(page, 0, titles[-1])
+    body = _shown(page)
+    ends = [0, *(end.end() for end in _TITLE_END.finditer(body))]
+    text = _without(_TITLE, body, " ", ends[-1])
+    for pattern, replacement in ((_BREAK, "\n"), (_TAG, "")):
+        text = _without(pattern, text, replacement, text.rfind(">") + 1)
+    text = html.unescape(text)
     return {"title": html.unescape(title[1]).strip() if title else "",
-            "text": _LINES.sub("\n", _BLANKS.sub(" ", text)).strip(), "links": links}
+            "text": _LINES.sub("\n", _BLANKS.sub(" ", text)).strip(), "links": _links(body)}
 
 
 def read_pages(pages: pa.Array) -> pa.Array:

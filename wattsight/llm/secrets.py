@@ -29,8 +29,10 @@ KINDS = ["assign", "access", "hex", "format"]
 ASSIGN_LETTERS = 6
 # A string that may be a secret of another form: both letters and digits, 16 or more.
 # It may have dots inside and follow a name and "="; dots after it end a sentence.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?<![A-Za-z0-9+/_-]\.)(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])"
-                       r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+=*+(?![A-Za-z0-9+/_-])")
+# The whole string is taken first and looked at once, so that long rows of marks cost no more.
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?<![A-Za-z0-9+/_-]\.)"
+                  r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+=*+(?![A-Za-z0-9+/_-])")
+_LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 CANDIDATE_LETTERS = 16
 # Cheap tests that a text must pass to be worth an exact search.
 _MAY_ASSIGN = r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]"
@@ -54,6 +56,13 @@ def known_spans(text: str) -> list[tuple[int, str, int, str]]:
     return spans + [(m.start(), "hex", m.end(), m[0]) for m in HEX.finditer(text)]
 
 
+def candidates(text: str) -> Iterator[re.Match]:
+    """The strings of a text that may be secrets of another form."""
+    for match in _RUN.finditer(text):
+        if len(match[0]) >= CANDIDATE_LETTERS and _LETTER.search(match[0]) and _DIGIT.search(match[0]):
+            yield match
+
+
 def scan(text: str, automata: dict[str, Automaton]) -> list[dict]:
     """All secrets of a text, by start and then kind, each with its format's score.
 
@@ -64,8 +73,8 @@ def scan(text: str, automata: dict[str, Automaton]) -> list[dict]:
     for start, kind, end, value in known_spans(text):
         found.append((start, kind, end, value, automata[kind].score(value) if kind in automata else None))
     taken = [(f[0], f[2]) for f in found]
-    for match in CANDIDATE.finditer(text) if automata else ():
-        if len(match[0]) < CANDIDATE_LETTERS or any(match.start() < end and start < match.end() for start, end in taken):
+    for match in candidates(text) if automata else ():
+        if any(match.start() < end and start < match.end() for start, end in taken):
             continue
         likely = [score for a in automata.values() if (score := a.score(match[0])) >= a.floor]
         if likely:
