@@ -10,6 +10,7 @@ import pytest
 from tests.conftest import assert_same_rows
 from wattsight.plans import ingest_jobs as jobs
 from wattsight.plans import ingest_sql as sql
+from wattsight.sources.tables import read_table
 
 CASES = [
     ("energy_workbook_load", sql.ENERGY_WORKBOOK_LOAD_SQL),
@@ -29,10 +30,10 @@ def test_workbook_load_writes_only_into_an_empty_table(spark, tables_dir):
     spark.read.parquet(os.path.join(tables_dir, "facilities.parquet")) \
         .write.parquet(os.path.join(target, "facilities.parquet"))
     first = jobs.energy_workbook_load(spark, tables_dir, target_dir=target)
-    stored = spark.read.parquet(os.path.join(target, "energy_usage.parquet"))
+    stored = read_table(spark, target, "energy_usage")
     assert stored.count() == first.count()
     jobs.energy_workbook_load(spark, tables_dir, target_dir=target)
-    again = spark.read.parquet(os.path.join(target, "energy_usage.parquet"))
+    again = read_table(spark, target, "energy_usage")
     assert again.count() == first.count()
     assert sorted(again.collect()) == sorted(stored.collect())
 

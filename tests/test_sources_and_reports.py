@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wattsight.operators import ingest
-from wattsight.plans import facility_jobs, reports
+from wattsight.plans import energy_jobs, facility_jobs, ingest_jobs, reports
 from wattsight.sources.sinks import load_if_empty
+from wattsight.sources.storage import appended_folder, read_stored
 from wattsight.sources.tables import SENSOR_CSV_HEADERS, read_sensor_csv, read_table
 
 
@@ -26,7 +29,7 @@ def test_load_if_empty_is_idempotent(spark, tmp_path):
     target = str(tmp_path / "t")
     assert load_if_empty(df, target) is True
     assert load_if_empty(spark.range(3).withColumnRenamed("id", "x"), target) is False
-    assert spark.read.parquet(target).count() == 5
+    assert read_stored(spark, target).count() == 5
 
 
 def test_seed_assets_per_facility(spark):
@@ -84,4 +87,40 @@ def test_interrupted_load_counts_as_empty(spark, tmp_path):
     (target / "_temporary" / "0").mkdir(parents=True)
     df = spark.range(4).withColumnRenamed("id", "x")
     assert load_if_empty(df, str(target)) is True
-    assert spark.read.parquet(str(target)).count() == 4
+    assert read_stored(spark, str(target)).count() == 4
+
+
+def test_load_stopped_during_its_commit_is_done_again_as_a_whole(spark, tmp_path):
+    """A commit moves files one by one and marks the batch last; here it got through half of them."""
+    rows, target = spark.range(100).repartition(4), str(tmp_path / "t.parquet")
+    half = tmp_path / "t.appended" / "batch=1" / "attempt=1"
+    rows.where("id < 50").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(half))
+    assert appended_folder(target) == str(tmp_path / "t.appended") and not (half / "_SUCCESS").exists()
+    assert load_if_empty(rows, target) is True
+    assert load_if_empty(rows, target) is False
+    assert sorted(r["id"] for r in read_stored(spark, target).collect()) == list(range(100))
+
+
+def test_later_reports_leave_deleted_rows_out(spark, tmp_path):
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    for name in ("energy_usage", "maintenance_records", "assets"):
+        shutil.copy(f"{source}/{name}.parquet", tmp_path)
+    readings = read_table(spark, folder, "energy_usage")
+    top = readings.orderBy(F.desc("record_id")).first()
+    record = read_table(spark, folder, "maintenance_records").first()["record_id"]
+    requests = spark.createDataFrame(
+        [(1, "energy", top["facility_id"], top["record_id"]), (2, "maintenance", None, record),
+         (3, "energy", -1, top["record_id"]), (4, "energy", top["facility_id"], top["record_id"])],
+        "request_id long, domain string, facility_id long, record_id long").withColumn(
+        "received_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    before, files = readings.count(), sorted(p.name for p in tmp_path.glob("*.parquet"))
+    for expected in ("deleted", "not_found"):
+        outcome = {r["request_id"]: r["status"]
+                   for r in ingest_jobs.delete_stored_rows(spark, folder, requests).collect()}
+        assert outcome == {1: expected, 2: expected, 3: "not_found", 4: "not_found"}
+    assert energy_jobs.energy_quality_audit(spark, folder).agg(F.sum("readings")).first()[0] == before - 1
+    assert read_table(spark, folder, "maintenance_records").where(F.col("record_id") == record).isEmpty()
+    assert read_table(spark, folder, "energy_usage").columns == readings.columns
+    # The stored files stay, and the highest id is not given again.
+    assert sorted(p.name for p in tmp_path.glob("*.parquet")) == files
+    assert read_table(spark, folder, "energy_usage", deleted=True).agg(F.max("record_id")).first()[0] == top["record_id"]

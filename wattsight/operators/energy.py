@@ -451,25 +451,31 @@ def meter_outages(energy: DataFrame) -> DataFrame:
 def energy_quality_audit(energy: DataFrame) -> DataFrame:
     """Missing values per measure, repeated timestamps and off-grid readings.
 
-    Counted in two levels: per (facility, timestamp), then per facility, so
-    distinct timestamps need no row duplication and the first level spreads a
-    large facility over its many timestamps.
+    A day's readings on the 15-minute grid set one bit each in two numbers, so a facility
+    and day are one row before anything is shuffled; only times off the grid are rows of
+    their own.
     """
     ts = F.col("timestamp")
     off_grid = ((F.minute(ts) % 15 != 0) | (F.date_format(ts, "ss.SSSSSS") != "00.000000"))
-    per_time = energy.groupBy("facility_id", "timestamp").agg(
+    quarter = F.hour(ts) * 4 + F.call_function("div", F.minute(ts), F.lit(15))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (quarter % 48).cast("int"))
+    per_day = energy.groupBy("facility_id", ts.cast("date").alias("day"), F.when(off_grid, ts).alias("off_time")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(_power().isNull()).alias("np"),
         F.count_if(F.col("outdoor_temp").isNull()).alias("nt"),
         F.count_if(F.col("occupancy").isNull()).alias("no"),
-        F.first(off_grid).alias("off"))
-    return per_time.groupBy("facility_id").agg(
+        F.bit_or(F.when(quarter < 48, bit).otherwise(F.lit(0))).alias("morning"),
+        F.bit_or(F.when(quarter >= 48, bit).otherwise(F.lit(0))).alias("evening"))
+    # An off-grid time is one time, and so is a missing one.
+    times = F.when(F.col("off_time").isNotNull() | F.col("day").isNull(), F.lit(1)).otherwise(
+        F.bit_count("morning") + F.bit_count("evening"))
+    return per_day.groupBy("facility_id").agg(
         F.sum("n").alias("readings"),
         F.sum("np").alias("null_power"),
         F.sum("nt").alias("null_temp"),
         F.sum("no").alias("null_occupancy"),
-        (F.sum("n") - F.count(F.lit(1))).alias("duplicate_timestamp_rows"),
-        F.sum(F.when(F.col("off"), F.col("n")).otherwise(F.lit(0))).alias("off_grid_rows"),
+        (F.sum("n") - F.sum(times)).alias("duplicate_timestamp_rows"),
+        F.sum(F.when(F.col("off_time").isNotNull(), F.col("n")).otherwise(F.lit(0))).alias("off_grid_rows"),
     )
 
 

@@ -42,8 +42,9 @@ def conform_energy_rows(raw: DataFrame, start_id: int = 1) -> DataFrame:
 
 
 def missing_facilities(existing: DataFrame, facility_ids: DataFrame) -> DataFrame:
-    """Facility rows to insert for ids not yet registered; existing ones untouched."""
-    new_ids = facility_ids.select("facility_id").distinct().join(
+    """Facility rows to insert for ids not yet registered; existing ones untouched.
+    Rows that name no facility register none."""
+    new_ids = facility_ids.select("facility_id").where("facility_id IS NOT NULL").distinct().join(
         existing.select("facility_id"), "facility_id", "left_anti")
     return new_ids.select(
         "facility_id",

@@ -9,12 +9,13 @@ under the session's shared working folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattsight.operators import changes, ingest
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.sinks import append_rows, has_rows, load_if_empty, write_csv, write_table
-from wattsight.sources.storage import new_stamp
-from wattsight.sources.tables import read_table, table_path
+from wattsight.sources.storage import new_stamp, read_stored
+from wattsight.sources.tables import log_deletes, read_table, table_path
 from wattsight.sources.workbooks import read_energy_workbooks
 
 
@@ -96,6 +97,29 @@ def delete_request_apply(spark: SparkSession, tables_dir: str,
     return applied.select("request_id", "domain", "record_id", "status")
 
 
+def delete_stored_rows(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Apply deletion requests for good: every later job leaves the deleted rows out.
+
+    The keys of the rows go to the delete logs beside the stored tables, whose files stay
+    as they are.  ``requests`` defaults to the stored ``delete_requests``.  A repeated run,
+    or one after a stop, finds rows that are gone already and logs only the others.
+    Returns each request's outcome, as ``delete_request_apply`` does.
+    """
+    out_dir = out_dir or default_out_dir(spark, tables_dir, "delete_stored_rows")
+    if requests is None:
+        requests = read_table(spark, tables_dir, "delete_requests")
+    statuses = changes.delete_statuses(requests, read_table(spark, tables_dir, "energy_usage"),
+                                       read_table(spark, tables_dir, "maintenance_records"))
+    write_table(statuses, f"{out_dir}/statuses")
+    applied = spark.read.parquet(f"{out_dir}/statuses")
+    for domain, name in (("energy", "energy_usage"), ("maintenance", "maintenance_records")):
+        gone = applied.where((F.col("status") == "deleted") & (F.col("domain") == domain))
+        if not gone.isEmpty():
+            log_deletes(gone, tables_dir, name)
+    return applied.select("request_id", "domain", "record_id", "status")
+
+
 def load_workbook_files(spark: SparkSession, upload_dir: str, target_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Load uploaded ``.xlsx`` workbooks straight into ``target_dir/energy_usage``.
@@ -114,7 +138,7 @@ def load_workbook_files(spark: SparkSession, upload_dir: str, target_dir: str,
     if not has_rows(spark, target):
         facilities_path = table_path(target_dir, "facilities")
         if has_rows(spark, facilities_path):
-            new = ingest.missing_facilities(spark.read.parquet(facilities_path), batch)
+            new = ingest.missing_facilities(read_stored(spark, facilities_path), batch)
         else:
             new = ingest.missing_facilities(batch.limit(0).select("facility_id"), batch)
         if not new.isEmpty():

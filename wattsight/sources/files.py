@@ -5,6 +5,8 @@ The same calls work for local, HDFS and object-store paths.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -40,3 +42,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = [status.getPath().getName() for status in fs.listStatus(hpath)]
     return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def data_mark(spark: SparkSession, path: str) -> str:
+    """A short mark of the files at ``path`` that changes when they are replaced or added to:
+    their size and number, and when the file or folder was last changed."""
+    fs, hpath = _located(spark, path)
+    if not fs.exists(hpath):
+        return "none"
+    held = fs.getContentSummary(hpath)
+    changed = fs.getFileStatus(hpath).getModificationTime()
+    return hashlib.sha1(f"{held.getLength()} {held.getFileCount()} {changed}".encode()).hexdigest()[:12]

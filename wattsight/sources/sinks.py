@@ -4,34 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsight.sources.files import children, is_file
-from wattsight.sources.storage import appended_folder, batch_paths, write_once
+from wattsight.sources.storage import append_batch, appended_folder, stored_paths
 
 
 def has_rows(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table at ``path`` exists and holds at least one row.
+    """Whether the table at ``path`` exists and holds at least one row.
 
-    A folder holding no data files, such as what a write stopped before its
-    commit leaves behind, counts as empty.  Appended batches count too.
+    What a write leaves behind that was stopped before or during its commit does not count.
     """
-    stored = [path] if is_file(spark, path) or children(spark, path) else []
-    return any(not spark.read.parquet(p).isEmpty()
-               for p in stored + batch_paths(spark, appended_folder(path)))
+    return any(not spark.read.parquet(p).isEmpty() for p in stored_paths(spark, path))
 
 
 def append_rows(df: DataFrame, target: str) -> None:
     """Append ``df`` to the table at ``target``, which may not exist yet.
 
-    A table that is one file cannot take more files; its rows go to the folder of
-    appended batches beside it, which ``read_table`` reads as well.
+    The rows become a batch beside the table, which ``read_table`` and ``read_stored``
+    see once its commit finished: after a stop at any moment either all of them are
+    stored or none, and nothing that was stored before is touched.
     """
-    if is_file(df.sparkSession, target):
-        folder = appended_folder(target)
-        write_once(df, f"{folder}/batch=load-{len(children(df.sparkSession, folder))}")
-    else:
-        # Appending adds files and removes nothing, also when an earlier stopped
-        # write left an uncommitted folder behind.
-        df.write.mode("append").parquet(target)
+    append_batch(df, appended_folder(target))
 
 
 def load_if_empty(df: DataFrame, target: str) -> bool:

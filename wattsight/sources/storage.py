@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattsight.sources.files import children, is_complete
+from wattsight.sources.files import children, is_complete, is_file
 
 
 def appended_folder(target: str) -> str:
@@ -23,6 +23,11 @@ def appended_folder(target: str) -> str:
     return f"{target.rstrip('/').removesuffix('.parquet')}.appended"
 
 
+def deleted_folder(target: str) -> str:
+    """Where the keys of rows deleted from the table at ``target`` lie: a folder beside it."""
+    return f"{target.rstrip('/').removesuffix('.parquet')}.deleted"
+
+
 def new_stamp() -> str:
     """A sortable, unique folder suffix: UTC time to the microsecond plus a random tail."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -78,3 +83,21 @@ def batch_paths(spark: SparkSession, folder: str) -> list[str]:
         if done:
             paths.append(done)
     return paths
+
+
+def stored_paths(spark: SparkSession, target: str) -> list[str]:
+    """What makes up the table at ``target``: its own files, if it has any, and every
+    batch appended to it whose commit finished.  Readers follow this list, so a batch
+    that was cut short is never seen, and a batch is seen whole."""
+    own = [target] if is_file(spark, target) or children(spark, target) else []
+    return own + batch_paths(spark, appended_folder(target))
+
+
+def read_stored(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a stored table of any schema."""
+    return spark.read.parquet(*(stored_paths(spark, target) or [target]))
+
+
+def append_batch(df: DataFrame, folder: str) -> None:
+    """Add the rows to a folder of batches as one more, all or none of them."""
+    write_version(df, f"{folder.rstrip('/')}/batch={new_stamp()}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattsight.schemas import SENSOR_RAW, TABLES
-from wattsight.sources.storage import appended_folder, batch_paths
+from wattsight.sources.storage import append_batch, appended_folder, batch_paths, deleted_folder, stored_paths
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,11 +24,34 @@ def appended_path(tables_dir: str, name: str) -> str:
     return appended_folder(table_path(tables_dir, name))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+# What names a row to be deleted; tables without an entry have no deletions.
+DELETE_KEYS = {"energy_usage": ["record_id", "facility_id"], "maintenance_records": ["record_id"]}
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, deleted: bool = False) -> DataFrame:
     """Read one stored table with its explicit schema (no inference): the stored
-    files and every committed batch appended to them."""
-    added = batch_paths(spark, appended_path(tables_dir, name))
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name), *added)
+    files and every committed batch appended to them, without the rows that its
+    delete log names (``deleted`` keeps those too).
+
+    The log holds keys only, so the planner sends it to the scanning tasks while its files
+    are small, and shuffles both sides by key beyond that.
+    """
+    path = table_path(tables_dir, name)
+    rows = spark.read.schema(TABLES[name]).parquet(*(stored_paths(spark, path) or [path]))
+    gone = [] if deleted or name not in DELETE_KEYS else batch_paths(spark, deleted_folder(path))
+    return without_deleted(rows, name, gone) if gone else rows
+
+
+def without_deleted(rows: DataFrame, name: str, logs: list[str]) -> DataFrame:
+    """``rows`` of the table ``name`` without those that the log files name."""
+    keys = DELETE_KEYS[name]
+    log = rows.sparkSession.read.schema(StructType([TABLES[name][key] for key in keys])).parquet(*logs)
+    return rows.join(log, keys, "left_anti").select(*rows.columns)
+
+
+def log_deletes(keys: DataFrame, tables_dir: str, name: str) -> None:
+    """Delete rows from a stored table by adding their keys to its delete log."""
+    append_batch(keys.select(*DELETE_KEYS[name]), deleted_folder(table_path(tables_dir, name)))
 
 
 # Header names of the sensor CSV export and the column each one becomes.

@@ -100,7 +100,8 @@ def run_reading_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or reading_stream_dir(spark, tables_dir)
     target = target_dir or f"{out}/energy_usage"
     stored = read_table(spark, tables_dir, "energy_usage")
-    base = id_baseline(spark, stored, f"{out}/baseline/max_id")
+    # Ids of deleted rows are not given again, since the delete log would hide the new rows too.
+    base = id_baseline(spark, read_table(spark, tables_dir, "energy_usage", deleted=True), f"{out}/baseline/max_id")
     # Statistics of the history as stored when the stream first started, kept
     # with the stream so that a restart does not count readings it appended.
     stats = spark.read.parquet(write_once(

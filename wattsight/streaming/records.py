@@ -41,8 +41,8 @@ def run_record_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``every`` keep it running in the background; returns its folder."""
     out = out_dir or record_stream_dir(spark, tables_dir)
     target = target_dir or f"{out}/maintenance_records"
-    stored = read_table(spark, tables_dir, "maintenance_records")
-    base = id_baseline(spark, stored, f"{out}/baseline/max_id")
+    # Ids of deleted rows are not given again, since the delete log would hide the new rows too.
+    base = id_baseline(spark, read_table(spark, tables_dir, "maintenance_records", deleted=True), f"{out}/baseline/max_id")
     assets = read_table(spark, tables_dir, "assets").select("asset_id")
     ledger = f"{out}/ledger"
 
