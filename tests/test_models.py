@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from wattsight.models import consumption, failure
 from wattsight.plans import model_jobs
+from wattsight.sources.sinks import append_rows
+from wattsight.sources.tables import log_deletes, read_table
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +92,44 @@ def test_unknown_product_type_scores_null(spark, small_dir):
            for r in failure.with_probability(model, rows).collect()}
     assert out[2] is None and out[4] is None
     assert out[1] == out[3] and 0 <= out[1] <= 1
+
+
+def test_records_are_scored_once_for_all_reports(spark, small_dir, tmp_path, monkeypatch):
+    """Later reports read the stored scores, a new batch is scored alone, and deletions show."""
+    for name in ("maintenance_records", "assets"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    folder, scored = str(tmp_path), []
+
+    def score(model, rows, real=failure.with_probability):
+        scored.append(rows.count())
+        return real(model, rows)
+
+    model_jobs.failure_model(spark, folder)
+    monkeypatch.setattr(failure, "with_probability", score)
+    first = model_jobs.failure_scoring(spark, folder)
+    stored = read_table(spark, folder, "maintenance_records")
+    assert scored == [stored.count()]
+    assert sorted(model_jobs.failure_scoring(spark, folder).collect()) == sorted(first.collect())
+    assert model_jobs.model_asset_health(spark, folder).count() > 0
+    assert model_jobs.model_maintenance_alerts(spark, folder).count() >= 0
+    assert len(scored) == 1
+    added = stored.where("failure_type IS NOT NULL").limit(7).withColumn("record_id", F.col("record_id") + 10 ** 9)
+    append_rows(added, f"{folder}/maintenance_records.parquet")
+    before = first.count()
+    log_deletes(first.limit(1), folder, "maintenance_records")
+    again = model_jobs.scored_records(spark, folder)
+    assert scored[1:] == [7]
+    assert again.count() == stored.count() + 7 - 1
+    assert model_jobs.failure_scoring(spark, folder).count() >= before - 1
+
+
+def test_a_replaced_table_has_no_model_yet(spark, small_dir, tmp_path):
+    table = tmp_path / "energy_usage.parquet"
+    shutil.copy(f"{small_dir}/energy_usage.parquet", table)
+    home = model_jobs.model_dir(spark, str(tmp_path), "consumption")
+    spark.range(1).write.parquet(f"{home}/attempt=1")
+    assert model_jobs._latest_stamp(spark, model_jobs.model_dir(spark, str(tmp_path), "consumption")) == "1"
+    append_rows(read_table(spark, str(tmp_path), "energy_usage").limit(3), str(table))
+    assert model_jobs.model_dir(spark, str(tmp_path), "consumption") == home
+    pq.write_table(pq.read_table(table).slice(1), table)
+    assert model_jobs._latest_stamp(spark, model_jobs.model_dir(spark, str(tmp_path), "consumption")) is None
