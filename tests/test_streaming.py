@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import assert_same_rows, data_dir, spark_rows
 from wattsight.streaming import readings, records
 from wattsight.streaming import streaming_sql as sql
 from wattsight.streaming.common import write_batch
@@ -124,3 +125,21 @@ def test_late_requests_are_kept_and_copies_ignored(spark, tables_dir, tmp_path):
     out = readings.run_reading_stream(spark, str(tables), out_dir=str(tmp_path / "out"), files_per_batch=1)
     accepted = readings.read_batches(spark, f"{out}/accepted", readings.ACCEPTED)
     assert sorted(r.request_id for r in accepted.collect()) == [1, 2, 3, 4]
+
+
+def test_request_ids_outlive_a_restart(spark, tables_dir, tmp_path):
+    """Made-up requests: after the stream stopped, a copy of the first and a new one arrive."""
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    tables.mkdir()
+    shutil.copy(f"{data_dir('sf0.001')}/energy_usage.parquet", tables)
+    rows = spark.read.parquet(f"{tables_dir}/reading_requests.parquet").where(
+        "facility_id IS NOT NULL AND power_consumption + outdoor_temp + occupancy IS NOT NULL").limit(1)
+    for number, ids in enumerate(([1], [1, 2])):
+        for i in ids:
+            rows.withColumns({"request_id": F.lit(i).cast("long"), "timestamp": F.lit("2024-11-03T10:15:00")}) \
+                .coalesce(1).write.mode("append").parquet(str(tables / "reading_requests.parquet"))
+        readings.run_reading_stream(spark, str(tables), out_dir=out)
+        accepted = readings.read_batches(spark, f"{out}/accepted", readings.ACCEPTED).collect()
+        assert sorted(r["request_id"] for r in accepted) == list(range(1, number + 2))
+    state = [p.name for p in (tmp_path / "out" / "checkpoint" / "state").rglob("*") if p.suffix in (".changelog", ".zip")]
+    assert state

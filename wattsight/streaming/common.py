@@ -69,27 +69,38 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str,
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = _start_with_state_partitions(stream.sparkSession, writer)
+    query = _start_with_stored_state(stream.sparkSession, writer)
     if every:
         return query
     query.awaitTermination()
     return None
 
 
-def _start_with_state_partitions(spark: SparkSession, writer) -> StreamingQuery:
-    """Start a stream whose state (if any) has one partition per core.
+# A stream's state lies on the executors' disks, with its changes written to the checkpoint
+# after each batch, so ids can be remembered for good without filling their memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-    A stream copies the session's settings when it starts and keeps its state
-    partition count in its checkpoint from then on, so the shuffle partition
-    setting is set for the start only and put back right after.
+
+def _start_with_stored_state(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a stream whose state (if any) is kept on disk, with one partition per core.
+
+    A stream copies the session's settings when it starts and keeps these in its
+    checkpoint from then on, so they are set for the start only and put back right after.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
+    settings = STATE_SETTINGS | {
+        "spark.sql.shuffle.partitions": str(max(1, spark.sparkContext.defaultParallelism))}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def id_baseline(spark: SparkSession, stored: DataFrame, path: str) -> int:
