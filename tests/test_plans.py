@@ -66,3 +66,19 @@ def test_deletes_filter_stored_keys_by_requested_ids(spark, small):
                                            read_table(spark, small, "energy_usage"),
                                            read_table(spark, small, "maintenance_records")))
     assert "LeftSemi" in plan
+
+
+def test_energy_rules_scan_the_readings_twice(spark, small, monkeypatch):
+    """Once for all sums, once for the counts that need the means; the rules read only stored results."""
+    from wattsight.operators import rules
+
+    readings, scans = read_table(spark, small, "energy_usage"), []
+    keep = type(readings).checkpoint
+
+    def checkpoint(frame, eager=True):
+        scans.append(plan_of(frame).count("FileScan parquet"))
+        return keep(frame, eager)
+
+    monkeypatch.setattr(type(readings), "checkpoint", checkpoint)
+    report = rules.energy_recommendations(readings)
+    assert sum(scans) == 2 and plan_of(report).count("FileScan parquet") == 0

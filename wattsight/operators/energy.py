@@ -20,6 +20,7 @@ from wattsight.functions.calendar import (DAY_NAMES, day_index, day_name, hour_o
 from wattsight.functions.rounding import round_half_even
 from wattsight.functions.sampling import seeded_key
 from wattsight.operators.joins import join_small
+from wattsight.session import work_dir
 
 POWER = "power_consumption"
 # Groups of input splits whose sample candidates are narrowed down separately.
@@ -117,6 +118,28 @@ def calendar_cube(energy: DataFrame) -> DataFrame:
         F.sum(_power()).alias("total"))
 
 
+def cube_and_stats(energy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``calendar_cube`` and ``facility_power_stats`` from one scan of the readings.
+
+    Both are groupings of the same aggregate, which is stored once (at most 169 rows per
+    facility), so reports that need both read the table a single time.
+    """
+    work_dir(energy.sparkSession)
+    both = _power().isNotNull() & F.col("outdoor_temp").isNotNull()
+    keys = ["facility_id", "hour", "day_index"]
+    rows = energy.select("facility_id", hour_of("timestamp").alias("hour"), day_index("timestamp").alias("day_index"),
+                         _power(), "outdoor_temp")
+    grouped = rows.groupingSets([keys, keys[:1]], *keys).agg(
+        F.grouping("hour").alias("whole"), F.count(F.lit(1)).alias("rows"), F.count(_power()).alias("values"),
+        F.sum(_power()).alias("total"), F.avg(_power()).alias("power_mean"), F.stddev_samp(_power()).alias("power_sd"),
+        round_half_even(_pearson(_power(), F.col("outdoor_temp")), 3).alias("correlation_coefficient"),
+        F.count_if(both).alias("pair_count")).checkpoint(eager=True)
+    cube = grouped.where("whole = 0").select(*keys, "rows", "values", "total")
+    stats = grouped.where("whole = 1").select("facility_id", F.col("rows").alias("readings"), "power_mean", "power_sd",
+                                              "correlation_coefficient", "pair_count")
+    return cube, stats
+
+
 def _mean(total: Column, values: Column) -> Column:
     return F.try_divide(total, F.when(values > 0, values.cast("double")))
 

@@ -103,7 +103,7 @@ def high_risk_total(scored: DataFrame, assets: DataFrame, threshold: float = 0.0
                               F.lit(float(threshold)).alias("threshold_used"))
 
 
-def _type_counts(records: DataFrame, assets: DataFrame) -> DataFrame:
+def type_counts(records: DataFrame, assets: DataFrame) -> DataFrame:
     """Per known asset and exact failure-type text: count and first record id."""
     typed = records.where(F.col("failure_type").isNotNull())
     counts = typed.groupBy("asset_id", "failure_type").agg(
@@ -114,7 +114,7 @@ def _type_counts(records: DataFrame, assets: DataFrame) -> DataFrame:
 
 def failure_breakdown(records: DataFrame, assets: DataFrame) -> DataFrame:
     """Per asset and logged failure type, its record count, commonest first."""
-    counts = _type_counts(records, assets)
+    counts = type_counts(records, assets)
     order = Window.partitionBy("asset_id").orderBy(
         F.col("failure_count").desc(), F.col("first_record"))
     return counts.select("facility_id", "asset_id", "failure_type", "failure_count",
@@ -130,18 +130,21 @@ def _dominant(counts: DataFrame, keys: list[str]) -> DataFrame:
         F.sum("failure_count").alias("typed_failures"))
 
 
-def asset_dominant_failure(records: DataFrame, assets: DataFrame) -> DataFrame:
+def asset_dominant_failure(records: DataFrame, assets: DataFrame,
+                           counts: DataFrame | None = None) -> DataFrame:
     """Each asset's commonest logged failure type and its share (1 dp)."""
-    dom = _dominant(_type_counts(records, assets), ["facility_id", "asset_id"])
+    counts = type_counts(records, assets) if counts is None else counts
+    dom = _dominant(counts, ["facility_id", "asset_id"])
     return dom.select(
         "facility_id", "asset_id", "top_failure_type", "top_failure_count", "typed_failures",
         round_half_even(F.col("top_failure_count") / F.col("typed_failures") * F.lit(100.0), 1)
         .alias("top_failure_pct"))
 
 
-def fleet_dominant_failure(records: DataFrame, assets: DataFrame) -> DataFrame:
+def fleet_dominant_failure(records: DataFrame, assets: DataFrame,
+                           counts: DataFrame | None = None) -> DataFrame:
     """Per facility: the commonest failure type, its share and assets affected."""
-    asset_types = _type_counts(records, assets)
+    asset_types = type_counts(records, assets) if counts is None else counts
     per_type = asset_types.groupBy("facility_id", "failure_type").agg(
         F.sum("failure_count").alias("failure_count"),
         F.min("first_record").alias("first_record"),
