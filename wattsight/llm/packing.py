@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsight.llm.graph import saved
-from wattsight.llm.texts import as_array, slices
+from wattsight.llm.texts import LARGE_SLICE_BYTES, as_array, slices
 from wattsight.llm.tokens import encoder, vocabulary_path
 from wattsight.operators.joins import join_small
 
@@ -34,7 +34,7 @@ def queued_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
     id, and how many tokens of its source come before it in its part of the table."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, queue = TaskContext.get().partitionId(), defaultdict(int)
-        for rows in slices(batches):
+        for rows in slices(batches, max_bytes=LARGE_SLICE_BYTES):
             offsets, ids = encoder(vocabulary).encode(as_array(rows.column("text")), END_OF_TEXT)
             kind = np.uint16 if encoder(vocabulary).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
             ids, sizes, before = ids.astype(kind), np.diff(offsets), []

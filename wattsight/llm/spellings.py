@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattsight.llm.graph import saved
-from wattsight.llm.texts import as_array, slices, split_words
+from wattsight.llm.texts import LARGE_SLICE_BYTES, as_array, slices, split_words
 from wattsight.operators.joins import join_small
 
 LEAST_LENGTH = 6
@@ -40,7 +40,7 @@ def word_counts(documents: DataFrame, least_length: int = LEAST_LENGTH, least_co
     null text has none.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, max_bytes=LARGE_SLICE_BYTES):
             letters = pc.replace_substring_regex(as_array(rows.column("text")), "[^A-Za-z\u00C0-\u00FF]+", " ")
             words = split_words(letters)
             counts = pa.array(np.bincount(words.codes, minlength=len(words.vocabulary)))

@@ -18,7 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 12 << 20
+# Text that a task works on at a time; larger slices repeat fewer words and take more memory.
+SLICE_BYTES = 4 << 20
+LARGE_SLICE_BYTES = 12 << 20
 PART_BYTES = 2 << 20
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
@@ -44,7 +46,11 @@ def as_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` of text (one row at least)."""
+    """The same rows in batches of about ``max_bytes`` of text (one row at least).
+
+    Memory that a slice took goes back before the next one comes: the process is kept for
+    later tasks, beside those of other steps.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -53,6 +59,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
         starts = np.concatenate([[0], np.flatnonzero(np.diff(groups)) + 1, [batch.num_rows]])
         for start, end in zip(starts[:-1], starts[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> Words:

@@ -13,9 +13,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wattsight.llm.texts import split_parts, sum_by_text
+from wattsight.llm.texts import Words, split_parts, split_words, sum_by_text
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words kept per task between batches; the store starts afresh beyond it.
@@ -29,6 +30,12 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def cut_words(texts: pa.Array, lower: bool = True) -> Words:
+    """The texts' words; a comma or full stop that ends a word after a letter is a word of its
+    own, as it is for the vocabulary, so that fewer distinct words remain."""
+    return split_words(pc.replace_substring_regex(texts, r"([A-Za-z])([,.])(\s|$)", r"\1 \2\3"), lower)
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before."""
 
@@ -37,28 +44,24 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as unsigned 32-bit numbers; a comma or full stop at its end is encoded apart, as
-        the vocabulary does, so that fewer distinct words remain."""
-        parted = [(w[:-1], w[-1]) if w[-1] in ",." and w[-2:-1].isalnum() else (w, "") for w in words]
-        missing = list({part for pair in parted for part in pair if part and part not in self.known})
+        """Ids of each word as unsigned 32-bit numbers."""
+        missing = [word for word in words if word not in self.known]
         if len(self.known) + len(missing) > KEPT_WORDS:
-            self.known = {}
-            missing = list({part for pair in parted for part in pair if part})
+            self.known, missing = {}, words
         encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
         self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(missing, encoded))
-        known = self.known
-        return [known[core] + known[mark] if mark else known[core] for core, mark in parted]
+        return [self.known[word] for word in words]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """How many ids each text has."""
-        words = split_parts(texts)
+        words = split_parts(texts, cut_words)
         pool = self.word_ids(words.vocabulary.to_pylist())
         sizes = np.fromiter(map(len, pool), dtype=np.int64, count=len(pool)) // 4
         return sum_by_text(sizes[words.codes], words.offsets).astype(np.int64)
 
     def encode(self, texts: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """(offsets, ids) of the texts; ``end``, if given, follows each text's ids."""
-        words = split_parts(texts)
+        words = split_parts(texts, cut_words)
         pool = self.word_ids(words.vocabulary.to_pylist())
         codes, offsets = words.codes, words.offsets
         if end is not None:

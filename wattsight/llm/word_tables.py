@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattsight.llm.texts import Words, as_array, hash_strings, mix, slices, split_parts, split_words
-from wattsight.llm.tokens import laid_out, vocabulary_path
+from wattsight.llm.texts import Words, as_array, hash_strings, mix, slices, split_parts
+from wattsight.llm.tokens import cut_words, laid_out, vocabulary_path
 
 # Text of one slice.  Larger slices repeat fewer words; one takes several times its text in memory.
 SLICE_BYTES = 32 << 20
@@ -41,18 +41,11 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def cut_words(texts: pa.Array) -> Words:
-    """The texts' words in their own case.  A comma or full stop that ends a word after a
-    letter is a word of its own, as it is for the vocabulary."""
-    return split_words(pc.replace_substring_regex(texts, r"([A-Za-z])([,.])(\s|$)", r"\1 \2\3"), lower=False)
-
-
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Words]]:
     """Numbered slices; the numbers are the same whenever the partition is computed from the same rows."""
     first = TaskContext.get().partitionId() << 32
     for number, rows in enumerate(slices(batches, max_bytes=SLICE_BYTES)):
-        yield first + number, rows, split_parts(as_array(rows.column("text")), cut_words)
-        pa.default_memory_pool().release_unused()
+        yield first + number, rows, split_parts(as_array(rows.column("text")), partial(cut_words, lower=False))
 
 
 def _checksum(words: pa.Array, positions: np.ndarray) -> int:
