@@ -118,18 +118,21 @@ def redact(documents: DataFrame, automata: dict[str, Automaton]) -> DataFrame:
 
     ``n_chars``, where the documents have it, counts the new text.
     """
-    @F.pandas_udf("string")
-    def clean(texts):
-        def one(text: str | None) -> str | None:
-            if text is None:
-                return None
-            kept, place = [], 0
-            for secret in scan(text, automata):
-                if secret["start"] >= place:
-                    kept += [text[place:secret["start"]], REPLACEMENT]
-                place = max(place, secret["end"])
-            return "".join(kept) + text[place:] if kept else text
-        return texts.map(one, na_action="ignore")
+    def one(text: str | None) -> str | None:
+        if text is None:
+            return None
+        kept, place = [], 0
+        for secret in scan(text, automata):
+            if secret["start"] >= place:
+                kept += [text[place:secret["start"]], REPLACEMENT]
+            place = max(place, secret["end"])
+        return "".join(kept) + text[place:] if kept else text
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.RecordBatch.from_arrays([texts], ["text"])])
+        cleaned = [pa.array(map(one, part.column("text").to_pylist()), pa.string()) for part in parts]
+        return pa.concat_arrays(cleaned) if cleaned else texts
 
     may_hold = F.col("text").rlike(f"{_MAY_ASSIGN}|(?-i:{_MAY_HOLD})")
     cleaned = documents.withColumn("text", F.when(may_hold, clean("text")).otherwise(F.col("text")))
