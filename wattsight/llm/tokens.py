@@ -8,6 +8,7 @@ looked up.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -15,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wattsight.llm.texts import Words, split_parts, split_words, sum_by_text
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Words kept per task between batches; the store starts afresh beyond it.
-KEPT_WORDS = 600_000
+# Words kept per task between batches; beyond it, only those of the present batch stay.
+KEPT_WORDS = 500_000
+# Lower-case Latin letters only: such a word is one piece for the vocabulary as it stands.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
 # Words whose ids are put in place at a time.
 LAID_WORDS = 250_000
 
@@ -41,15 +45,21 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # The same merges without a search for special tokens, cases and word limits.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
     def word_ids(self, words: list[str]) -> list[bytes]:
         """Ids of each word as unsigned 32-bit numbers."""
         missing = [word for word in words if word not in self.known]
         if len(self.known) + len(missing) > KEPT_WORDS:
-            self.known, missing = {}, words
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(missing, encoded))
+            self.known = {word: self.known[word] for word in words if word in self.known}
+        plain = [word for word in missing if _PLAIN(word)]
+        other = [word for word in missing if not _PLAIN(word)]
+        for tokenizer, some in ((self.plain, plain), (self.tokenizer, other)):
+            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
         return [self.known[word] for word in words]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
