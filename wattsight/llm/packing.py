@@ -29,12 +29,12 @@ END_OF_TEXT = 1
 QUEUES = 1000
 
 
-def queued_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
+def queued_tokens(documents: DataFrame, vocabulary: str, slice_bytes: int = LARGE_SLICE_BYTES) -> DataFrame:
     """(doc_id, source, part, before, size, ids): each document's ids with the end
     id, and how many tokens of its source come before it in its part of the table."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, queue = TaskContext.get().partitionId(), defaultdict(int)
-        for rows in slices(batches, max_bytes=LARGE_SLICE_BYTES):
+        for rows in slices(batches, max_bytes=slice_bytes):
             offsets, ids = encoder(vocabulary).encode(as_array(rows.column("text")), END_OF_TEXT)
             kind = np.uint16 if encoder(vocabulary).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
             ids, sizes, before = ids.astype(kind), np.diff(offsets), []
@@ -119,16 +119,18 @@ def _placer(totals: list[int], length: int) -> Callable[[Iterable[pa.RecordBatch
     return place
 
 
-def pack(documents: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(documents: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_TOKENS,
+         slice_bytes: int = LARGE_SLICE_BYTES) -> DataFrame:
     """One row per piece of a document: doc_id, start, length, doc_tokens,
     sequence_id, offset and ids (unsigned 32-bit, little-endian).
 
+    ``slice_bytes`` is the text encoded at a time: less takes less memory and more time.
     ``length`` is a power of two.  Every sequence is full, and each holds its
     sources' tokens in the proportions of the whole corpus, to within a token per
     source and round.  A null text is an empty one, which still has its end id; a
     null source is a source of its own; an empty table gives no rows.
     """
-    tokens = saved(queued_tokens(documents, vocabulary or vocabulary_path()))
+    tokens = saved(queued_tokens(documents, vocabulary or vocabulary_path(), slice_bytes))
     parts = saved(tokens.groupBy("part", "source").agg(F.sum("size").alias("tokens")))
     largest = (parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
                .orderBy(F.desc("tokens"), "source").limit(QUEUES).collect())
