@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.llm import contamination, near_duplicates, packing, quality, secrets
+from wattsight.llm.texts import SLICE_BYTES
 from wattsight.session import work_dir
 
 # Documents below this quality go; it is lower than a good document's usual bound,
@@ -45,7 +46,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences that share the corpus's source mixture."""
-    return packing.pack(docs)
+    # Processes of the stages before still hold memory, so texts are encoded in small slices.
+    return packing.pack(docs, slice_bytes=SLICE_BYTES)
 
 
 STAGES = [
