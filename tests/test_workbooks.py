@@ -96,8 +96,8 @@ def test_workbook_files_load_into_an_empty_table(spark, tmp_path):
                                      for r in rows])
     target = tmp_path / "tables"
     batch = load_workbook_files(spark, str(uploads), str(target), out_dir=str(tmp_path / "out"))
-    stored = spark.read.parquet(str(target / "energy_usage.parquet"))
+    stored = read_table(spark, str(target), "energy_usage")
     dated = [r for r in rows if r["date"] is not None]
     assert stored.count() == batch.count() == len(dated)
-    facilities = spark.read.parquet(str(target / "facilities.parquet")).collect()
+    facilities = read_table(spark, str(target), "facilities").collect()
     assert [r["facility_id"] for r in facilities] == [rows[0]["facility_id"]]
