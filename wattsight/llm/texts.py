@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 4 << 20
 LARGE_SLICE_BYTES = 12 << 20
 PART_BYTES = 2 << 20
+# Arrow's own pools keep what a slice took; the system's gives it back, so that a process that
+# waits for later tasks stays small.
+pa.set_memory_pool(pa.system_memory_pool())
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
 
