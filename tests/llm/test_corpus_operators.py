@@ -242,6 +242,30 @@ def test_neighbours_against_all_pairs(spark):
     assert neighbours.nearest(table.limit(0), asked.limit(0)).count() == 0
 
 
+def test_neighbours_in_clusters_are_found_in_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ENTRIES", 150)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 60)
+    pick = np.random.default_rng(4)
+    centres = pick.normal(size=(40, 16))
+    vectors = (centres / np.linalg.norm(centres, axis=1)[:, None])[pick.integers(40, size=3000)]
+    vectors[:400] = vectors[7]
+    vectors = vectors + pick.normal(size=vectors.shape) * 0.03
+    index = neighbours.train_index(vectors, len(vectors))
+    share = neighbours.needed_share(index, vectors, 20)
+    sizes = np.bincount(index.cells(vectors), minlength=len(index.first) * len(index.second))
+    visited = index.visits(vectors[0], sizes.tolist(), share * len(vectors))
+    assert share < 0.3 and sizes[visited].sum() < 0.5 * len(vectors) and sizes.max() > neighbours.SHARD_ENTRIES
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = neighbours.usable_vectors(table).where("vec_id % 20 = 0")
+    found = neighbours.nearest(table, asked).groupBy("query_id").agg({"vec_id": "collect_set"}).collect()
+    hits = []
+    for q, ids in found:
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits.append(len(set(np.argsort(-scores)[:20]) & set(ids)) / 20)
+    assert len(found) == 150 and np.mean(hits) >= 0.9
+
+
 def test_archive_derivatives_refer_to_their_source(spark):
     page = "<title>A &amp; b</title><script>var t='</p>'</script><p>One <b>two</b><br>three <a href='/x?a=1&amp;b=2'>four</a>"
     rows = [("urn:uuid:1", "http://a.example/", page, "sha256:aa"), (None, None, None, None)]
