@@ -15,7 +15,7 @@ from wattsight.operators import changes, ingest
 from wattsight.session import dataset_key, work_dir
 from wattsight.sources.sinks import append_rows, has_rows, load_if_empty, write_csv, write_table
 from wattsight.sources.storage import new_stamp, read_stored
-from wattsight.sources.tables import log_deletes, read_table, table_path
+from wattsight.sources.tables import arrange_table, log_deletes, read_table, table_path
 from wattsight.sources.workbooks import read_energy_workbooks
 
 
@@ -97,6 +97,19 @@ def delete_request_apply(spark: SparkSession, tables_dir: str,
     return applied.select("request_id", "domain", "record_id", "status")
 
 
+def arrange_stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a copy of the readings by facility and time, from which later jobs read.
+
+    A report on one facility then opens only that facility's files.  Run it again when many
+    batches were added, which are read beside the copy until then.  Returns how many
+    readings each facility has, and the first and last time.
+    """
+    arrange_table(spark, tables_dir, "energy_usage")
+    return read_table(spark, tables_dir, "energy_usage").groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_reading"),
+        F.max("timestamp").alias("last_reading"))
+
+
 def delete_stored_rows(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Apply deletion requests for good: every later job leaves the deleted rows out.

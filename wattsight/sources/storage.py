@@ -68,10 +68,11 @@ def write_once(df: DataFrame, folder: str) -> str:
     return target
 
 
-def write_version(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as a new attempt of ``folder`` and return its path."""
+def write_version(df: DataFrame, folder: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as a new attempt of ``folder``, with a folder for each value of the
+    column ``partition_by`` if one is named, and return its path."""
     target = f"{folder.rstrip('/')}/attempt={new_stamp()}"
-    df.write.parquet(target)
+    df.write.parquet(target, partitionBy=partition_by)
     return target
 
 

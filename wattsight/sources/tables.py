@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattsight.schemas import SENSOR_RAW, TABLES
+from wattsight.sources.arranged import ARRANGED_BY, arranged_copy, table_parts, write_arranged
 from wattsight.sources.storage import append_batch, appended_folder, batch_paths, deleted_folder, stored_paths
 
 
@@ -31,17 +32,32 @@ DELETE_KEYS = {"energy_usage": ["record_id", "facility_id"], "maintenance_record
 def read_table(spark: SparkSession, tables_dir: str, name: str, deleted: bool = False) -> DataFrame:
     """Read one stored table with its explicit schema (no inference): the stored
     files and every committed batch appended to them, without the rows that its
-    delete log names (``deleted`` keeps those too).
+    delete log names (``deleted`` keeps those too).  Where a copy arranged for lookups
+    holds some of them, they are read from there.
 
     The log holds keys only, so the planner sends it to the scanning tasks while its files
     are small, and shuffles both sides by key beyond that.
     """
     path = table_path(tables_dir, name)
-    rows = spark.read.schema(TABLES[name]).parquet(*(stored_paths(spark, path) or [path]))
+    copy, others = arranged_copy(spark, path) if name in ARRANGED_BY else (None, stored_paths(spark, path))
+    reader = spark.read.schema(TABLES[name])
+    rows = reader.parquet(*(others or [path])) if others or not copy else None
+    if copy:
+        arranged = reader.parquet(copy).select(*TABLES[name].fieldNames())
+        rows = arranged.union(rows) if rows else arranged
     gone = [] if deleted or name not in DELETE_KEYS else batch_paths(spark, deleted_folder(path))
     return without_deleted(rows, name, gone) if gone else rows
 
 
+def arrange_table(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """Write a copy of a stored table that later reads open only in part; see ``ARRANGED_BY``."""
+    path = table_path(tables_dir, name)
+    parts = table_parts(spark, path)
+    if parts:
+        rows = spark.read.schema(TABLES[name]).parquet(*parts.values())
+        write_arranged(rows, list(parts), path, ARRANGED_BY[name])
+
+
 def without_deleted(rows: DataFrame, name: str, logs: list[str]) -> DataFrame:
     """``rows`` of the table ``name`` without those that the log files name."""
     keys = DELETE_KEYS[name]
