@@ -1,7 +1,7 @@
 """Joining a large table to a small per-key table (statistics, assets).
 
 The small side is materialised first (a checkpoint in the shared folder), so
-its size is a counted fact rather than a planner estimate.  Up to
+its size is a measured fact rather than a planner estimate.  Up to
 ``BROADCAST_BYTES`` it is broadcast and the large side is never shuffled.
 Beyond that both sides are shuffled.  A caller whose keys may be hot names columns to
 salt by: every large-side row then gets one of ``salts`` values, and each small-side
@@ -11,11 +11,11 @@ row is repeated once per salt, so a key holding a third of all rows is spread ov
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, ByteType, DateType, DoubleType, FloatType,
-                               IntegerType, LongType, ShortType, TimestampNTZType,
-                               TimestampType)
+from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, ByteType, DateType, DoubleType,
+                               FloatType, IntegerType, LongType, ShortType, StringType, StructField,
+                               TimestampNTZType, TimestampType)
 
 from wattsight.session import work_dir
 
@@ -23,12 +23,29 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 64
 
 
-def _row_bytes(df: DataFrame) -> int:
-    """A generous per-row size estimate: 8 bytes per fixed-width value, 64 per
-    string or nested value, plus the row header."""
-    fixed = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType,
-             DateType, TimestampType, TimestampNTZType)
-    return 16 + sum(8 if isinstance(f.dataType, fixed) else 64 for f in df.schema.fields)
+_FIXED = (BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType,
+          DateType, TimestampType, TimestampNTZType)
+
+
+def _value_bytes(field: StructField) -> Column:
+    """About how many bytes each value of a column takes beyond its 8 in the row."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, _FIXED):
+        return F.lit(0)
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, _FIXED):
+        return F.coalesce(F.size(value), F.lit(0)) * 8 + 16
+    # The text form of a nested value is seldom much smaller than the value.
+    return F.octet_length(F.to_json(F.struct(value))) * 2
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows take in memory, long strings and arrays included."""
+    row = F.lit(16 + 8 * len(df.columns)).cast("long")
+    for field in df.schema.fields:
+        row = row + _value_bytes(field)
+    return df.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
 
 
 def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
@@ -43,7 +60,7 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "in
     """
     work_dir(small.sparkSession)
     small = small.checkpoint(eager=True)
-    if small.count() * _row_bytes(small) <= broadcast_bytes:
+    if measured_bytes(small) <= broadcast_bytes:
         return big.join(F.broadcast(small), keys, how)
     if not salt_from:
         return big.join(small, keys, how)
