@@ -16,9 +16,6 @@ from wattsight.llm import contamination, near_duplicates, packing, quality, secr
 from wattsight.llm.texts import SLICE_BYTES
 from wattsight.session import work_dir
 
-# Documents below this quality go; it is lower than a good document's usual bound,
-# so that doubtful ones stay.
-LEAST_QUALITY = 0.5
 # Documents that share so much of their text, or more, count as copies.
 COPY_PERCENT = 80
 
@@ -26,7 +23,7 @@ COPY_PERCENT = 80
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     model = quality.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.where(quality.quality_score(model)(F.col("text")) >= LEAST_QUALITY)
+    return docs.where(quality.quality_score(model)(F.col("text")) >= quality.GOOD_SCORE)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
