@@ -1,10 +1,16 @@
 """The global consumption regressor: a random forest on calendar, weather and
-occupancy features of every facility's readings."""
+occupancy features of every facility's readings.
+
+A forest only tells values apart that lie in different bins, so readings whose features
+lie in the same bins are alike to it.  In large tables such readings are merged into
+weighted rows, and each combination of bins is predicted once.  Every reading counts, and
+training takes about as long as for a table of ``MERGED_ROWS``.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +19,9 @@ from wattsight.functions.calendar import hour_of, is_weekend
 from wattsight.functions.rounding import round_half_even
 from wattsight.models import FOREST_MEMORY_MB
 from wattsight.models.splits import random_split
+from wattsight.operators.joins import join_small
+from wattsight.session import work_dir
+from wattsight.sources.storage import write_version
 
 FEATURES = ["hour", "outdoor_temp", "occupancy", "weekend"]
 
@@ -22,6 +31,11 @@ NUM_TREES = 200
 MAX_DEPTH = 10
 MAX_BINS = 64
 SEED = 42
+# Tables with more usable readings are merged into about so many weighted rows.
+MERGED_ROWS = 200_000
+# The merged rows are dealt by their features into so many parts on any cluster, since a
+# forest's random draws follow the parts.
+MERGED_PARTS = 16
 
 
 def consumption_features(energy: DataFrame) -> DataFrame:
@@ -51,14 +65,67 @@ def consumption_pipeline(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
     return Pipeline(stages=[cast, assemble, forest])
 
 
-def train_consumption_model(energy: DataFrame, num_trees: int = NUM_TREES,
-                            max_depth: int = MAX_DEPTH) -> tuple[PipelineModel, DataFrame]:
+def bin_limits(rows: DataFrame, column: str) -> list[float]:
+    """Limits of at most MAX_BINS bins: one for each value if there are so few, else with
+    equal shares of the rows."""
+    values = sorted(row[0] for row in rows.select(column).distinct().limit(MAX_BINS + 1).collect())
+    if len(values) <= MAX_BINS:
+        inner = [(a + b) / 2 for a, b in zip(values, values[1:])]
+    else:
+        inner = sorted(set(rows.approxQuantile(column, [i / MAX_BINS for i in range(1, MAX_BINS)], 0.001)))
+    return [-float("inf"), *inner, float("inf")]
+
+
+def merged_readings(binned: DataFrame, features: list[str], merged_rows: int) -> DataFrame:
+    """Readings with equal binned features as rows with their mean ``label`` and their number
+    as ``weight``.
+
+    What readings of one row differ in is the same before and after any split, so a tree gains
+    the same by a split as from single readings.  Frequent combinations keep several rows, with
+    readings dealt by id, for the forest to draw from.
+    """
+    shares = max(1, merged_rows // max(1, binned.select(*features).distinct().count()))
+    share = F.pmod(F.xxhash64("record_id"), F.lit(shares)).alias("share")
+    return (binned.groupBy(*features, share)
+            .agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight"))
+            .repartition(MERGED_PARTS, *features).sortWithinPartitions(*features, "share"))
+
+
+def fit_merged(train: DataFrame, num_trees: int, max_depth: int, merged_rows: int) -> PipelineModel:
+    """The same forest learnt from merged readings; the model holds the bins."""
+    cast, assemble, forest = consumption_pipeline(num_trees, max_depth, FOREST_MEMORY_MB).getStages()
+    rows = cast.transform(train)
+    bins = Bucketizer(inputCols=["temp_f", "occupancy_f"], outputCols=["temp_bin", "occupancy_bin"],
+                      splitsArray=[bin_limits(rows, "temp_f"), bin_limits(rows, "occupancy_f")],
+                      handleInvalid="keep")
+    assemble.setInputCols(["hour_f", "temp_bin", "occupancy_bin", "weekend_f"])
+    merged = merged_readings(bins.transform(rows), assemble.getInputCols(), merged_rows)
+    fitted = forest.setWeightCol("weight").fit(assemble.transform(merged))
+    return PipelineModel([cast, bins, assemble, fitted])
+
+
+def train_consumption_model(energy: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
+                            merged_rows: int = MERGED_ROWS) -> tuple[PipelineModel, DataFrame]:
     """Fit on a repeatable 80% of usable readings; returns the model and a
     one-row report of train/test sizes, held-out MAE and R^2."""
-    data = random_split(consumption_features(energy), 0.2, SEED)
-    train = data.where(~F.col("is_test"))
-    model = consumption_pipeline(num_trees, max_depth, FOREST_MEMORY_MB).fit(train)
-    return model, held_out_report(model.transform(data))
+    usable = consumption_features(energy)
+    data = random_split(usable, 0.2, SEED)
+    if usable.count() <= merged_rows:
+        model = consumption_pipeline(num_trees, max_depth, FOREST_MEMORY_MB).fit(data.where(~F.col("is_test")))
+        return model, held_out_report(model.transform(data))
+    spark = energy.sparkSession
+    data = spark.read.parquet(write_version(data, f"{work_dir(spark)}/consumption-training"))
+    model = fit_merged(data.where(~F.col("is_test")), num_trees, max_depth, merged_rows)
+    return model, held_out_report(with_prediction(model, data))
+
+
+def with_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Adds the model's ``prediction``, made once for each combination of features."""
+    *prepare, assemble, forest = model.stages
+    ready, features = PipelineModel(prepare).transform(rows), assemble.getInputCols()
+    complete = ready.select(*features).dropna(how="any").distinct().repartition(MERGED_PARTS, *features)
+    known = forest.transform(assemble.transform(complete)).select(*features, "prediction")
+    return join_small(ready, known, features, "left")
 
 
 def held_out_report(pred: DataFrame) -> DataFrame:
