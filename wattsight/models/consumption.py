@@ -151,7 +151,7 @@ def score_readings(model: PipelineModel, readings: DataFrame) -> DataFrame:
                            is_weekend("timestamp").cast("int").alias("weekend"))
     complete = F.col("outdoor_temp").isNotNull() & F.col("occupancy").isNotNull()
     expected = F.when(complete, F.col("prediction"))
-    return model.transform(rows).select(
+    return with_prediction(model, rows).select(
         "record_id", "facility_id", expected.alias("expected_consumption"),
         (F.col("power_consumption") - expected).alias("excess_consumption"))
 
