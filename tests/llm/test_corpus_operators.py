@@ -223,6 +223,15 @@ def test_likelihood_keeps_what_it_learnt_from_a_text_when_more_texts_come(spark,
     assert bits[0] < 1 and bits[30] > 4
 
 
+def test_weights_are_learnt_from_whole_texts(spark):
+    texts = spark.createDataFrame([(i, prose(i, 6000)) for i in range(12)], "doc_id long, text string")
+    counts = language_model.saved(language_model.corpus_counts(texts))
+    mixture = spark.sparkContext.broadcast(language_model.frequent_contexts(counts))
+    short = texts.withColumn("text", F.substring("text", 1, 20_000))
+    whole, part = (language_model.fit_weights(counts, rows, mixture) for rows in (texts, short))
+    assert not np.allclose(whole, part)
+
+
 def test_neighbours_against_all_pairs(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 8))
     vectors[700:1200] = vectors[3]

@@ -25,7 +25,6 @@ HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 SHARED_WORDS = 200_000
 # Contexts whose counts every task gets, likewise.
 SHARED_CONTEXTS = 200_000
-WEIGHT_TEXTS = 300
 # Texts are dealt into groups of about so many bytes, and into a few groups at least.
 GROUP_BYTES, LEAST_GROUPS = 8 << 20, 8
 SLICE_BYTES = 1 << 20
@@ -100,7 +99,7 @@ def with_contexts(texts: DataFrame, counts: DataFrame, mixture: Broadcast):
 
 
 def fit_weights(counts: DataFrame, documents: DataFrame, mixture: Broadcast) -> np.ndarray:
-    """Starting weights from at most WEIGHT_TEXTS documents.
+    """Starting weights from all documents.
 
     Each group of texts is predicted from what all others have counted, as a new text
     would be, and the weights that the groups arrive at are averaged by size.
@@ -117,9 +116,7 @@ def fit_weights(counts: DataFrame, documents: DataFrame, mixture: Broadcast) ->
         return pa.table({"place": np.arange(CONTEXTS * GATES), "size": np.full(CONTEXTS * GATES, size),
                          "weight": predictor.weights.ravel().astype(np.float64)})
 
-    sample = (documents.select("doc_id", F.substring("text", 1, 20_000).alias("text"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(WEIGHT_TEXTS))
-    learnt = (with_contexts(saved(sample), counts, mixture).applyInArrow(learn, "place long, size long, weight double")
+    learnt = (with_contexts(documents, counts, mixture).applyInArrow(learn, "place long, size long, weight double")
               .groupBy("place").agg((F.sum(F.col("weight") * F.col("size")) / F.sum("size")).alias("weight")).collect())
     weights = mixture.value.weights.copy()
     for row in learnt:
