@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.llm import contamination, near_duplicates, packing, quality, secrets
-from wattsight.llm.texts import SLICE_BYTES
+from wattsight.llm.texts import PART_BYTES
 from wattsight.session import work_dir
 
 # Documents that share so much of their text, or more, count as copies.
@@ -44,7 +44,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences that share the corpus's source mixture."""
     # Processes of the stages before still hold memory, so texts are encoded in small slices.
-    return packing.pack(docs, slice_bytes=SLICE_BYTES)
+    return packing.pack(docs, slice_bytes=PART_BYTES)
 
 
 STAGES = [

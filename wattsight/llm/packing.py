@@ -25,6 +25,8 @@ from wattsight.operators.joins import join_small
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
+# A task remembers the ids of a word for every so many bytes that it encodes at a time.
+BYTES_PER_KEPT_WORD = 24
 # Sources with a queue of their own, largest first; all smaller ones share one more.
 QUEUES = 1000
 
@@ -34,9 +36,10 @@ def queued_tokens(documents: DataFrame, vocabulary: str, slice_bytes: int = LARG
     id, and how many tokens of its source come before it in its part of the table."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, queue = TaskContext.get().partitionId(), defaultdict(int)
+        words = encoder(vocabulary, slice_bytes // BYTES_PER_KEPT_WORD)
         for rows in slices(batches, max_bytes=slice_bytes):
-            offsets, ids = encoder(vocabulary).encode(as_array(rows.column("text")), END_OF_TEXT)
-            kind = np.uint16 if encoder(vocabulary).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+            offsets, ids = words.encode(as_array(rows.column("text")), END_OF_TEXT)
+            kind = np.uint16 if words.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
             ids, sizes, before = ids.astype(kind), np.diff(offsets), []
             for source, size in zip(rows.column("source").to_pylist(), sizes.tolist()):
                 before.append(queue[source])
@@ -124,7 +127,8 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = SEQU
     """One row per piece of a document: doc_id, start, length, doc_tokens,
     sequence_id, offset and ids (unsigned 32-bit, little-endian).
 
-    ``slice_bytes`` is the text encoded at a time: less takes less memory and more time.
+    ``slice_bytes`` is the text encoded at a time, and decides how many words' ids a task
+    remembers: less takes less memory and more time.
     ``length`` is a power of two.  Every sequence is full, and each holds its
     sources' tokens in the proportions of the whole corpus, to within a token per
     source and round.  A null text is an empty one, which still has its end id; a

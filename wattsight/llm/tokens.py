@@ -43,7 +43,8 @@ def cut_words(texts: pa.Array, lower: bool = True) -> Words:
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         self.tokenizer = Tokenizer.from_file(path)
         # The same merges without a search for special tokens, cases and word limits.
         self.plain = Tokenizer(self.tokenizer.model)
@@ -53,7 +54,7 @@ class WordEncoder:
     def word_ids(self, words: list[str]) -> list[bytes]:
         """Ids of each word as unsigned 32-bit numbers."""
         missing = [word for word in words if word not in self.known]
-        if len(self.known) + len(missing) > KEPT_WORDS:
+        if len(self.known) + len(missing) > self.kept_words:
             self.known = {word: self.known[word] for word in words if word in self.known}
         plain = [word for word in missing if _PLAIN(word)]
         other = [word for word in missing if not _PLAIN(word)]
@@ -95,7 +96,7 @@ def laid_out(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """One encoder per Python process and vocabulary."""
+def encoder(path: str, kept_words: int = KEPT_WORDS) -> WordEncoder:
+    """One encoder per Python process, vocabulary and number of words kept."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(path)
+    return WordEncoder(path, kept_words)
