@@ -121,6 +121,19 @@ def test_packing_is_a_round_trip_without_padding(spark, documents):
     assert packing.pack(empty(spark)).count() == 0
 
 
+def test_packing_encodes_in_batches_no_larger_than_a_slice(spark, documents, monkeypatch):
+    key, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", []
+
+    def save(frame, real=packing.saved):
+        sizes.append(spark.conf.get(key, None))
+        return real(frame)
+
+    own = spark.conf.get(key, None)
+    monkeypatch.setattr(packing, "saved", save)
+    packing.pack(documents, slice_bytes=1 << 20)
+    assert sizes == [str(1 << 20), own] and spark.conf.get(key, None) == own
+
+
 def test_secrets_of_known_and_inferred_forms(spark):
     # The credentials below are made up for the test.
     pick = random.Random(3)

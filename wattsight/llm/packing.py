@@ -22,11 +22,14 @@ from wattsight.llm.graph import saved
 from wattsight.llm.texts import LARGE_SLICE_BYTES, as_array, slices
 from wattsight.llm.tokens import encoder, vocabulary_path
 from wattsight.operators.joins import join_small
+from wattsight.session import temporary_settings
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 # A task remembers the ids of a word for every so many bytes that it encodes at a time.
 BYTES_PER_KEPT_WORD = 24
+# Ids placed at a time; placing takes many times their memory.
+PLACED_BYTES = 1 << 20
 # Sources with a queue of their own, largest first; all smaller ones share one more.
 QUEUES = 1000
 
@@ -80,7 +83,7 @@ def _placer(totals: list[int], length: int) -> Callable[[Iterable[pa.RecordBatch
         return (r * steps + r * rests // rounds).astype(np.int64)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, text="ids", max_bytes=4 << 20):
+        for rows in slices(batches, text="ids", max_bytes=PLACED_BYTES):
             sizes, queues = rows.column("size").to_numpy(), rows.column("queue").to_numpy()
             firsts = rows.column("first").to_numpy()
             kind = np.uint16 if rows.column("ids")[0].as_buffer().size == 2 * sizes[0] else np.uint32
@@ -134,12 +137,14 @@ def pack(documents: DataFrame, vocabulary: str | None = None, length: int = SEQU
     source and round.  A null text is an empty one, which still has its end id; a
     null source is a source of its own; an empty table gives no rows.
     """
-    tokens = saved(queued_tokens(documents, vocabulary or vocabulary_path(), slice_bytes))
+    spark = documents.sparkSession
+    # Spark and the encoding process both hold a batch as a whole, so it is no larger than a slice.
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(slice_bytes)}):
+        tokens = saved(queued_tokens(documents, vocabulary or vocabulary_path(), slice_bytes))
     parts = saved(tokens.groupBy("part", "source").agg(F.sum("size").alias("tokens")))
     largest = (parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
                .orderBy(F.desc("tokens"), "source").limit(QUEUES).collect())
     totals = [row["tokens"] for row in largest]
-    spark = documents.sparkSession
     numbers = spark.createDataFrame([(row["source"], i) for i, row in enumerate(largest)],
                                     "source string, queue int")
     queued = parts.join(F.broadcast(numbers), "source", "left").withColumn(
