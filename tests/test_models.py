@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import shutil
 
@@ -11,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from wattsight.models import consumption, failure
+from wattsight.models import consumption, failure, splits
 from wattsight.plans import model_jobs
 from wattsight.sources.sinks import append_rows
 from wattsight.sources.tables import log_deletes, read_table
@@ -161,3 +162,21 @@ def test_bins_hold_single_values_or_equal_shares(spark):
     assert consumption.bin_limits(few, "x") == [-math.inf, 0.5, 1.5, math.inf]
     many = consumption.bin_limits(spark.range(10_000).select(F.col("id").cast("double").alias("x")), "x")
     assert len(many) == consumption.MAX_BINS + 1 and many == sorted(many)
+
+
+def test_stored_hash_digits_split_like_whole_hashes(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "record_id")
+    stored = rows.withColumn("digits", splits.first_digits(42))
+    order = sorted(range(5000), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    for split in (splits.random_split(rows), splits.random_split(stored, digits="digits")):
+        assert {r[0] for r in split.where("is_test").select("record_id").collect()} == set(order[:1000])
+
+
+def test_scenarios_of_one_file_are_predicted_by_several_tasks(spark, small_dir):
+    model = model_jobs.consumption_model(spark, small_dir)
+    scenarios = spark.range(0, 5000, 1, 1).selectExpr(
+        "id AS scenario_id", "CAST(id % 24 AS INT) AS hour", "id / 200D AS outdoor_temp",
+        "CAST(id % 90 AS DOUBLE) AS occupancy", "id % 7 > 4 AS is_weekend")
+    found = consumption.predict_consumption(model, scenarios)
+    assert found.rdd.getNumPartitions() == 5000 // consumption.SCENARIOS_PER_TASK + 1
+    assert found.where("predicted_consumption IS NOT NULL").count() == 5000

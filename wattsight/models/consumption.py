@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wattsight.functions.calendar import hour_of, is_weekend
 from wattsight.functions.rounding import round_half_even
 from wattsight.models import FOREST_MEMORY_MB
-from wattsight.models.splits import random_split
+from wattsight.models.splits import first_digits, random_split
 from wattsight.operators.joins import join_small
 from wattsight.session import work_dir
 from wattsight.sources.storage import write_version
@@ -36,6 +36,8 @@ MERGED_ROWS = 200_000
 # The merged rows are dealt by their features into so many parts on any cluster, since a
 # forest's random draws follow the parts.
 MERGED_PARTS = 16
+# A forest takes long for each row, so even a small table of scenarios is dealt into several tasks.
+SCENARIOS_PER_TASK = 2_000
 
 
 def consumption_features(energy: DataFrame) -> DataFrame:
@@ -109,14 +111,17 @@ def train_consumption_model(energy: DataFrame, num_trees: int = NUM_TREES, max_d
     """Fit on a repeatable 80% of usable readings; returns the model and a
     one-row report of train/test sizes, held-out MAE and R^2."""
     usable = consumption_features(energy)
-    data = random_split(usable, 0.2, SEED)
     if usable.count() <= merged_rows:
+        data = random_split(usable, 0.2, SEED)
         model = consumption_pipeline(num_trees, max_depth, FOREST_MEMORY_MB).fit(data.where(~F.col("is_test")))
         return model, held_out_report(model.transform(data))
     spark = energy.sparkSession
-    data = spark.read.parquet(write_version(data, f"{work_dir(spark)}/consumption-training"))
-    model = fit_merged(data.where(~F.col("is_test")), num_trees, max_depth, merged_rows)
-    return model, held_out_report(with_prediction(model, data))
+    stored = write_version(usable.withColumn("digits", first_digits(SEED)), f"{work_dir(spark)}/consumption-training")
+    data = random_split(spark.read.parquet(stored), 0.2, SEED, digits="digits")
+    train, test = data.where(~F.col("is_test")), data.where("is_test")
+    model = fit_merged(train, num_trees, max_depth, merged_rows)
+    # Training rows are only counted, so they need no prediction.
+    return model, held_out_report(with_prediction(model, test).unionByName(train, allowMissingColumns=True))
 
 
 def with_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def with_prediction(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def held_out_report(pred: DataFrame) -> DataFrame:
-    """One row from predictions of all rows: sizes and test-row MAE and R^2."""
+    """One row from all rows, the test rows with predictions: sizes and test-row MAE and R^2."""
     t = F.col("is_test")
     err = F.col("prediction") - F.col("label")
     agg = pred.agg(F.count_if(~t).alias("train_rows"), F.count_if(t).alias("test_rows"),
@@ -163,7 +168,8 @@ def predict_consumption(model: PipelineModel, scenarios: DataFrame) -> DataFrame
     complete = F.lit(True)
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
-    scored = model.transform(rows)
+    tasks = rows.count() // SCENARIOS_PER_TASK + 1
+    scored = model.transform(rows.repartition(tasks))
     return scored.select("scenario_id",
                          F.when(complete, round_half_even("prediction", 2))
                          .alias("predicted_consumption"))
