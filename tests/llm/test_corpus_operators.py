@@ -7,6 +7,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from wattsight.llm import (archives, contamination, edited_tokens, language_model, near_duplicates, neighbours,
-                           packing, quality, secrets, toxicity)
+from wattsight.llm import (archives, contamination, context_mixing, edited_tokens, language_model, near_duplicates,
+                           neighbours, packing, quality, secrets, toxicity)
 from wattsight.llm.automata import Automaton
 from wattsight.llm.graph import components
 from wattsight.llm.tokens import vocabulary_path
@@ -236,6 +237,34 @@ def test_likelihood_keeps_what_it_learnt_from_a_text_when_more_texts_come(spark,
     assert bits[0] < 1 and bits[30] > 4
 
 
+def test_stored_counts_are_complete_and_not_shuffled_again(spark, documents, monkeypatch):
+    monkeypatch.setattr(language_model, "HELD_CELLS", 500)
+    stored = language_model.by_context(language_model.corpus_counts(documents))
+    cells = language_model.context_cells(stored)
+    by_context = cells.groupBy("context").agg(F.sum("seen"))
+    assert "Exchange" not in by_context._jdf.queryExecution().executedPlan().toString()
+    offsets, data = language_model.text_bytes(documents.select("text").toArrow().column("text").combine_chunks())
+    expected = Counter((context_mixing.context_keys(data, offsets) << 8 | data).ravel().tolist())
+    assert {r.cell: r.seen for r in cells.collect()} == expected and cells.count() == len(expected)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("corpus_counts")]
+
+
+def test_contexts_against_plain_slices():
+    # Made-up bytes with many spaces, and texts shorter than a context.
+    pick = random.Random(3)
+    texts = [bytes(pick.choices([9, 32, 33, 97, 127, 128, 255], weights=[1, 2, 3, 9, 3, 3, 3], k=n)) + b"\0"
+             for n in (0, 1, 4, 5, 6, 7, 300)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    found = context_mixing.context_keys(np.frombuffer(b"".join(texts), dtype=np.uint8), offsets)
+    expected = []
+    for text in texts:
+        for end in range(len(text)):
+            word = re.search(rb"[^\x00-\x20]*$", text[:end])[0]
+            expected.append([int.from_bytes(part) | kind << 48 for kind, part in
+                             enumerate((text[max(0, end - 3):end], text[max(0, end - 5):end], word[-6:]))])
+    assert found.T.tolist() == expected
+
+
 def test_weights_are_learnt_from_whole_texts(spark):
     texts = spark.createDataFrame([(i, prose(i, 6000)) for i in range(12)], "doc_id long, text string")
     counts = language_model.saved(language_model.corpus_counts(texts))

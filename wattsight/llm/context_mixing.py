@@ -27,6 +27,8 @@ SLOT_BITS = 20
 # Odds are kept as whole sixteenths in one byte.
 _STEP = 16.0
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# The same byte seven times: its lower bits, what lifts 33 to 128, and its top bit.
+_LOW_BITS, _PAST_SPACE, _TOP_BITS = (int.from_bytes(bytes([b] * 7)) for b in (0x7F, 0x5F, 0x80))
 
 
 class Code:
@@ -56,25 +58,22 @@ class Code:
 def context_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each predictor's context at every byte of several texts: the last three and five
     bytes, and the current word so far (its last six bytes)."""
-    # How many bytes of its text each byte has before it, counted up to six.
-    behind = np.full(len(data), 6, dtype=np.uint8)
+    padded = np.concatenate([np.zeros(8, dtype=np.uint8), data])
+    # The eight bytes before each byte as one number, the nearest in its lowest digits.
+    before = np.ndarray(len(data), dtype=">i8", buffer=padded, strides=(1,))
+    last = before.astype(np.int64)
+    last &= (1 << 48) - 1
+    # A text's first bytes have fewer before them.
     for place in range(6):
-        behind[offsets[:-1][np.diff(offsets) > place] + place] = place
-    padded = np.concatenate([np.zeros(6, dtype=np.uint8), data])
+        last[offsets[:-1][np.diff(offsets) > place] + place] &= (1 << 8 * place) - 1
     keys = np.empty((CONTEXTS, len(data)), dtype=np.int64)
     for start in range(0, len(data), BLOCK_BYTES):
-        block = slice(start, min(start + BLOCK_BYTES, len(data)))
-        size = block.stop - start
-        last, word = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
-        inside = np.ones(size, dtype=bool)
-        for back in range(1, 7):
-            before = padded[start + 6 - back:block.stop + 6 - back] * (behind[block] >= back)
-            inside &= before > 32
-            word |= (before * inside).astype(np.int64) << (8 * back - 8)
-            last |= before.astype(np.int64) << (8 * back - 8)
-            if back in (3, 5):
-                keys[back // 4, block] = last
-        keys[2, block] = word
+        some = last[start:start + BLOCK_BYTES]
+        keys[0, start:start + BLOCK_BYTES] = some & ((1 << 24) - 1)
+        keys[1, start:start + BLOCK_BYTES] = some & ((1 << 40) - 1)
+        # The top bit of each byte tells whether it is white space (32 or less), which ends a word.
+        space = ~((some & _LOW_BITS) + _PAST_SPACE | some) & _TOP_BITS
+        keys[2, start:start + BLOCK_BYTES] = some & (((space & -space) >> 7) - 1)
     keys |= np.arange(CONTEXTS)[:, None] << 48
     return keys
 

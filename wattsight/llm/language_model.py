@@ -8,6 +8,7 @@ go to every task, and all others are joined to the texts that have them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from wattsight.llm.context_mixing import CONTEXTS, END_BYTE, GATES, Mixture, add_up, context_keys
 from wattsight.llm.graph import saved
 from wattsight.llm.texts import as_array, fold, hash_strings, slices, split_words, sum_by_text
+from wattsight.session import work_dir
 
 HELD_OUT_FOLDS, HELD_OUT_FOLD = 7, 2
 # Words whose counts every task gets; the counts of all others are joined.
@@ -28,6 +30,8 @@ SHARED_CONTEXTS = 200_000
 # Texts are dealt into groups of about so many bytes, and into a few groups at least.
 GROUP_BYTES, LEAST_GROUPS = 8 << 20, 8
 SLICE_BYTES = 1 << 20
+# Cells that a task adds up before it hands them on.
+HELD_CELLS = 2_000_000
 _WORD, _BYTE, _CELL = 0, 1, 2
 
 
@@ -41,32 +45,60 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def corpus_counts(documents: DataFrame) -> DataFrame:
-    """(kind, key, count) over all documents: words by hash, bytes, and cells of contexts."""
+    """(context, kind, key, count) over all documents: words by hash, bytes, and cells of
+    contexts.  Only cells have a context; the others have their key in its place."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            keys = keys.astype(np.int64)
             return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), kind, dtype=np.int32)), pa.array(keys.astype(np.int64)),
-                 pa.array(counts.astype(np.int64))], ["kind", "key", "count"])
+                [pa.array(keys >> 8 if kind == _CELL else keys), pa.array(np.full(len(keys), kind, dtype=np.int32)),
+                 pa.array(keys), pa.array(counts.astype(np.int64))], ["context", "kind", "key", "count"])
 
+        def cell_rows() -> Iterator[pa.RecordBatch]:
+            for start in range(0, len(held[0]), 100_000):
+                yield rows(_CELL, held[0][start:start + 100_000], held[1][start:start + 100_000])
+
+        held = none = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for part in slices(batches, max_bytes=4 * SLICE_BYTES):
             words = split_words(part.column("text"))
             yield rows(_WORD, hash_strings(words.vocabulary).view(np.int64),
                        np.bincount(words.codes, minlength=len(words.vocabulary)))
             offsets, data = text_bytes(part.column("text"))
             yield rows(_BYTE, *add_up(data.astype(np.int64)))
-            for keys in context_keys(data, offsets):
-                cells, counts = add_up(keys << 8 | data)
-                for start in range(0, len(cells), 100_000):
-                    yield rows(_CELL, cells[start:start + 100_000], counts[start:start + 100_000])
+            # Cells are added up over slices, so that few of them leave the task twice.
+            found = [held, *(add_up(keys << 8 | data) for keys in context_keys(data, offsets))]
+            held = add_up(*(np.concatenate(column) for column in zip(*found)))
+            if len(held[0]) > HELD_CELLS:
+                yield from cell_rows()
+                held = none
+        yield from cell_rows()
+
+    return (documents.select("text").mapInArrow(count, "context long, kind int, key long, count long")
+            .repartition(_parts(documents.sparkSession), "context")
+            .groupBy("context", "kind", "key").agg(F.sum("count").alias("count")))
+
+
+def _parts(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
-    return (documents.select("text").mapInArrow(count, "kind int, key long, count long")
-            .groupBy("kind", "key").agg(F.sum("count").alias("count")))
+def by_context(counts: DataFrame) -> DataFrame:
+    """The same counts, stored in buckets by context: what reads or joins them by context
+    does not shuffle them again."""
+    spark = counts.sparkSession
+    name = f"corpus_counts_{uuid4().hex}"
+    (counts.write.bucketBy(_parts(spark), "context").sortBy("context", "key")
+     .option("path", f"{work_dir(spark)}/{name}").saveAsTable(name))
+    stored = spark.table(name)
+    # Only the name goes; the files stay as long as other checkpoints.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def context_cells(counts: DataFrame) -> DataFrame:
     """(context, cell, seen) of all contexts."""
     return counts.where(F.col("kind") == _CELL).select(
-        F.shiftright("key", 8).alias("context"), F.col("key").alias("cell"), F.col("count").alias("seen"))
+        "context", F.col("key").alias("cell"), F.col("count").alias("seen"))
 
 
 def frequent_contexts(counts: DataFrame) -> Mixture:
@@ -74,7 +106,8 @@ def frequent_contexts(counts: DataFrame) -> Mixture:
     cells = context_cells(counts)
     frequent = (cells.groupBy("context").agg(F.sum("seen").alias("total"))
                 .orderBy(F.desc("total"), "context").limit(SHARED_CONTEXTS).select("context"))
-    shared = cells.join(saved(frequent).hint("merge"), "context", "left_semi").select("cell", "seen").toArrow()
+    # At most SHARED_CONTEXTS numbers.
+    shared = cells.join(F.broadcast(frequent), "context", "left_semi").select("cell", "seen").toArrow()
     single = counts.where(F.col("kind") == _BYTE).select("key", "count").toArrow()
     seen = np.zeros(256, dtype=np.int64)
     seen[single.column("key").to_numpy()] = single.column("count").to_numpy()
@@ -132,7 +165,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     add-one frequencies in ``training``; score is the log10 probability of the text's
     bytes under the mixture.  A null text is an empty one.
     """
-    counts = saved(corpus_counts(training))
+    counts = by_context(corpus_counts(training))
     words = counts.where(F.col("kind") == _WORD).select("key", "count")
     ends = training.count()
     size = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
